@@ -12,11 +12,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerkit.operators import classify, dedup, gate, reports, validate
+from ledgerkit import schema
+from ledgerkit.operators import (analytics, classify, dedup, gate, merchants, profile, reports, review,
+                                 rule_table, validate)
 from ledgerkit.plans import batch
 from ledgerkit.plans.build import LedgerBuild
+from ledgerkit.sources import statements
 from ledgerkit.sources.tables import read_table
-from ledgerkit.sources.warehouse import storage_root, version_path, write_table
+from ledgerkit.sources.warehouse import storage_root, version_path, write_partitions, write_table
 
 
 def build_version(data_dir: str) -> str:
@@ -238,3 +241,201 @@ def publish_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_table(spark, data_dir, "ledger_txns")
     batch.run_batch(ledger, root, version, enforce=True)
     return batch.publish_report_versions(spark, root, version, enforce=True)
+
+
+# Analytics over the canonical ledger and its reports.
+
+def _stored_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A report of this data folder's build, written and read back (small, reusable)."""
+    return _report(spark, data_dir, name)
+
+
+def top_spend_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_spend_categories(_build(spark, data_dir).reports["monthly_spend_by_category"])
+
+
+def merchant_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.merchant_spend_ranking(_build(spark, data_dir).canonical)
+
+
+def spend_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.spend_rolling_average(_stored_report(spark, data_dir, "monthly_spend_by_category"))
+
+
+def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.month_over_month_change(_stored_report(spark, data_dir, "monthly_spend_by_category"))
+
+
+def spend_pivot_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.spend_pivot_by_category(_build(spark, data_dir).reports["monthly_spend_by_category"])
+
+
+def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.spend_rollup(_build(spark, data_dir).canonical)
+
+
+def cumulative_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cumulative_savings(_stored_report(spark, data_dir, "monthly_savings_estimate"))
+
+
+def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_spend(_build(spark, data_dir).canonical)
+
+
+def large_spend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.large_spend_outliers(_build(spark, data_dir).canonical)
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.recurring_payments(_build(spark, data_dir).canonical)
+
+
+def missing_source_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.missing_source_months(_build(spark, data_dir).canonical,
+                                           read_table(spark, data_dir, "source_specs"))
+
+
+def card_settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.card_settlement_reconciliation(_build(spark, data_dir).canonical)
+
+
+def near_duplicate_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.near_duplicate_suspects(_build(spark, data_dir).canonical)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.source_freshness(read_table(spark, data_dir, "ledger_txns"),
+                                      read_table(spark, data_dir, "source_specs"))
+
+
+def source_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.source_attribute_conflicts(_build(spark, data_dir).canonical,
+                                                read_table(spark, data_dir, "source_specs"))
+
+
+def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.late_corrections(read_table(spark, data_dir, "ledger_txns"))
+
+
+def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.ledger_profile(read_table(spark, data_dir, "ledger_txns"))
+
+
+# Manual review.
+
+def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlay the latest decisions, storing the result as a new canonical version."""
+    canonical = _build(spark, data_dir).canonical
+    decisions = read_table(spark, data_dir, "review_decisions")
+    overlaid = review.overlay_decisions(canonical, decisions)
+    path = version_path(storage_root(spark), build_version(data_dir) + "_reviewed", batch.CANONICAL_TABLE)
+    stored = write_table(overlaid, path)
+    return stored.select("canonical_dedup_key", "transaction_kind", "category_lv1", "category_lv2",
+                         "is_spend_target", "needs_review_flag", "decision_id", "reviewer")
+
+
+def review_queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review.review_queue_backlog(_build(spark, data_dir).canonical,
+                                       read_table(spark, data_dir, "review_decisions"))
+
+
+def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review.review_sample(_build(spark, data_dir).canonical)
+
+
+def reviewer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review.reviewer_workload(read_table(spark, data_dir, "review_decisions"))
+
+
+# Merchants and estimates.
+
+def merchant_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchants.merchant_name_normalization(_build(spark, data_dir).canonical)
+
+
+def merchant_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchants.merchant_variant_clusters(merchant_name_normalization(spark, data_dir))
+
+
+def approx_distinct_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchants.approx_distinct_merchants(_build(spark, data_dir).canonical)
+
+
+def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchants.approx_spend_quantiles(_build(spark, data_dir).canonical)
+
+
+def approx_heavy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchants.approx_heavy_merchants(read_table(spark, data_dir, "ledger_txns"))
+
+
+# Rule table classification.
+
+def classify_with_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_table.classify_with_rule_table(_build(spark, data_dir).canonical,
+                                               read_table(spark, data_dir, "category_rules"))
+
+
+def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_table.rule_hit_counts(_build(spark, data_dir).canonical,
+                                      read_table(spark, data_dir, "category_rules"))
+
+
+# Raw statements.
+
+def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    lines_table = f"{kind}_statement_lines"
+    lines = read_table(spark, data_dir, lines_table)
+    specs = read_table(spark, data_dir, "source_specs")
+    parse = statements.ingest_bank_lines if kind == "bank" else statements.ingest_card_lines
+    status = statements.bank_line_status if kind == "bank" else statements.card_line_status
+    root, version = storage_root(spark), build_version(data_dir)
+    ledger_path = version_path(root, version, f"ingested_{kind}_ledger")
+    quarantine_path = version_path(root, version, f"{kind}_statement_quarantine")
+    # Each run's rows form one partition: re-ingesting a run replaces it instead of adding.
+    write_partitions(parse(lines, specs), ledger_path, ["run_id"])
+    rejected = status(lines).where("_reason IS NOT NULL").select(
+        "file_name", "line_no", "run_id", "_reason").withColumnRenamed("_reason", "reason")
+    write_partitions(rejected, quarantine_path, ["run_id"])
+    stored = spark.read.parquet(ledger_path)
+    return stored.select(*schema.LEDGER_COLUMNS)
+
+
+def ingest_bank_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "bank")
+
+
+def ingest_card_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "card")
+
+
+def statement_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements.statement_parse_errors(read_table(spark, data_dir, "bank_statement_lines"),
+                                             read_table(spark, data_dir, "card_statement_lines"))
+
+
+def statement_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements.statement_file_summary(read_table(spark, data_dir, "bank_statement_lines"),
+                                             read_table(spark, data_dir, "card_statement_lines"))
+
+
+def bank_balance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements.bank_balance_gaps(read_table(spark, data_dir, "bank_statement_lines"))
+
+
+# Version comparisons.
+
+DEFAULT_CUTOFF_RUN = "run_20260331_2359"
+
+
+def cashflow_change_since_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.cashflow_change_since_run(read_table(spark, data_dir, "ledger_txns"), DEFAULT_CUTOFF_RUN)
+
+
+def compare_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category report built from loads up to the cutoff run against the full build."""
+    ledger = read_table(spark, data_dir, "ledger_txns")
+    old_ledger = ledger.where(f"run_id IS NOT NULL AND run_id <= '{DEFAULT_CUTOFF_RUN}'")
+    old = LedgerBuild(old_ledger).reports["monthly_spend_by_category"]
+    new = LedgerBuild(ledger).reports["monthly_spend_by_category"]
+    return batch.compare_report_versions(old, new, ["year_month", "category_lv1", "category_lv2"])
