@@ -66,15 +66,20 @@ def classify_with_rule_table(canonical: DataFrame, rules: DataFrame) -> DataFram
 def rule_hit_counts(canonical: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: rows and spend it decides, and rows where it matched but another won."""
     enabled = load_rules(rules)
-    chosen = chosen_rule(enabled).getField("rule_id")
-    events = F.array(*[
-        F.when(rule_matches(r), F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                                         (chosen == F.lit(r.rule_id)).alias("chosen")))
-        for r in enabled]) if enabled else F.array().cast("array<struct<rule_id:bigint,chosen:boolean>>")
-    unmatched = F.struct(F.lit(None).cast("bigint").alias("rule_id"), F.lit(True).alias("chosen"))
-    per_row = _expenses(canonical).select(
-        "amount_abs", F.when(chosen.isNull(), F.array(unmatched)).otherwise(F.array_compact(events)).alias("_e"))
-    hits = per_row.select("amount_abs", F.explode("_e").alias("_h")).select("amount_abs", "_h.*")
+    # One projection computes the match flags once; the chosen rule is the first flag set.
+    flags = [rule_matches(r).alias(f"_m{i}") for i, r in enumerate(enabled)]
+    matched = _expenses(canonical).select("amount_abs", *flags)
+    chosen = None
+    for i, r in enumerate(enabled):
+        hit = F.col(f"_m{i}")
+        chosen = F.when(hit, F.lit(r.rule_id)) if chosen is None else chosen.when(hit, F.lit(r.rule_id))
+    chosen = (chosen if chosen is not None else F.lit(None)).cast("bigint")
+    matched_ids = F.array_compact(F.array(*[F.when(F.col(f"_m{i}"), F.lit(r.rule_id).cast("bigint"))
+                                            for i, r in enumerate(enabled)])) if enabled else F.array().cast("array<bigint>")
+    per_row = matched.select("amount_abs", chosen.alias("_chosen"), matched_ids.alias("_ids"))
+    # One row per (expense, matching rule); an expense no rule matched keeps one NULL row.
+    hits = per_row.select("amount_abs", "_chosen", F.explode_outer("_ids").alias("rule_id")).select(
+        "amount_abs", "rule_id", (F.col("rule_id").isNull() | (F.col("rule_id") == F.col("_chosen"))).alias("chosen"))
     counts = hits.groupBy("rule_id").agg(
         F.count_if(F.col("chosen")).alias("decided_rows"),
         F.coalesce(F.sum(F.when(F.col("chosen"), F.col("amount_abs"))), F.lit(0.0)).alias("decided_amount"),
@@ -84,9 +89,11 @@ def rule_hit_counts(canonical: DataFrame, rules: DataFrame) -> DataFrame:
                         F.coalesce("decided_rows", F.lit(0)).cast("bigint").alias("decided_rows"),
                         F.coalesce("decided_amount", F.lit(0.0)).alias("decided_amount"),
                         F.coalesce("shadowed_rows", F.lit(0)).cast("bigint").alias("shadowed_rows")))
-    no_rule = hits.where(F.col("rule_id").isNull()).agg(
-        F.count(F.lit(1)).alias("decided_rows"),
-        F.coalesce(F.sum("amount_abs"), F.lit(0.0)).alias("decided_amount")).select(
-        F.lit(None).cast("bigint").alias("rule_id"), F.lit(None).cast("boolean").alias("enabled"),
-        "decided_rows", "decided_amount", F.lit(0).cast("bigint").alias("shadowed_rows"))
+    # A global aggregate always yields its one row, also when every expense matched a rule.
+    unmatched_rows = F.col("rule_id").isNull()
+    no_rule = counts.agg(
+        F.coalesce(F.sum(F.when(unmatched_rows, F.col("decided_rows"))), F.lit(0)).cast("bigint").alias("decided_rows"),
+        F.coalesce(F.sum(F.when(unmatched_rows, F.col("decided_amount"))), F.lit(0.0)).alias("decided_amount"),
+    ).select(F.lit(None).cast("bigint").alias("rule_id"), F.lit(None).cast("boolean").alias("enabled"),
+             "decided_rows", "decided_amount", F.lit(0).cast("bigint").alias("shadowed_rows"))
     return per_rule.unionByName(no_rule)

@@ -35,7 +35,7 @@ from ledgerkit.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerkit.operators import classify, dedup, typed
 from ledgerkit.operators.classify import real_spend
 from ledgerkit.sources.tables import table_path
-from ledgerkit.sources.warehouse import path_exists, storage_root, write_table
+from ledgerkit.sources.warehouse import is_directory, path_exists, storage_root, write_table
 
 KEY = "canonical_dedup_key"
 ROW_COLUMNS = schema.TYPED_COLUMNS
@@ -161,11 +161,17 @@ def _apply_batch(changes: DataFrame, batch_id: int, target: str, config: LedgerC
 
 
 def run_ledger_stream(spark: SparkSession, source: str, target: str, config: LedgerConfig = DEFAULT_CONFIG,
-                      max_files_per_trigger: int | None = None) -> None:
-    """Process every ledger load available under ``source`` and stop (restartable)."""
+                      max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> None:
+    """Process every ledger load available under the folder ``source`` and stop.
+
+    Restartable: the checkpoint under ``target`` records which files were processed.
+    ``file_pattern`` restricts the files read from the folder (a glob on file names).
+    """
     reader = spark.readStream.schema(schema.LEDGER)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     loads = reader.parquet(source)
     query = (survivor_changes(loads, config).writeStream
              .outputMode("update")
@@ -212,7 +218,11 @@ def _stream_target(spark: SparkSession, data_dir: str) -> str:
 
 def _run_for_dir(spark: SparkSession, data_dir: str) -> str:
     target = _stream_target(spark, data_dir)
-    run_ledger_stream(spark, table_path(data_dir, "ledger_txns"), target)
+    table = table_path(data_dir, "ledger_txns")
+    if is_directory(spark, table):
+        run_ledger_stream(spark, table, target)
+    else:
+        run_ledger_stream(spark, data_dir, target, file_pattern=table.rsplit("/", 1)[1])
     return target
 
 
