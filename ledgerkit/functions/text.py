@@ -45,3 +45,21 @@ def strip_ascii_spaces(col: Column) -> Column:
 def is_blank(col: Column) -> Column:
     """True for an empty string or one of only ASCII spaces; NULL for NULL."""
     return strip_ascii_spaces(col) == F.lit("")
+
+
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text`` (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def contains_any_sql(column: str, keywords: Iterable[str]) -> str:
+    """SQL text of :func:`contains_any`: a literal substring test per keyword, OR-ed."""
+    tests = [f"contains({column}, {sql_literal(k)})" for k in keywords]
+    return "(" + " OR ".join(tests) + ")" if tests else "false"
+
+
+def first_match_sql(rules: Sequence[tuple[str, str]], otherwise: str | None) -> str:
+    """SQL text of an ordered ``CASE WHEN`` (first match wins, NULL condition no match)."""
+    branches = " ".join(f"WHEN {cond} THEN {value}" for cond, value in rules)
+    tail = f" ELSE {otherwise}" if otherwise is not None else ""
+    return f"CASE {branches}{tail} END"

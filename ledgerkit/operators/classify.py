@@ -19,132 +19,148 @@ from pyspark.sql import functions as F
 
 from ledgerkit import schema
 from ledgerkit.config import DEFAULT_RULES, EXCLUDED_KINDS, OTHER_CATEGORY, ClassificationRules
-from ledgerkit.functions.text import contains_any, first_match, lower_eq
+from ledgerkit.functions.text import contains_any, contains_any_sql, first_match, first_match_sql, lower_eq, sql_literal
 
 KEY = "canonical_dedup_key"
 
 
 @dataclass(frozen=True)
 class Predicates:
-    """The named conditions the rule tables refer to, each defined once."""
+    """The named conditions the rule tables refer to, each defined once, as SQL text."""
 
-    expense: Column            # input kind exactly 'expense'
-    bank_inflow: Column        # lower(source_type)='bank' and lower(direction)='inflow'
-    income_text: Column
-    investment_text: Column
-    p2p_text: Column
-    inflow_expense: Column     # lower(direction)='inflow' and input kind 'expense'
+    expense: str            # input kind exactly 'expense'
+    bank_inflow: str        # lower(source_type)='bank' and lower(direction)='inflow'
+    income_text: str
+    investment_text: str
+    p2p_text: str
+    inflow_expense: str     # lower(direction)='inflow' and input kind 'expense'
 
     @property
-    def kind_income(self) -> Column:
-        return self.bank_inflow & self.income_text
+    def kind_income(self) -> str:
+        return f"({self.bank_inflow} AND {self.income_text})"
 
     @property
-    def kind_investment(self) -> Column:
-        return self.bank_inflow & self.investment_text
+    def kind_investment(self) -> str:
+        return f"({self.bank_inflow} AND {self.investment_text})"
 
     @property
-    def p2p(self) -> Column:
-        return self.bank_inflow & self.p2p_text
+    def p2p(self) -> str:
+        return f"({self.bank_inflow} AND {self.p2p_text})"
 
     @property
-    def kind_rule_hit(self) -> Column:
+    def kind_rule_hit(self) -> str:
         """One of the first three kind rules fires (salary/interest, brokerage, P2P)."""
-        return F.coalesce(self.kind_income | self.kind_investment | self.p2p, F.lit(False))
+        return f"coalesce({self.kind_income} OR {self.kind_investment} OR {self.p2p}, false)"
 
 
 def predicates(rules: ClassificationRules = DEFAULT_RULES) -> Predicates:
-    desc = F.col("description_raw")
     return Predicates(
-        expense=F.col("transaction_kind") == F.lit("expense"),
-        bank_inflow=lower_eq(F.col("source_type"), "bank") & lower_eq(F.col("direction"), "inflow"),
-        income_text=contains_any(desc, rules.income_keywords + rules.extra_income_keywords),
-        investment_text=contains_any(desc, rules.investment_keywords),
-        p2p_text=desc.startswith(F.lit(rules.transfer_prefix)) | contains_any(desc, rules.transfer_keywords),
-        inflow_expense=lower_eq(F.col("direction"), "inflow") & (F.col("transaction_kind") == F.lit("expense")),
+        expense="(transaction_kind = 'expense')",
+        bank_inflow="(lower(source_type) = 'bank' AND lower(direction) = 'inflow')",
+        income_text=contains_any_sql("description_raw", rules.income_keywords + rules.extra_income_keywords),
+        investment_text=contains_any_sql("description_raw", rules.investment_keywords),
+        p2p_text=(f"(startswith(description_raw, {sql_literal(rules.transfer_prefix)}) OR "
+                  f"{contains_any_sql('description_raw', rules.transfer_keywords)})"),
+        inflow_expense="(lower(direction) = 'inflow' AND transaction_kind = 'expense')",
     )
 
 
+def _kind_sql(rules: ClassificationRules) -> str:
+    p = predicates(rules)
+    return first_match_sql([
+        (p.kind_income, "'income'"),
+        (p.kind_investment, "'investment'"),
+        (p.p2p, "'internal_transfer'"),
+        (p.inflow_expense, "'income'"),
+    ], "transaction_kind")
+
+
 def repaired_kind(rules: ClassificationRules = DEFAULT_RULES) -> Column:
     """``transaction_kind`` after the inflow repair rules."""
-    p = predicates(rules)
-    return first_match([
-        (p.kind_income, "income"),
-        (p.kind_investment, "investment"),
-        (p.p2p, "internal_transfer"),
-        (p.inflow_expense, "income"),
-    ], F.col("transaction_kind"))
+    return F.expr(_kind_sql(rules))
 
 
-def _keyword_hits(rules: ClassificationRules) -> list[tuple[Column, str]]:
-    desc, merch = F.col("description_raw"), F.col("merchant_raw")
-    return [(contains_any(desc, r.description_keywords) | contains_any(merch, r.merchant_keywords), r.category)
+def _keyword_hits(rules: ClassificationRules) -> list[tuple[str, str]]:
+    return [(f"({contains_any_sql('description_raw', r.description_keywords)} OR "
+             f"{contains_any_sql('merchant_raw', r.merchant_keywords)})", r.category)
             for r in rules.category_rules]
 
 
-def _trusted_category() -> Column:
-    cat = F.col("category_lv1")
-    return cat.isNotNull() & (cat != "") & (cat != OTHER_CATEGORY)
+TRUSTED_CATEGORY = f"(category_lv1 IS NOT NULL AND category_lv1 <> '' AND category_lv1 <> {sql_literal(OTHER_CATEGORY)})"
+FAMILY_CARD = "(lower(source_type) = 'card' AND owner_scope = 'family')"
 
 
-def _family_card() -> Column:
-    return lower_eq(F.col("source_type"), "card") & (F.col("owner_scope") == "family")
+def _category_lv1_sql(rules: ClassificationRules) -> str:
+    e = predicates(rules).expense
+    steps = [(f"{e} AND {TRUSTED_CATEGORY}", "category_lv1")]
+    steps += [(f"{e} AND {hit}", sql_literal(cat)) for hit, cat in _keyword_hits(rules)]
+    steps += [(f"{e} AND {FAMILY_CARD}", sql_literal(rules.family_card_category)),
+              (e, sql_literal(rules.fallback_category))]
+    return first_match_sql(steps, f"coalesce(category_lv1, {sql_literal(OTHER_CATEGORY)})")
 
 
 def assigned_category_lv1(rules: ClassificationRules = DEFAULT_RULES) -> Column:
+    return F.expr(_category_lv1_sql(rules))
+
+
+def _category_lv2_sql(rules: ClassificationRules) -> str:
     e = predicates(rules).expense
-    steps = [(e & _trusted_category(), F.col("category_lv1"))]
-    steps += [(e & hit, cat) for hit, cat in _keyword_hits(rules)]
-    steps += [(e & _family_card(), rules.family_card_category), (e, rules.fallback_category)]
-    return first_match(steps, F.coalesce(F.col("category_lv1"), F.lit(OTHER_CATEGORY)))
+    return first_match_sql([
+        (f"{e} AND category_lv2 IS NOT NULL AND category_lv2 <> ''", "category_lv2"),
+        (f"{e} AND lower(source_type) = 'card'", sql_literal(rules.card_subcategory)),
+        (f"{e} AND lower(source_type) = 'bank'", sql_literal(rules.bank_subcategory)),
+        (e, sql_literal(rules.other_subcategory)),
+    ], "category_lv2")
 
 
 def assigned_category_lv2(rules: ClassificationRules = DEFAULT_RULES) -> Column:
-    e = predicates(rules).expense
-    cat2 = F.col("category_lv2")
-    return first_match([
-        (e & cat2.isNotNull() & (cat2 != ""), cat2),
-        (e & lower_eq(F.col("source_type"), "card"), rules.card_subcategory),
-        (e & lower_eq(F.col("source_type"), "bank"), rules.bank_subcategory),
-        (e, rules.other_subcategory),
-    ], cat2)
+    return F.expr(_category_lv2_sql(rules))
 
 
 def category_step(rules: ClassificationRules = DEFAULT_RULES) -> Column:
     """Which category step decided the row: kept, keyword, family, fallback or not_expense."""
     e = predicates(rules).expense
-    any_keyword = None
-    for hit, _ in _keyword_hits(rules):
-        any_keyword = hit if any_keyword is None else (any_keyword | hit)
-    return first_match([
-        (e & _trusted_category(), "kept"),
-        (e & any_keyword, "keyword"),
-        (e & _family_card(), "family"),
-        (e, "fallback"),
-    ], "not_expense")
+    any_keyword = "(" + " OR ".join(hit for hit, _ in _keyword_hits(rules)) + ")"
+    return F.expr(first_match_sql([
+        (f"{e} AND {TRUSTED_CATEGORY}", "'kept'"),
+        (f"{e} AND {any_keyword}", "'keyword'"),
+        (f"{e} AND {FAMILY_CARD}", "'family'"),
+        (e, "'fallback'"),
+    ], "'not_expense'"))
+
+
+def _spend_sql(rules: ClassificationRules) -> str:
+    p = predicates(rules)
+    return first_match_sql([
+        (p.kind_rule_hit, "false"),
+        (p.inflow_expense, "false"),
+        (f"{p.expense} AND coalesce(is_spend_target, true)", "true"),
+    ], "false")
 
 
 def spend_flag(rules: ClassificationRules = DEFAULT_RULES) -> Column:
+    return F.expr(_spend_sql(rules))
+
+
+def _review_flag_sql(rules: ClassificationRules) -> str:
     p = predicates(rules)
-    flag = F.col("is_spend_target")
-    return first_match([
-        (p.kind_rule_hit, F.lit(False)),
-        (p.inflow_expense, F.lit(False)),
-        (p.expense & F.coalesce(flag, F.lit(True)), F.lit(True)),
-    ], F.lit(False))
+    return first_match_sql([
+        (p.p2p, "true"),
+        (p.inflow_expense, "false"),
+        (f"{p.expense} AND review_reason = {sql_literal(rules.not_confident_reason)}", "false"),
+    ], "coalesce(needs_review_flag, false)")
 
 
 def review_flag(rules: ClassificationRules = DEFAULT_RULES) -> Column:
-    p = predicates(rules)
-    return first_match([
-        (p.p2p, F.lit(True)),
-        (p.inflow_expense, F.lit(False)),
-        (p.expense & (F.col("review_reason") == rules.not_confident_reason), F.lit(False)),
-    ], F.coalesce(F.col("needs_review_flag"), F.lit(False)))
+    return F.expr(_review_flag_sql(rules))
+
+
+def _review_reason_sql(rules: ClassificationRules) -> str:
+    return first_match_sql([(predicates(rules).p2p, sql_literal(rules.p2p_reason))], "review_reason")
 
 
 def review_reason(rules: ClassificationRules = DEFAULT_RULES) -> Column:
-    return F.when(predicates(rules).p2p, F.lit(rules.p2p_reason)).otherwise(F.col("review_reason"))
+    return F.expr(_review_reason_sql(rules))
 
 
 REWRITTEN = ("transaction_kind", "category_lv1", "category_lv2", "is_spend_target",
@@ -162,20 +178,34 @@ def rewritten_columns(rules: ClassificationRules = DEFAULT_RULES) -> dict[str, C
     }
 
 
+def rewritten_sql(rules: ClassificationRules = DEFAULT_RULES) -> dict[str, str]:
+    """The six rewrites as SQL expressions over the input columns."""
+    return {
+        "transaction_kind": _kind_sql(rules),
+        "category_lv1": _category_lv1_sql(rules),
+        "category_lv2": _category_lv2_sql(rules),
+        "is_spend_target": _spend_sql(rules),
+        "needs_review_flag": _review_flag_sql(rules),
+        "review_reason": _review_reason_sql(rules),
+    }
+
+
 def reclassify(deduped: DataFrame, rules: ClassificationRules = DEFAULT_RULES,
                keep: list[str] | None = None) -> DataFrame:
     """Rewrite the six columns in a single projection over the input values.
 
     ``keep`` lists extra input columns to carry (for example ``category_step``).
     """
-    rewritten = rewritten_columns(rules)
-    cols = [rewritten[c].alias(c) if c in rewritten else F.col(c) for c in deduped.columns]
+    rewritten = rewritten_sql(rules)
+    cols = [F.expr(rewritten[c]).alias(c) if c in rewritten else F.col(c) for c in deduped.columns]
     return deduped.select(*cols, *(keep or []))
 
 
 def canonical_ledger(deduped: DataFrame, rules: ClassificationRules = DEFAULT_RULES) -> DataFrame:
     """The reclassified canonical ledger in its published column order."""
-    return reclassify(deduped, rules).select(schema.CANONICAL_COLUMNS)
+    rewritten = rewritten_sql(rules)
+    return deduped.selectExpr(*[f"{rewritten[c]} AS {c}" if c in rewritten else f"`{c}`"
+                                for c in schema.CANONICAL_COLUMNS])
 
 
 def assign_categories(deduped: DataFrame, rules: ClassificationRules = DEFAULT_RULES) -> DataFrame:

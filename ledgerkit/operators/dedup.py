@@ -14,11 +14,11 @@ copies. The same associative ``max`` lets a stream merge loads in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit import schema
-from ledgerkit.functions.keys import dedup_key
+from ledgerkit.functions.keys import BUSINESS_KEY
 from ledgerkit.functions.text import strip_ascii_spaces
 
 KEY = "canonical_dedup_key"
@@ -31,22 +31,28 @@ TIE_BREAK_COLUMNS = [
 RANK_COLUMNS = ["run_id", "txn_date"] + TIE_BREAK_COLUMNS
 
 
+# The trimmed id, else the SHA-256 of the business key (each part as text, NULL as '').
+DEDUP_KEY_SQL = (
+    "coalesce(nullif(btrim(txn_id, ' '), ''), sha2(concat_ws('||', "
+    + ", ".join(f"coalesce(CAST(`{c}` AS STRING), '')" for c in BUSINESS_KEY) + "), 256))")
+
+
 def add_dedup_key(typed: DataFrame) -> DataFrame:
     """Add ``canonical_dedup_key`` as the first column."""
-    return typed.select(dedup_key().alias(KEY), *typed.columns)
+    return typed.selectExpr(f"{DEDUP_KEY_SQL} AS {KEY}", *[f"`{c}`" for c in typed.columns])
 
 
-def survivor_struct(columns: list[str]) -> Column:
+def survivor_struct_sql(columns: list[str]) -> str:
     """Struct whose ordering is the survivor order; payload columns follow the rank columns."""
     payload = [c for c in columns if c not in RANK_COLUMNS and c != KEY]
-    return F.struct(*[F.col(c) for c in RANK_COLUMNS + payload])
+    return "struct(" + ", ".join(f"`{c}`" for c in RANK_COLUMNS + payload) + ")"
 
 
 def keep_latest(keyed: DataFrame, key: str = KEY) -> DataFrame:
     """One row per key: the copy that ranks highest (see module docstring)."""
     cols = [c for c in keyed.columns if c != key]
-    best = keyed.groupBy(key).agg(F.max(survivor_struct(cols)).alias("_best"))
-    return best.select(F.col(key), *[F.col(f"_best.{c}").alias(c) for c in cols])
+    best = keyed.groupBy(key).agg(F.expr(f"max({survivor_struct_sql(cols)})").alias("_best"))
+    return best.selectExpr(f"`{key}`", *[f"_best.`{c}` AS `{c}`" for c in cols])
 
 
 def deduped_ledger(typed: DataFrame) -> DataFrame:

@@ -11,43 +11,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.text import first_match_sql, sql_literal
+
 KEY = "canonical_dedup_key"
 MAX_RULES = 5000
 
 
 def load_rules(rules: DataFrame, enabled_only: bool = True) -> list:
     """Rules in evaluation order (priority, then rule id); fails on an oversized table."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"rule table has {n} rows; at most {MAX_RULES} are compiled into one expression")
     if enabled_only:
         rules = rules.where(F.col("enabled") == F.lit(True))
-    return rules.orderBy("priority", "rule_id").collect()
+    loaded = rules.orderBy("priority", "rule_id").limit(MAX_RULES + 1).collect()
+    if len(loaded) > MAX_RULES:
+        raise ValueError(f"rule table has more than {MAX_RULES} rules to compile into one expression")
+    return loaded
 
 
-def rule_matches(rule) -> Column:
+def rule_matches_sql(rule) -> str:
     """Literal, case- and width-sensitive substring test of one rule; NULL text never matches."""
-    kw = F.lit(rule.keyword)
-    merchant = F.coalesce(F.col("merchant_raw").contains(kw), F.lit(False))
-    description = F.coalesce(F.col("description_raw").contains(kw), F.lit(False))
+    kw = sql_literal(rule.keyword)
+    merchant = f"coalesce(contains(merchant_raw, {kw}), false)"
+    description = f"coalesce(contains(description_raw, {kw}), false)"
     if rule.match_column == "merchant_raw":
         return merchant
     if rule.match_column == "description_raw":
         return description
     if rule.match_column == "either":
-        return merchant | description
-    return F.lit(False)
+        return f"({merchant} OR {description})"
+    return "false"
+
+
+def rule_matches(rule) -> Column:
+    return F.expr(rule_matches_sql(rule))
+
+
+def _text_or_null(value) -> str:
+    return "CAST(NULL AS STRING)" if value is None else sql_literal(value)
+
+
+CHOSEN_TYPE = "struct<rule_id:bigint,category_lv1:string,category_lv2:string>"
 
 
 def chosen_rule(rules: list) -> Column:
     """Struct (rule_id, category_lv1, category_lv2) of the first matching rule, else NULL."""
-    expr = None
-    for r in rules:
-        value = F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                         F.lit(r.category_lv1).cast("string").alias("category_lv1"),
-                         F.lit(r.category_lv2).cast("string").alias("category_lv2"))
-        expr = F.when(rule_matches(r), value) if expr is None else expr.when(rule_matches(r), value)
-    return expr if expr is not None else F.lit(None).cast("struct<rule_id:bigint,category_lv1:string,category_lv2:string>")
+    if not rules:
+        return F.lit(None).cast(CHOSEN_TYPE)
+    branches = [(rule_matches_sql(r),
+                 f"named_struct('rule_id', CAST({int(r.rule_id)} AS BIGINT), "
+                 f"'category_lv1', {_text_or_null(r.category_lv1)}, 'category_lv2', {_text_or_null(r.category_lv2)})")
+                for r in rules]
+    return F.expr(first_match_sql(branches, None))
 
 
 def _expenses(canonical: DataFrame) -> DataFrame:
@@ -67,16 +80,15 @@ def rule_hit_counts(canonical: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: rows and spend it decides, and rows where it matched but another won."""
     enabled = load_rules(rules)
     # One projection computes the match flags once; the chosen rule is the first flag set.
-    flags = [rule_matches(r).alias(f"_m{i}") for i, r in enumerate(enabled)]
-    matched = _expenses(canonical).select("amount_abs", *flags)
-    chosen = None
-    for i, r in enumerate(enabled):
-        hit = F.col(f"_m{i}")
-        chosen = F.when(hit, F.lit(r.rule_id)) if chosen is None else chosen.when(hit, F.lit(r.rule_id))
-    chosen = (chosen if chosen is not None else F.lit(None)).cast("bigint")
-    matched_ids = F.array_compact(F.array(*[F.when(F.col(f"_m{i}"), F.lit(r.rule_id).cast("bigint"))
-                                            for i, r in enumerate(enabled)])) if enabled else F.array().cast("array<bigint>")
-    per_row = matched.select("amount_abs", chosen.alias("_chosen"), matched_ids.alias("_ids"))
+    matched = _expenses(canonical).selectExpr(
+        "amount_abs", *[f"{rule_matches_sql(r)} AS _m{i}" for i, r in enumerate(enabled)])
+    if enabled:
+        chosen = first_match_sql([(f"_m{i}", f"CAST({int(r.rule_id)} AS BIGINT)") for i, r in enumerate(enabled)], None)
+        ids = ("array_compact(array(" + ", ".join(
+            f"CASE WHEN _m{i} THEN CAST({int(r.rule_id)} AS BIGINT) END" for i, r in enumerate(enabled)) + "))")
+    else:
+        chosen, ids = "CAST(NULL AS BIGINT)", "CAST(array() AS array<bigint>)"
+    per_row = matched.selectExpr("amount_abs", f"{chosen} AS _chosen", f"{ids} AS _ids")
     # One row per (expense, matching rule); an expense no rule matched keeps one NULL row.
     hits = per_row.select("amount_abs", "_chosen", F.explode_outer("_ids").alias("rule_id")).select(
         "amount_abs", "rule_id", (F.col("rule_id").isNull() | (F.col("rule_id") == F.col("_chosen"))).alias("chosen"))

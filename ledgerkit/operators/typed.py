@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from ledgerkit import schema
 from ledgerkit.config import WINDOW_START
 from ledgerkit.functions.dates import iso_date
-from ledgerkit.functions.text import lower_eq
+from ledgerkit.functions.text import lower_eq, sql_literal
+
+# txn_date written exactly yyyy-MM-dd as a date, else NULL (never an error in ANSI mode).
+ISO_DATE_SQL = "CASE WHEN txn_date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' THEN try_to_date(txn_date, 'yyyy-MM-dd') END"
+SIGNED_AMOUNT_SQL = ("CASE WHEN lower(direction) = 'inflow' THEN abs(amount) "
+                     "WHEN lower(direction) = 'outflow' THEN -abs(amount) ELSE amount END")
 
 
 def signed_amount(amount_abs: Column, direction: Column, raw: Column) -> Column:
@@ -25,22 +30,19 @@ def typed_ledger(ledger: DataFrame, window_start: str = WINDOW_START) -> DataFra
     ``amount_raw``. Repeated rows are kept. Unreadable dates drop out here and are listed by
     :func:`rejected_ledger_rows` instead of failing the batch.
     """
-    parsed = iso_date(F.col("txn_date"))
-    start = F.lit(window_start).cast("date")
+    start = sql_literal(window_start)
     # The string comparison is implied by the date test (ISO text sorts like its date) and
     # lets the Parquet reader skip row groups by their min/max statistics.
     rows = (ledger
-            .where(F.col("txn_date") >= F.lit(window_start))
-            .withColumn("txn_date", parsed)
-            .where(F.col("txn_date") >= start))
-    amount_abs = F.abs(F.col("amount"))
-    return rows.select(
-        *[F.col(c) for c in schema.LEDGER_COLUMNS[:6]],
-        F.col("amount").alias("amount_raw"),
-        *[F.col(c) for c in schema.LEDGER_COLUMNS[7:]],
-        F.date_format("txn_date", "yyyy-MM").alias("year_month"),
-        amount_abs.alias("amount_abs"),
-        signed_amount(amount_abs, F.col("direction"), F.col("amount")).alias("amount_signed"),
+            .where(f"txn_date >= {start}")
+            .selectExpr(*[f"{ISO_DATE_SQL} AS txn_date" if c == "txn_date" else f"`{c}`"
+                          for c in schema.LEDGER_COLUMNS])
+            .where(f"txn_date >= CAST({start} AS DATE)"))
+    return rows.selectExpr(
+        *schema.LEDGER_COLUMNS[:6], "amount AS amount_raw", *schema.LEDGER_COLUMNS[7:],
+        "date_format(txn_date, 'yyyy-MM') AS year_month",
+        "abs(amount) AS amount_abs",
+        SIGNED_AMOUNT_SQL + " AS amount_signed",
     )
 
 

@@ -42,8 +42,8 @@ def conform(df: DataFrame, declared: T.StructType, name: str = "input") -> DataF
                             f"expected {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    return df.select([
-        F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType)
+    return df.selectExpr(*[
+        f"`{f.name}`" if actual[f.name] == f.dataType else f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
         for f in declared.fields
     ])
 
