@@ -13,8 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit import schema
-from ledgerkit.operators import (analytics, classify, dedup, gate, merchants, profile, reports, review,
-                                 rule_table, validate)
+from ledgerkit.operators import (analytics, anomaly, classify, dedup, forecast, gate, merchants, profile,
+                                 reports, review, rule_table, suggest, transfers, validate)
 from ledgerkit.plans import batch
 from ledgerkit.plans.build import LedgerBuild
 from ledgerkit.sources import statements
@@ -439,3 +439,25 @@ def compare_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     old = LedgerBuild(old_ledger).reports["monthly_spend_by_category"]
     new = LedgerBuild(ledger).reports["monthly_spend_by_category"]
     return batch.compare_report_versions(old, new, ["year_month", "category_lv1", "category_lv2"])
+
+
+# Learned and statistical views.
+
+def internal_transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transfers.internal_transfer_pairs(_build(spark, data_dir).canonical,
+                                             read_table(spark, data_dir, "source_specs"))
+
+
+def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.monthly_spend_forecast(_stored_report(spark, data_dir, "monthly_spend_by_category"))
+
+
+def spend_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.spend_anomaly_scores(_build(spark, data_dir).canonical)
+
+
+def category_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _build(spark, data_dir)
+    canonical = b.materialize_canonical()
+    return suggest.category_suggestions(b.deduped, canonical, read_table(spark, data_dir, "review_decisions"),
+                                        read_table(spark, data_dir, "category_rules"))
