@@ -3,8 +3,9 @@
 A transaction is compared with the history of its merchant, its category and its source:
 
 * ``amount_z``: how far log(amount) sits from the merchant's typical log amount, in robust
-  units (median and median absolute deviation, from mergeable quantile sketches); a merchant
-  with too little history falls back to its category.
+  units (median and median absolute deviation, from mergeable quantile sketches, with the
+  deviation floored at ``MIN_SPREAD``); a merchant with too little history falls back to its
+  category.
 * ``weekday_rarity``: how rare this weekday is for the merchant (negative log of its smoothed
   share of the merchant's transactions).
 * ``first_at_source``: the merchant had never been paid from this source before this month.
@@ -22,6 +23,9 @@ from ledgerkit.config import OTHER_CATEGORY
 from ledgerkit.operators.classify import real_spend
 
 MIN_HISTORY = 5
+# Floor of the spread in log units, so a merchant that almost always charges the same amount
+# does not turn ordinary variation into extreme scores.
+MIN_SPREAD = 0.5
 
 
 def _robust_stats(rows: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -47,9 +51,9 @@ def spend_anomaly_scores(canonical: DataFrame) -> DataFrame:
               .join(weekdays, ["merchant", "_dow"]).join(first_seen, ["merchant", "source_name"]))
     use_merchant = (F.col("m_n") >= MIN_HISTORY) & (F.col("m_mad") > 0)
     center = F.when(use_merchant, F.col("m_median")).otherwise(F.col("c_median"))
-    spread = F.when(use_merchant, F.col("m_mad")).otherwise(F.col("c_mad"))
+    spread = F.greatest(F.when(use_merchant, F.col("m_mad")).otherwise(F.col("c_mad")), F.lit(MIN_SPREAD))
     # 1.4826 scales a median absolute deviation to a standard deviation for normal data.
-    amount_z = F.when(spread > 0, (F.col("_log") - center) / (F.lit(1.4826) * spread)).otherwise(F.lit(0.0))
+    amount_z = (F.col("_log") - center) / (F.lit(1.4826) * spread)
     rarity = -F.log((F.col("_dow_n") + F.lit(1.0)) / (F.col("m_n") + F.lit(7.0)))
     first_at_source = (F.col("_first_month") == F.col("year_month")) & (F.col("m_n") > 1)
     out = scored.select(
