@@ -21,7 +21,7 @@ rows):
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -40,48 +40,57 @@ from ledgerkit.sources.warehouse import is_directory, path_exists, storage_root,
 KEY = "canonical_dedup_key"
 ROW_COLUMNS = schema.TYPED_COLUMNS
 ROW_SCHEMA = schema.TYPED
-STATE_SCHEMA = ROW_SCHEMA
-CHANGE_SCHEMA = T.StructType(
-    [T.StructField(KEY, T.StringType()), T.StructField("side", T.StringType())] + list(ROW_SCHEMA.fields))
 # Exact running sums: amounts carry at most a few decimals, so retractions cancel exactly.
 SUM_TYPE = "decimal(38,6)"
 
 
-def survivor_tracker(row_columns: list[str], rank_columns: list[str], change_columns: list[str], key: str):
+PACKED_SCHEMA = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("side", T.StringType()),
+                             T.StructField("row_json", T.StringType())])
+STATE_SCHEMA = T.StructType([T.StructField("row_json", T.StringType())])
+
+
+def survivor_tracker(rank_columns: list[str], key: str, numeric_columns: tuple[str, ...] = ("amount_raw",)):
     """Build the per-key state function shipped to executors.
 
-    It is a closure over plain lists, so it pickles by value and executors need nothing but
-    pandas. Rows are ranked as in ``operators.dedup`` (NULL lowest in every column).
+    Rows arrive packed as one JSON object each (packed and unpacked by the JVM), so the
+    Python side handles three columns instead of the whole row. The function is a closure
+    over plain values, so it pickles by value and executors need only pandas. Rows are
+    ranked as in ``operators.dedup``: NULL lowest in every column; ISO dates compare as text.
     """
-    def clean(v):
-        if v is None or v is pd.NA or v is pd.NaT:
-            return None
-        if isinstance(v, float) and math.isnan(v):
-            return None
-        if isinstance(v, pd.Timestamp):
-            return v.date()
-        if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-            return v.item()
-        return v
+    def part(value):
+        if value is None:
+            return (0,)
+        if isinstance(value, float) or value in ("NaN", "Infinity", "-Infinity") and isinstance(value, str):
+            number = float(value)
+            # Spark orders NaN above every other double.
+            return (1, 1, 0.0) if number != number else (1, 0, number)
+        if isinstance(value, bool) or not isinstance(value, (int, float)):
+            return (1, value)
+        return (1, 0, float(value))
+
+    numeric = set(numeric_columns)
 
     def rank(row: dict) -> tuple:
-        return tuple((0,) if row[c] is None else (1, row[c]) for c in rank_columns)
+        return tuple(part(row.get(c)) if c in numeric else ((0,) if row.get(c) is None else (1, row[c]))
+                     for c in rank_columns)
 
     def track(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = dict(zip(row_columns, state.get)) if state.exists else None
+        current = state.get[0] if state.exists else None
         best = current
+        best_rank = rank(json.loads(current)) if current is not None else None
         for pdf in batches:
-            for rec in pdf[row_columns].itertuples(index=False, name=None):
-                row = {c: clean(v) for c, v in zip(row_columns, rec)}
-                if best is None or rank(row) > rank(best):
-                    best = row
+            for packed in pdf["row_json"].tolist():
+                r = rank(json.loads(packed))
+                if best is None or r > best_rank:
+                    best, best_rank = packed, r
         if best is current:
             return
-        state.update(tuple(best[c] for c in row_columns))
-        out = [dict(best, **{key: key_values[0], "side": "new"})]
+        state.update((best,))
+        sides, rows = ["new"], [best]
         if current is not None:
-            out.append(dict(current, **{key: key_values[0], "side": "old"}))
-        yield pd.DataFrame(out, columns=change_columns)
+            sides.append("old")
+            rows.append(current)
+        yield pd.DataFrame({key: [key_values[0]] * len(rows), "side": sides, "row_json": rows})
 
     return track
 
@@ -90,10 +99,13 @@ def survivor_changes(loads: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) ->
     """Streaming (or batch) relation of survivor changes: one 'new' row per changed key and
     the replaced 'old' row when there was one."""
     keyed = dedup.add_dedup_key(typed.typed_ledger(loads, config.window_start))
-    track = survivor_tracker(list(ROW_COLUMNS), list(dedup.RANK_COLUMNS),
-                             [f.name for f in CHANGE_SCHEMA.fields], KEY)
-    return keyed.groupBy(KEY).applyInPandasWithState(
-        track, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    packed = keyed.select(KEY, F.to_json(F.struct(*ROW_COLUMNS)).alias("row_json"))
+    changes = packed.groupBy(KEY).applyInPandasWithState(
+        survivor_tracker(list(dedup.RANK_COLUMNS), KEY), PACKED_SCHEMA, STATE_SCHEMA, "update",
+        GroupStateTimeout.NoTimeout)
+    row = F.from_json("row_json", ROW_SCHEMA)
+    return changes.select(KEY, "side", row.alias("_r")).select(KEY, "side", *[F.col(f"_r.{c}").alias(c)
+                                                                              for c in ROW_COLUMNS])
 
 
 def _paths(target: str) -> dict[str, str]:

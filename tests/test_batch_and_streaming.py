@@ -102,8 +102,7 @@ def _split_into_files(spark, ledger, folder, parts, seed):
     order = list(range(parts))
     order = order[seed % parts:] + order[:seed % parts]
     for i, p in enumerate(order):
-        chunk = tagged.where(F.col("_part") == p).drop("_part").toPandas()
-        spark.createDataFrame(chunk, schema.LEDGER).coalesce(1).write.parquet(f"{folder}/load_{i:02d}")
+        tagged.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{folder}/load_{i:02d}")
     # Flatten into one folder, oldest name first, so each file is one micro-batch.
     flat = f"{folder}/flat"
     os.makedirs(flat)
