@@ -16,6 +16,7 @@ from ledgerkit import schema
 from ledgerkit.functions.dates import iso_or_slash_date, slash_date
 
 LINE_KEY = ["file_name", "line_no", "run_id"]
+NULL_MARKER = "\\N"   # how NULL is spelled in CSV exports
 AMOUNT_PATTERN = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$"
 SIGNED_AMOUNT_PATTERN = r"^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$"
 
@@ -155,7 +156,22 @@ def bank_balance_gaps(bank_lines: DataFrame) -> DataFrame:
     return out.where(F.col("expected_balance").isNotNull() & (F.col("expected_balance") != F.col("actual_balance")))
 
 
-__all__ = [
-    "bank_balance_gaps", "bank_line_status", "card_line_status", "distinct_lines", "ingest_bank_lines",
-    "ingest_card_lines", "payment_month", "statement_file_summary", "statement_parse_errors",
-]
+
+def read_statement_csv(spark, path: str, kind: str) -> DataFrame:
+    """Read raw statement lines exported as CSV (header row) with the declared schema.
+
+    ``kind`` is ``bank`` or ``card``. No schema is inferred: every column is read with its
+    declared type, so a malformed export fails on its first read instead of drifting.
+    NULL is written ``\\N`` so that it stays apart from empty text; surrounding spaces are kept.
+    """
+    declared = schema.BANK_LINES if kind == "bank" else schema.CARD_LINES
+    return (spark.read.schema(declared).option("header", True).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", NULL_MARKER).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+
+
+def write_statement_csv(lines: DataFrame, path: str) -> None:
+    """Write raw statement lines as CSV with a header (the inverse of ``read_statement_csv``)."""
+    (lines.write.mode("overwrite").option("header", True).option("nullValue", NULL_MARKER)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
