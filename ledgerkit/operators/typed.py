@@ -12,15 +12,33 @@ from ledgerkit.functions.text import lower_eq, sql_literal
 
 # txn_date written exactly yyyy-MM-dd as a date, else NULL (never an error in ANSI mode).
 ISO_DATE_SQL = "CASE WHEN txn_date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' THEN try_to_date(txn_date, 'yyyy-MM-dd') END"
-SIGNED_AMOUNT_SQL = ("CASE WHEN lower(direction) = 'inflow' THEN abs(amount) "
-                     "WHEN lower(direction) = 'outflow' THEN -abs(amount) ELSE amount END")
+SIGNED_AMOUNT_SQL = ("CASE WHEN lower(direction) = 'inflow' THEN abs(amount_raw) "
+                     "WHEN lower(direction) = 'outflow' THEN -abs(amount_raw) ELSE amount_raw END")
 
 
-def signed_amount(amount_abs: Column, direction: Column, raw: Column) -> Column:
-    """+abs for an inflow, -abs for an outflow, the raw amount for any other direction."""
-    return (F.when(lower_eq(direction, "inflow"), amount_abs)
-             .when(lower_eq(direction, "outflow"), -amount_abs)
-             .otherwise(raw))
+def cast_types(ledger: DataFrame) -> DataFrame:
+    """``txn_date`` as a date (NULL unless written exactly ``yyyy-MM-dd``); ``amount`` renamed
+    ``amount_raw``. Never raises on bad text: such rows get a NULL date and are quarantined by
+    :func:`rejected_ledger_rows`."""
+    return ledger.selectExpr(*[
+        f"{ISO_DATE_SQL} AS txn_date" if c == "txn_date" else "amount AS amount_raw" if c == "amount" else f"`{c}`"
+        for c in schema.LEDGER_COLUMNS])
+
+
+def filter_window(typed: DataFrame, window_start: str = WINDOW_START) -> DataFrame:
+    """Rows on or after the window start; NULL dates drop out. No upper bound."""
+    return typed.where(f"txn_date >= CAST({sql_literal(window_start)} AS DATE)")
+
+
+def add_month_key(typed: DataFrame) -> DataFrame:
+    """``year_month`` as ``yyyy-MM`` from the transaction date (never the statement month)."""
+    return typed.selectExpr("*", "date_format(txn_date, 'yyyy-MM') AS year_month")
+
+
+def normalize_amounts(typed: DataFrame) -> DataFrame:
+    """``amount_abs``, and ``amount_signed``: +abs for an inflow, -abs for an outflow and the raw
+    amount for any other direction (lower-cased, not trimmed)."""
+    return typed.selectExpr("*", "abs(amount_raw) AS amount_abs", SIGNED_AMOUNT_SQL + " AS amount_signed")
 
 
 def typed_ledger(ledger: DataFrame, window_start: str = WINDOW_START) -> DataFrame:
@@ -30,20 +48,10 @@ def typed_ledger(ledger: DataFrame, window_start: str = WINDOW_START) -> DataFra
     ``amount_raw``. Repeated rows are kept. Unreadable dates drop out here and are listed by
     :func:`rejected_ledger_rows` instead of failing the batch.
     """
-    start = sql_literal(window_start)
     # The string comparison is implied by the date test (ISO text sorts like its date) and
     # lets the Parquet reader skip row groups by their min/max statistics.
-    rows = (ledger
-            .where(f"txn_date >= {start}")
-            .selectExpr(*[f"{ISO_DATE_SQL} AS txn_date" if c == "txn_date" else f"`{c}`"
-                          for c in schema.LEDGER_COLUMNS])
-            .where(f"txn_date >= CAST({start} AS DATE)"))
-    return rows.selectExpr(
-        *schema.LEDGER_COLUMNS[:6], "amount AS amount_raw", *schema.LEDGER_COLUMNS[7:],
-        "date_format(txn_date, 'yyyy-MM') AS year_month",
-        "abs(amount) AS amount_abs",
-        SIGNED_AMOUNT_SQL + " AS amount_signed",
-    )
+    prefiltered = ledger.where(f"txn_date >= {sql_literal(window_start)}")
+    return normalize_amounts(add_month_key(filter_window(cast_types(prefiltered), window_start)))
 
 
 def date_rejection_reason(txn_date: Column) -> Column:

@@ -67,3 +67,24 @@ class LedgerBuild:
     @cached_property
     def reports(self) -> dict[str, DataFrame]:
         return reports.build_reports(self.canonical)
+
+
+def register_stages(build: LedgerBuild, prefix: str = "") -> dict[str, str]:
+    """Expose the canonical stages as temporary views (unmaterialised; each use re-plans).
+
+    Views: ``typed``, ``deduped``, ``reclassified`` and ``qa``, each with ``prefix``. Returns the
+    view names by stage. They are session-scoped on purpose: durable published names point at
+    stored report tables instead (see ``plans.batch``).
+    """
+    reclassified = classify.reclassify(build.deduped, build.config.rules)
+    stages = {
+        "typed": build.typed,
+        "deduped": build.deduped,
+        "reclassified": reclassified,
+        "qa": reclassified.withColumn("qa_issue", classify.qa_issue()),
+    }
+    names = {}
+    for stage, df in stages.items():
+        names[stage] = f"{prefix}{stage}"
+        df.createOrReplaceTempView(names[stage])
+    return names

@@ -174,3 +174,15 @@ def test_gate_summary_counts(spark):
     g = gate.acceptance_gate(gate.gate_checks(b.canonical, b.deduped, b.reports))
     r = gate.gate_summary(g).first()
     assert (r.fail_count, r.warn_count, r.pass_count) == (5, 0, 5)
+
+
+def test_typing_steps_compose_and_stages_register(spark):
+    from ledgerkit.plans.build import register_stages
+    df = ledger(spark, {"direction": "inflow", "amount": -5.0}, {"txn_id": "b", "direction": " outflow", "amount": 7.0},
+                {"txn_id": "c", "direction": "OUTFLOW", "amount": 3.0, "txn_date": "2025-08-31"})
+    steps = typed.normalize_amounts(typed.add_month_key(typed.filter_window(typed.cast_types(df))))
+    assert sorted((r.txn_id, r.year_month, r.amount_abs, r.amount_signed) for r in steps.collect()) == [
+        ("A", "2025-09", 5.0, 5.0), ("b", "2025-09", 7.0, 7.0)]
+    assert steps.columns == schema.TYPED_COLUMNS
+    names = register_stages(LedgerBuild(df), prefix="t_")
+    assert spark.table(names["qa"]).count() == 2 and "qa_issue" in spark.table(names["qa"]).columns
