@@ -232,12 +232,15 @@ def gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Batch refresh and publishing.
 
 def ledger_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild, gate and (without a FAIL) publish the folder's ledger as version ``batch_…``."""
     ledger = read_table(spark, data_dir, "ledger_txns")
-    return batch.run_batch(ledger, storage_root(spark), build_version(data_dir))
+    return batch.run_batch(ledger, storage_root(spark), "batch_" + build_version(data_dir))
 
 
 def publish_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    root, version = storage_root(spark), build_version(data_dir)
+    """Build version ``release_…`` of the folder's ledger, then point the stable names at it
+    if its gate allows, and list what each name shows."""
+    root, version = storage_root(spark), "release_" + build_version(data_dir)
     ledger = read_table(spark, data_dir, "ledger_txns")
     batch.run_batch(ledger, root, version, enforce=True)
     return batch.publish_report_versions(spark, root, version, enforce=True)
