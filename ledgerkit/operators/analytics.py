@@ -250,3 +250,15 @@ def late_corrections(ledger: DataFrame, window_start: str = WINDOW_START) -> Dat
             .select("txn_id", F.col("_latest.r").alias("latest_run_id"), F.col("_latest.d").alias("latest_date"),
                     F.col("_latest.a").alias("latest_amount"), "distinct_versions",
                     ((F.col("_latest.d") < start) & (F.col("_max_d") >= start)).alias("out_of_window_latest")))
+
+
+def monthly_savings_rate(savings: DataFrame) -> DataFrame:
+    """Share of each month's income that was saved, and the same over the trailing three
+    calendar months (sums of savings over sums of income; NULL when income is 0 or NULL)."""
+    per = savings.withColumn("_m", month_index(F.col("year_month")))
+    w = Window.orderBy("_m").rangeBetween(-2, 0)
+    income3 = F.sum(F.coalesce("income_amount", F.lit(0.0))).over(w)
+    saved3 = F.sum(F.coalesce("estimated_savings", F.lit(0.0))).over(w)
+    rate = F.when(F.col("income_amount") != 0, F.col("estimated_savings") / F.col("income_amount"))
+    return per.select("year_month", "income_amount", "estimated_savings", rate.alias("savings_rate"),
+                      F.when(income3 != 0, saved3 / income3).alias("savings_rate_3m"))

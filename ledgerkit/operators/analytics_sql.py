@@ -337,3 +337,14 @@ CHECK_REVIEW_VOLUME_SQL = _one_check("F1_review_queue_le_20")
 CHECK_OWNER_COVERAGE_SQL = _one_check("F2_owner_coverage_check")
 CHECK_COMPLETENESS_PRESENCE_SQL = _one_check("X1_data_completeness_presence")
 CHECK_SPEND_SCALE_SQL = _one_check("X2_spend_scale_sanity")
+
+MONTHLY_SAVINGS_RATE_SQL = CANONICAL_CTE + _BY_CATEGORY + f"""
+, s AS (SELECT year_month, income_amount, income_amount - real_spend_amount AS estimated_savings,
+               {_MONTH_NO.format('year_month')} AS m FROM cashflow)
+SELECT a.year_month, a.income_amount, a.estimated_savings,
+       CASE WHEN a.income_amount <> 0 THEN a.estimated_savings / a.income_amount END AS savings_rate,
+       (SELECT CASE WHEN SUM(COALESCE(b.income_amount, 0)) <> 0
+                    THEN SUM(COALESCE(b.estimated_savings, 0)) / SUM(COALESCE(b.income_amount, 0)) END
+        FROM s b WHERE b.m BETWEEN a.m - 2 AND a.m) AS savings_rate_3m
+FROM s a
+"""

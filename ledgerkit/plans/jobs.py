@@ -464,3 +464,7 @@ def category_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     canonical = b.materialize_canonical()
     return suggest.category_suggestions(b.deduped, canonical, read_table(spark, data_dir, "review_decisions"),
                                         read_table(spark, data_dir, "category_rules"))
+
+
+def monthly_savings_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_savings_rate(_stored_report(spark, data_dir, "monthly_savings_estimate"))

@@ -39,6 +39,7 @@ CASES = {
     "derive_spend_review_flags": A.DERIVE_SPEND_REVIEW_FLAGS_SQL,
     "spend_rolling_average": A.SPEND_ROLLING_AVERAGE_SQL,
     "month_over_month_change": A.MONTH_OVER_MONTH_CHANGE_SQL,
+    "monthly_savings_rate": A.MONTHLY_SAVINGS_RATE_SQL,
     "check_scope_min_month": A.CHECK_SCOPE_MIN_MONTH_SQL,
     "check_duplicate_keys": A.CHECK_DUPLICATE_KEYS_SQL,
     "check_inflow_expense": A.CHECK_INFLOW_EXPENSE_SQL,
