@@ -12,7 +12,8 @@ the batch, not to the table.
 batch id (a replayed batch overwrites its own folder, so a restart neither loses nor repeats
 rows):
 
-* ``ledger/changes``: the new survivors; the stored ledger is the latest change per key.
+* ``ledger/changes``: the new survivors; the stored ledger is the latest change per key,
+  read from the newest snapshot (written every ``compact_every`` batches) plus later batches.
 * ``cashflow``: per-month counters updated by exact decimal deltas (the old survivor's
   contribution retracted, the new one's added), giving ``monthly_cashflow`` for the rows
   read so far in any arrival order.
@@ -111,7 +112,8 @@ def survivor_changes(loads: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) ->
 def _paths(target: str) -> dict[str, str]:
     root = target.rstrip("/")
     return {"changes": f"{root}/ledger/changes", "cashflow": f"{root}/cashflow",
-            "review": f"{root}/review/events", "checkpoint": f"{root}/_checkpoint"}
+            "review": f"{root}/review/events", "checkpoint": f"{root}/_checkpoint",
+            "changes_snapshot": f"{root}/ledger/snapshots", "review_snapshot": f"{root}/review/snapshots"}
 
 
 def _cashflow_counters(canonical: DataFrame, sign: int) -> DataFrame:
@@ -147,7 +149,8 @@ def _latest_batch_folder(spark: SparkSession, path: str, before: int) -> str | N
     return f"{path}/batch_id={max(ids)}" if ids else None
 
 
-def _apply_batch(changes: DataFrame, batch_id: int, target: str, config: LedgerConfig) -> None:
+def _apply_batch(changes: DataFrame, batch_id: int, target: str, config: LedgerConfig,
+                 compact_every: int = 0) -> None:
     spark = changes.sparkSession
     paths = _paths(target)
     changes = changes.persist()
@@ -170,14 +173,19 @@ def _apply_batch(changes: DataFrame, batch_id: int, target: str, config: LedgerC
         write_table(queue, f"{paths['review']}/batch_id={batch_id}")
     finally:
         changes.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, target, batch_id)
 
 
 def run_ledger_stream(spark: SparkSession, source: str, target: str, config: LedgerConfig = DEFAULT_CONFIG,
-                      max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> None:
+                      max_files_per_trigger: int | None = None, file_pattern: str | None = None,
+                      compact_every: int = 20) -> None:
     """Process every ledger load available under the folder ``source`` and stop.
 
     Restartable: the checkpoint under ``target`` records which files were processed.
     ``file_pattern`` restricts the files read from the folder (a glob on file names).
+    Every ``compact_every`` batches the stored ledger and review state are snapshotted, so
+    reads never resolve more than that many batch folders beyond the latest snapshot.
     """
     reader = spark.readStream.schema(schema.LEDGER)
     if max_files_per_trigger:
@@ -188,17 +196,57 @@ def run_ledger_stream(spark: SparkSession, source: str, target: str, config: Led
     query = (survivor_changes(loads, config).writeStream
              .outputMode("update")
              .option("checkpointLocation", _paths(target)["checkpoint"])
-             .foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, target, config))
+             .foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, target, config, compact_every))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
+def _latest_per_key(spark: SparkSession, changes_path: str, snapshot_path: str, columns: list[str],
+                    upto: int | None = None, snapshot_before: int | None = None) -> DataFrame | None:
+    """Latest change per key: the newest snapshot (if any) plus the batches written after it.
+
+    Batch folders are partitions named ``batch_id=…``, so the reader prunes every folder the
+    snapshot already covers.
+    """
+    limit = (1 << 62) if upto is None else upto + 1
+    snapshot = _latest_batch_folder(spark, snapshot_path, limit if snapshot_before is None else snapshot_before)
+    covered = int(snapshot.rsplit("=", 1)[1]) if snapshot else -1
+    parts = []
+    if snapshot:
+        parts.append(spark.read.parquet(snapshot).select(KEY, F.lit(covered).cast("int").alias("batch_id"), *columns))
+    if path_exists(spark, changes_path):
+        newer = spark.read.parquet(changes_path).where((F.col("batch_id") > covered) & (F.col("batch_id") < limit))
+        parts.append(newer.select(KEY, F.col("batch_id").cast("int").alias("batch_id"), *columns))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(KEY).agg(F.max(F.struct("batch_id", *columns)).alias("_c"))
+    return latest.select(KEY, *[F.col(f"_c.{c}").alias(c) for c in columns])
+
+
+REVIEW_COLUMNS = ["flagged", "year_month", "review_reason"]
+
+
+def compact(spark: SparkSession, target: str, batch_id: int) -> None:
+    """Write snapshots of the ledger and review state as of ``batch_id``.
+
+    Each snapshot is built from the previous one plus the batches after it, so compaction reads
+    only what the last snapshot does not cover. Older folders are kept; readers skip them.
+    """
+    paths = _paths(target)
+    for changes, snapshots, columns in ((paths["changes"], paths["changes_snapshot"], list(ROW_COLUMNS)),
+                                        (paths["review"], paths["review_snapshot"], REVIEW_COLUMNS)):
+        # Only older snapshots are read, so replaying a batch rewrites its own snapshot safely.
+        merged = _latest_per_key(spark, changes, snapshots, columns, upto=batch_id, snapshot_before=batch_id)
+        if merged is not None:
+            write_table(merged, f"{snapshots}/batch_id={batch_id}")
+
+
 def stored_ledger(spark: SparkSession, target: str, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """The canonical ledger as stored by the stream: the latest survivor per key."""
-    changes = spark.read.parquet(_paths(target)["changes"])
-    latest = changes.groupBy(KEY).agg(F.max(F.struct("batch_id", *ROW_COLUMNS)).alias("_c"))
-    deduped = latest.select(KEY, *[F.col(f"_c.{c}").alias(c) for c in ROW_COLUMNS])
+    paths = _paths(target)
+    deduped = _latest_per_key(spark, paths["changes"], paths["changes_snapshot"], list(ROW_COLUMNS))
     return classify.canonical_ledger(deduped, config.rules)
 
 
@@ -217,10 +265,9 @@ def stored_cashflow(spark: SparkSession, target: str) -> DataFrame:
 
 def stored_review_queue(spark: SparkSession, target: str) -> DataFrame:
     """The review queue as maintained by the stream: keys whose current survivor is flagged."""
-    events = spark.read.parquet(_paths(target)["review"])
-    latest = events.groupBy(KEY).agg(F.max(F.struct("batch_id", "flagged", "year_month", "review_reason")).alias("_e"))
-    return (latest.where(F.col("_e.flagged"))
-            .select(KEY, F.col("_e.year_month").alias("year_month"), F.col("_e.review_reason").alias("review_reason")))
+    paths = _paths(target)
+    latest = _latest_per_key(spark, paths["review"], paths["review_snapshot"], REVIEW_COLUMNS)
+    return latest.where(F.col("flagged")).select(KEY, "year_month", "review_reason")
 
 
 def _stream_target(spark: SparkSession, data_dir: str) -> str:

@@ -118,7 +118,8 @@ def test_stream_matches_batch_for_any_arrival_order(spark, ledger, seed):
     scratch = tempfile.mkdtemp(prefix="run-stream-")
     flat = _split_into_files(spark, ledger, scratch, 4, seed)
     target = f"{scratch}/target"
-    ledger_stream.run_ledger_stream(spark, flat, target, max_files_per_trigger=1)
+    # Snapshots every two batches exercise reads that combine a snapshot with newer batches.
+    ledger_stream.run_ledger_stream(spark, flat, target, max_files_per_trigger=1, compact_every=2 + seed % 2)
     build = LedgerBuild(ledger)
     canon = build.canonical
     stored = ledger_stream.stored_ledger(spark, target)
@@ -141,3 +142,15 @@ def test_stream_matches_batch_for_any_arrival_order(spark, ledger, seed):
     before = sorted_rows(stored)
     ledger_stream.run_ledger_stream(spark, flat, target, max_files_per_trigger=1)
     assert sorted_rows(ledger_stream.stored_ledger(spark, target)) == before
+
+
+def test_compaction_is_repeatable(spark, ledger):
+    scratch = tempfile.mkdtemp(prefix="run-stream-")
+    flat = _split_into_files(spark, ledger, scratch, 3, 5)
+    target = f"{scratch}/target"
+    ledger_stream.run_ledger_stream(spark, flat, target, max_files_per_trigger=1, compact_every=1)
+    before = sorted_rows(ledger_stream.stored_ledger(spark, target))
+    # Compacting the last batch again (as a replay would) leaves the same stored rows.
+    ledger_stream.compact(spark, target, 2)
+    assert sorted_rows(ledger_stream.stored_ledger(spark, target)) == before
+    assert len(before) == LedgerBuild(ledger).canonical.count()
