@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.text import strip_ascii_spaces
 
 # Business key of a transaction without a source id, in hashing order.
 BUSINESS_KEY = (
@@ -22,19 +19,17 @@ def sha256_hex(col: Column) -> Column:
     return F.sha2(col, 256)
 
 
-def business_key_text(cols: Sequence[str] = BUSINESS_KEY) -> Column:
-    """Key columns as text joined with ``||``; NULL becomes ''.
-
-    A date prints as ``yyyy-MM-dd`` and a double in Java's shortest round-trip form
-    (``1280.0``, ``1.0E7``), which is what Spark's string cast produces.
-    """
-    return F.concat_ws(KEY_SEPARATOR, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+# The trimmed source id when non-empty, else the SHA-256 of the business key: each part as
+# text (a date as yyyy-MM-dd, a double in Java's shortest round-trip form such as 1280.0 or
+# 1.0E7, which is Spark's string cast), NULL as '', joined with '||'.
+DEDUP_KEY_SQL = (
+    "coalesce(nullif(btrim(txn_id, ' '), ''), sha2(concat_ws('" + KEY_SEPARATOR + "', "
+    + ", ".join(f"coalesce(CAST(`{c}` AS STRING), '')" for c in BUSINESS_KEY) + "), 256))")
 
 
-def dedup_key(id_col: str = "txn_id", key_cols: Sequence[str] = BUSINESS_KEY) -> Column:
-    """The trimmed source id when it is non-empty, else the SHA-256 of the business key."""
-    trimmed = strip_ascii_spaces(F.col(id_col))
-    return F.coalesce(F.nullif(trimmed, F.lit("")), sha256_hex(business_key_text(key_cols)))
+def dedup_key() -> Column:
+    """``canonical_dedup_key`` of a typed row (see ``DEDUP_KEY_SQL``)."""
+    return F.expr(DEDUP_KEY_SQL)
 
 
 def plain_decimal(col: Column, scale: int = 18) -> Column:

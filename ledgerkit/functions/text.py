@@ -42,11 +42,6 @@ def strip_ascii_spaces(col: Column) -> Column:
     return F.btrim(col, F.lit(" "))
 
 
-def is_blank(col: Column) -> Column:
-    """True for an empty string or one of only ASCII spaces; NULL for NULL."""
-    return strip_ascii_spaces(col) == F.lit("")
-
-
 def sql_literal(text: str) -> str:
     """A Spark SQL string literal for ``text`` (backslashes and quotes escaped)."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

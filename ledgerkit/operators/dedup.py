@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit import schema
-from ledgerkit.functions.keys import BUSINESS_KEY
+from ledgerkit.functions.keys import DEDUP_KEY_SQL
 from ledgerkit.functions.text import strip_ascii_spaces
 
 KEY = "canonical_dedup_key"
@@ -31,12 +31,6 @@ TIE_BREAK_COLUMNS = [
 RANK_COLUMNS = ["run_id", "txn_date"] + TIE_BREAK_COLUMNS
 
 
-# The trimmed id, else the SHA-256 of the business key (each part as text, NULL as '').
-DEDUP_KEY_SQL = (
-    "coalesce(nullif(btrim(txn_id, ' '), ''), sha2(concat_ws('||', "
-    + ", ".join(f"coalesce(CAST(`{c}` AS STRING), '')" for c in BUSINESS_KEY) + "), 256))")
-
-
 def add_dedup_key(typed: DataFrame) -> DataFrame:
     """Add ``canonical_dedup_key`` as the first column."""
     return typed.selectExpr(f"{DEDUP_KEY_SQL} AS {KEY}", *[f"`{c}`" for c in typed.columns])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerkit import schema
 from ledgerkit.config import WINDOW_START
 from ledgerkit.functions.dates import iso_date
-from ledgerkit.functions.text import lower_eq, sql_literal
+from ledgerkit.functions.text import sql_literal
 
 # txn_date written exactly yyyy-MM-dd as a date, else NULL (never an error in ANSI mode).
 ISO_DATE_SQL = "CASE WHEN txn_date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' THEN try_to_date(txn_date, 'yyyy-MM-dd') END"
