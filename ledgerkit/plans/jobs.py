@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerkit import schema
 from ledgerkit.operators import (analytics, anomaly, classify, dedup, forecast, gate, merchants, profile,
@@ -387,21 +388,27 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Raw statements.
 
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    lines_table = f"{kind}_statement_lines"
-    lines = read_table(spark, data_dir, lines_table)
+    """Parse one kind of statement lines into the build's ingested ledger.
+
+    The ledger table is shared by both kinds and partitioned by (statement_kind, run_id):
+    re-ingesting a run replaces exactly that run's rows of that kind. Rejected lines go to a
+    quarantine table partitioned the same way. Returns this kind's rows for the input's runs.
+    """
+    lines = read_table(spark, data_dir, f"{kind}_statement_lines")
     specs = read_table(spark, data_dir, "source_specs")
     parse = statements.ingest_bank_lines if kind == "bank" else statements.ingest_card_lines
     status = statements.bank_line_status if kind == "bank" else statements.card_line_status
     root, version = storage_root(spark), build_version(data_dir)
-    ledger_path = version_path(root, version, f"ingested_{kind}_ledger")
-    quarantine_path = version_path(root, version, f"{kind}_statement_quarantine")
-    # Each run's rows form one partition: re-ingesting a run replaces it instead of adding.
-    write_partitions(parse(lines, specs), ledger_path, ["run_id"])
+    ledger_path = version_path(root, version, "ingested_ledger")
+    quarantine_path = version_path(root, version, "statement_quarantine")
+    kind_col = F.lit(kind).alias("statement_kind")
+    write_partitions(parse(lines, specs).select("*", kind_col), ledger_path, ["statement_kind", "run_id"])
     rejected = status(lines).where("_reason IS NOT NULL").select(
-        "file_name", "line_no", "run_id", "_reason").withColumnRenamed("_reason", "reason")
-    write_partitions(rejected, quarantine_path, ["run_id"])
-    stored = spark.read.parquet(ledger_path)
-    return stored.select(*schema.LEDGER_COLUMNS)
+        "file_name", "line_no", "run_id", F.col("_reason").alias("reason"), kind_col)
+    write_partitions(rejected, quarantine_path, ["statement_kind", "run_id"])
+    runs = lines.select("run_id").distinct()
+    stored = spark.read.parquet(ledger_path).where(F.col("statement_kind") == kind)
+    return stored.join(runs, "run_id", "left_semi").select(*schema.LEDGER_COLUMNS)
 
 
 def ingest_bank_statements(spark: SparkSession, data_dir: str) -> DataFrame:

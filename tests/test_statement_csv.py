@@ -26,3 +26,13 @@ def test_csv_round_trip(spark, kind):
     assert rows(back) == rows(lines)
     ingest = statements.ingest_bank_lines if kind == "bank" else statements.ingest_card_lines
     assert rows(ingest(back, specs)) == rows(ingest(lines, specs))
+
+
+def test_reingesting_replaces_rows(spark):
+    from ledgerkit.plans import jobs
+    folder = data_dir("sf0.001")
+    first_bank = rows(jobs.ingest_bank_statements(spark, folder))
+    first_card = rows(jobs.ingest_card_statements(spark, folder))
+    assert rows(jobs.ingest_bank_statements(spark, folder)) == first_bank
+    assert rows(jobs.ingest_card_statements(spark, folder)) == first_card
+    assert len(first_bank) == len({(r[0], r[1]) for r in first_bank})
