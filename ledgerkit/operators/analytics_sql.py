@@ -348,3 +348,33 @@ SELECT a.year_month, a.income_amount, a.estimated_savings,
         FROM s b WHERE b.m BETWEEN a.m - 2 AND a.m) AS savings_rate_3m
 FROM s a
 """
+
+# Cut-off run of the change report's job: loads up to the end of March 2026.
+CHANGE_CUTOFF_RUN = "run_20260331_2359"
+
+_CASHFLOW_OF_CANONICAL = f"""
+SELECT year_month,
+       SUM(CASE WHEN transaction_kind = 'income' THEN amount_abs ELSE 0 END) AS income,
+       SUM(CASE WHEN {_SPEND} THEN amount_abs ELSE 0 END) AS spend
+FROM canonical GROUP BY year_month
+"""
+
+_OLD_CANONICAL_CTE = CANONICAL_CTE.replace(
+    "FROM ledger_txns",
+    f"FROM (SELECT * FROM ledger_txns WHERE run_id IS NOT NULL AND run_id <= '{CHANGE_CUTOFF_RUN}') AS ledger_txns")
+
+CASHFLOW_CHANGE_SINCE_RUN_SQL = f"""
+WITH old AS ({_OLD_CANONICAL_CTE} {_CASHFLOW_OF_CANONICAL}),
+new AS ({CANONICAL_CTE} {_CASHFLOW_OF_CANONICAL}),
+j AS (
+  SELECT COALESCE(n.year_month, o.year_month) AS year_month,
+         o.income AS old_income, n.income AS new_income, o.spend AS old_real_spend, n.spend AS new_real_spend,
+         o.income - o.spend AS old_net, n.income - n.spend AS new_net,
+         CASE WHEN o.year_month IS NULL THEN 'added' WHEN n.year_month IS NULL THEN 'removed' ELSE 'changed' END AS change
+  FROM old o FULL OUTER JOIN new n ON o.year_month = n.year_month)
+SELECT * FROM j
+WHERE change <> 'changed'
+   OR NOT ((old_income IS NULL AND new_income IS NULL) OR abs(old_income - new_income) <= 1e-9 * greatest(abs(old_income), abs(new_income)))
+   OR NOT ((old_real_spend IS NULL AND new_real_spend IS NULL) OR abs(old_real_spend - new_real_spend) <= 1e-9 * greatest(abs(old_real_spend), abs(new_real_spend)))
+   OR NOT ((old_net IS NULL AND new_net IS NULL) OR abs(old_net - new_net) <= 1e-9 * greatest(abs(old_net), abs(new_net)))
+"""

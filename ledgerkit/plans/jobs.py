@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit import schema
+from ledgerkit.operators import analytics_sql
 from ledgerkit.operators import (analytics, anomaly, classify, dedup, forecast, gate, merchants, profile,
                                  reports, review, rule_table, suggest, transfers, validate)
 from ledgerkit.plans import batch
@@ -435,7 +436,7 @@ def bank_balance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Version comparisons.
 
-DEFAULT_CUTOFF_RUN = "run_20260331_2359"
+DEFAULT_CUTOFF_RUN = analytics_sql.CHANGE_CUTOFF_RUN
 
 
 def cashflow_change_since_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ CASES = {
     "spend_rolling_average": A.SPEND_ROLLING_AVERAGE_SQL,
     "month_over_month_change": A.MONTH_OVER_MONTH_CHANGE_SQL,
     "monthly_savings_rate": A.MONTHLY_SAVINGS_RATE_SQL,
+    "cashflow_change_since_run": A.CASHFLOW_CHANGE_SINCE_RUN_SQL,
     "check_scope_min_month": A.CHECK_SCOPE_MIN_MONTH_SQL,
     "check_duplicate_keys": A.CHECK_DUPLICATE_KEYS_SQL,
     "check_inflow_expense": A.CHECK_INFLOW_EXPENSE_SQL,
