@@ -85,7 +85,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ensure_checkpoint_dir(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
+    labels = vertices.select("id", F.col("id").alias("label"))
+    if both.limit(1).count() == 0:
+        return labels
+    labels = labels.checkpoint()
     for _ in range(max_rounds):
         proposed = (both.join(labels.withColumnRenamed("id", "src"), "src")
                     .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("cand")))
