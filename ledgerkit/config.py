@@ -101,6 +101,7 @@ class GateLimits:
     window_start: str = WINDOW_START
     unclassified_share: float = 0.20
     review_volume: int = 20
+    empty_review_ok: bool = False   # an empty review queue fails the volume check by default
     owner_minimum: int = 1
     spend_scale: float = 5_000_000.0
 

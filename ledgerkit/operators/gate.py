@@ -81,12 +81,16 @@ def check_unclassified_share(by_category: DataFrame, limit: float = DEFAULT_LIMI
                 "max_unclassified_share=", plain_decimal(F.col("s")))
 
 
-def check_review_volume(review_count: DataFrame, limit: int = DEFAULT_LIMITS.review_volume) -> DataFrame:
-    """no month has more than ``limit`` flagged rows; an empty queue fails."""
+def check_review_volume(review_count: DataFrame, limit: int = DEFAULT_LIMITS.review_volume,
+                        empty_ok: bool = DEFAULT_LIMITS.empty_review_ok) -> DataFrame:
+    """no month has more than ``limit`` flagged rows. An empty queue fails unless
+    ``empty_ok`` (the measured maximum is NULL then)."""
     m = (review_count.groupBy("year_month").agg(F.sum("review_count").alias("c"))
          .agg(F.max("c").alias("m")))
-    return _row(m, "F1_review_queue_le_20", F.col("m") <= F.lit(limit),
-                "max_monthly_review_count=", F.col("m").cast("string"))
+    passed = F.col("m") <= F.lit(limit)
+    if empty_ok:
+        passed = passed | F.col("m").isNull()
+    return _row(m, "F1_review_queue_le_20", passed, "max_monthly_review_count=", F.col("m").cast("string"))
 
 
 def check_owner_coverage(by_owner: DataFrame, minimum: int = DEFAULT_LIMITS.owner_minimum) -> DataFrame:
@@ -121,7 +125,7 @@ def gate_checks(canonical: DataFrame, deduped: DataFrame, reports: dict[str, Dat
         check_excluded_spend(canonical),
         check_cashflow_formula(reports["monthly_cashflow"]),
         check_unclassified_share(reports["monthly_spend_by_category"], limits.unclassified_share),
-        check_review_volume(reports["review_queue_count"], limits.review_volume),
+        check_review_volume(reports["review_queue_count"], limits.review_volume, limits.empty_review_ok),
         check_owner_coverage(reports["monthly_spend_by_owner"], limits.owner_minimum),
         check_completeness_presence(reports["data_completeness"]),
         check_spend_scale(reports["monthly_cashflow"], limits.spend_scale),

@@ -186,3 +186,9 @@ def test_typing_steps_compose_and_stages_register(spark):
     assert steps.columns == schema.TYPED_COLUMNS
     names = register_stages(LedgerBuild(df), prefix="t_")
     assert spark.table(names["qa"]).count() == 2 and "qa_issue" in spark.table(names["qa"]).columns
+
+
+def test_empty_review_queue_can_be_allowed(spark):
+    empty = spark.createDataFrame([], "year_month string, review_reason string, review_count bigint")
+    assert gate.check_review_volume(empty).first().status == "FAIL"
+    assert gate.check_review_volume(empty, empty_ok=True).first().status == "PASS"
