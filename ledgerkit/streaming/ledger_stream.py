@@ -178,11 +178,12 @@ def _apply_batch(changes: DataFrame, batch_id: int, target: str, config: LedgerC
 
 
 def run_ledger_stream(spark: SparkSession, source: str, target: str, config: LedgerConfig = DEFAULT_CONFIG,
-                      max_files_per_trigger: int | None = None, file_pattern: str | None = None,
+                      max_files_per_trigger: int | None = 1000, file_pattern: str | None = None,
                       compact_every: int = 20) -> None:
     """Process every ledger load available under the folder ``source`` and stop.
 
-    Restartable: the checkpoint under ``target`` records which files were processed.
+    Restartable: the checkpoint under ``target`` records which files were processed. A backfill
+    of many files is split into micro-batches of at most ``max_files_per_trigger`` files.
     ``file_pattern`` restricts the files read from the folder (a glob on file names).
     Every ``compact_every`` batches the stored ledger and review state are snapshotted, so
     reads never resolve more than that many batch folders beyond the latest snapshot.
