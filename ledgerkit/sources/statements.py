@@ -175,3 +175,8 @@ def write_statement_csv(lines: DataFrame, path: str) -> None:
     (lines.write.mode("overwrite").option("header", True).option("nullValue", NULL_MARKER)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+
+
+def ingest_statements(bank_lines: DataFrame, card_lines: DataFrame, specs: DataFrame) -> DataFrame:
+    """Both kinds of raw statement lines as one relation of 21-column ledger rows."""
+    return ingest_bank_lines(bank_lines, specs).unionByName(ingest_card_lines(card_lines, specs))

@@ -36,3 +36,13 @@ def test_reingesting_replaces_rows(spark):
     assert rows(jobs.ingest_bank_statements(spark, folder)) == first_bank
     assert rows(jobs.ingest_card_statements(spark, folder)) == first_card
     assert len(first_bank) == len({(r[0], r[1]) for r in first_bank})
+
+
+def test_ingest_statements_unions_both_kinds(spark):
+    folder = data_dir("sf0.001")
+    bank = read_table(spark, folder, "bank_statement_lines")
+    card = read_table(spark, folder, "card_statement_lines")
+    specs = read_table(spark, folder, "source_specs")
+    both = statements.ingest_statements(bank, card, specs)
+    assert both.count() == statements.ingest_bank_lines(bank, specs).count() + \
+        statements.ingest_card_lines(card, specs).count()
