@@ -28,6 +28,18 @@ def _row(agg: DataFrame, check_id: str, passed: Column, prefix: str, value: Colu
                       F.concat(F.lit(prefix), value).alias("detail"))
 
 
+def _rows(agg: DataFrame, checks: list[tuple[str, Column, str, Column, str]]) -> DataFrame:
+    """Several check rows from one aggregate row, in one projection (so one scan feeds them).
+
+    Each check is ``(check_id, passed, prefix, value, otherwise)``.
+    """
+    structs = [F.struct(F.lit(check_id).alias("check_id"),
+                        F.when(passed, F.lit("PASS")).otherwise(F.lit(otherwise)).alias("status"),
+                        F.concat(F.lit(prefix), value).alias("detail"))
+               for check_id, passed, prefix, value, otherwise in checks]
+    return agg.select(F.explode(F.array(*structs)).alias("_c")).select("_c.*")
+
+
 def check_scope(canonical: DataFrame, window_start: str = DEFAULT_LIMITS.window_start) -> DataFrame:
     """A1: the smallest month is not before the window's start month (text compare)."""
     agg = canonical.agg(F.min("year_month").alias("m"))
@@ -115,20 +127,43 @@ def check_spend_scale(cashflow: DataFrame, limit: float = DEFAULT_LIMITS.spend_s
                 F.col("n").cast("string"), otherwise="WARN")
 
 
+def canonical_summary(canonical: DataFrame) -> DataFrame:
+    """One pass over the canonical ledger for checks A1, C1 and C2 (one row)."""
+    inflow_expense = (F.col("transaction_kind") == "expense") & lower_eq(F.col("direction"), "inflow")
+    excluded_spend = F.col("transaction_kind").isin(*EXCLUDED_KINDS) & (F.col("is_spend_target") == F.lit(True))
+    return canonical.agg(F.min("year_month").alias("m"), F.count_if(inflow_expense).alias("c1"),
+                         F.count_if(excluded_spend).alias("c2"))
+
+
 def gate_checks(canonical: DataFrame, deduped: DataFrame, reports: dict[str, DataFrame],
                 limits: GateLimits = DEFAULT_LIMITS) -> list[DataFrame]:
-    """The ten checks in gate order."""
+    """The ten checks.
+
+    A1, C1 and C2 come from one aggregate of the canonical ledger, and D2 and X2 from one of
+    the cashflow report, so each input is read once however large it is.
+    """
+    summary = canonical_summary(canonical)
+    ledger_checks = _rows(summary, [
+        ("A1_scope_min_month", F.col("m") >= F.lit(limits.window_start[:7]), "min_year_month=", F.col("m"), "FAIL"),
+        ("C1_inflow_expense_anomaly", F.col("c1") == 0, "rows=", F.col("c1").cast("string"), "FAIL"),
+        ("C2_excluded_kind_spend", F.col("c2") == 0, "rows=", F.col("c2").cast("string"), "FAIL"),
+    ])
+    cashflow = reports["monthly_cashflow"]
+    mismatch = F.col("net_cashflow") != (F.col("income_amount") - F.col("real_spend_amount"))
+    flow = cashflow.agg(F.count_if(mismatch).alias("d2"),
+                        F.count_if(F.col("real_spend_amount") > F.lit(limits.spend_scale)).alias("x2"))
+    cashflow_checks = _rows(flow, [
+        ("D2_cashflow_formula", F.col("d2") == 0, "mismatch_months=", F.col("d2").cast("string"), "FAIL"),
+        ("X2_spend_scale_sanity", F.col("x2") == 0, "months_over_5m=", F.col("x2").cast("string"), "WARN"),
+    ])
     return [
-        check_scope(canonical, limits.window_start),
+        ledger_checks,
         check_duplicates(deduped),
-        check_inflow_expense(canonical),
-        check_excluded_spend(canonical),
-        check_cashflow_formula(reports["monthly_cashflow"]),
+        cashflow_checks,
         check_unclassified_share(reports["monthly_spend_by_category"], limits.unclassified_share),
         check_review_volume(reports["review_queue_count"], limits.review_volume, limits.empty_review_ok),
         check_owner_coverage(reports["monthly_spend_by_owner"], limits.owner_minimum),
         check_completeness_presence(reports["data_completeness"]),
-        check_spend_scale(reports["monthly_cashflow"], limits.spend_scale),
     ]
 
 
