@@ -111,6 +111,18 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_version_table(spark, root, version, name)
 
 
+def stored_build(spark: SparkSession, root: str, version: str, config: LedgerConfig = DEFAULT_CONFIG) -> LedgerBuild:
+    """A build whose canonical ledger is the one a batch stored under ``version``.
+
+    Analytic operators can then read the stored stage instead of deduplicating the loads
+    again; only stages before the canonical ledger (typed, deduped) still need the raw loads.
+    """
+    canonical = read_version_table(spark, root, version, CANONICAL_TABLE)
+    build = LedgerBuild(spark.createDataFrame([], schema.LEDGER), config)
+    build.use_canonical(canonical)
+    return build
+
+
 def compare_report_versions(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Rows added, removed or changed between two versions of a report, key by key.
 

@@ -154,3 +154,13 @@ def test_compaction_is_repeatable(spark, ledger):
     ledger_stream.compact(spark, target, 2)
     assert sorted_rows(ledger_stream.stored_ledger(spark, target)) == before
     assert len(before) == LedgerBuild(ledger).canonical.count()
+
+
+def test_stored_build_serves_reports_from_the_stored_ledger(spark, ledger):
+    root = tempfile.mkdtemp(prefix="run-wh-")
+    batch.run_batch(ledger, root, "v1", checked_at=STAMP)
+    stored = batch.stored_build(spark, root, "v1")
+    assert sorted_rows(stored.reports["monthly_cashflow"]) == sorted_rows(
+        spark.read.parquet(f"{root}/versions/v1/monthly_cashflow"))
+    plan = stored.reports["monthly_cashflow"]._jdf.queryExecution().executedPlan().toString()
+    assert "canonical_ledger" in plan and "ledger_txns" not in plan
