@@ -56,7 +56,7 @@ def run_batch(ledger: DataFrame, root: str, version: str, config: LedgerConfig =
     # Quarantine unreadable dates instead of failing or silently dropping them.
     write_table(build.rejected, version_path(root, version, QUARANTINE_TABLE))
 
-    # Store the canonical ledger once; the seven reports and four checks read it back.
+    # Store the canonical ledger once; the seven reports and the gate read it back.
     canonical = write_table(build.canonical, version_path(root, version, CANONICAL_TABLE))
     stored_reports = {
         name: write_table(df, version_path(root, version, name))
