@@ -2,7 +2,8 @@
 
 Each is a single hash aggregation by month (and a small second key), so Spark combines
 partial sums on every input partition before the shuffle; the few month keys never carry
-more than one row per partition across the network.
+more than one row per partition across the network. For a batch, ``report_aggregates``
+computes the five grouped reports in one grouping-sets pass over the ledger.
 """
 
 from __future__ import annotations
@@ -101,3 +102,72 @@ def kind_distribution(deduped: DataFrame, canonical: DataFrame) -> DataFrame:
             .unionByName(canonical.select(F.lit("canonical").alias("stage"), *cols)))
     return (both.groupBy("stage", "transaction_kind", "direction")
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("amount_abs").alias("amount_abs_sum")))
+
+
+# Grouping sets of the one-pass report build, and the report each feeds.
+_SETS = {
+    "monthly_cashflow": ("year_month",),
+    "monthly_spend_by_category": ("year_month", "category_lv1", "category_lv2"),
+    "monthly_spend_by_owner": ("year_month", "owner_scope"),
+    "data_completeness": ("year_month", "data_completeness_status"),
+    "review_queue_count": ("year_month", "review_reason"),
+}
+_GROUP_COLUMNS = ["year_month", "category_lv1", "category_lv2", "owner_scope", "data_completeness_status",
+                  "review_reason"]
+
+
+def report_aggregates(canonical: DataFrame) -> DataFrame:
+    """Every grouped report's measures from one scan of the canonical ledger.
+
+    One ``GROUPING SETS`` aggregation: each row is expanded once per set and combined map-side,
+    so the ledger is read once and shuffled once for five reports. ``grouping_id`` tells the
+    sets apart, so a NULL status stays distinct from a column that was not grouped.
+    """
+    amount = F.col("amount_abs")
+    zero = F.lit(0.0)
+    rows = canonical.select(
+        "year_month",
+        F.coalesce("category_lv1", F.lit(OTHER_CATEGORY)).alias("category_lv1"),
+        F.coalesce("category_lv2", F.lit(UNCLASSIFIED_CATEGORY)).alias("category_lv2"),
+        F.coalesce("owner_scope", F.lit("unknown")).alias("owner_scope"),
+        "data_completeness_status",
+        F.coalesce("review_reason", F.lit("unspecified")).alias("review_reason"),
+        "amount_abs",
+        (F.col("transaction_kind") == "income").alias("_income"),
+        real_spend().alias("_spend"),
+        (F.col("needs_review_flag") == F.lit(True)).alias("_flagged"))
+    sets = [[F.col(c) for c in cols] for cols in _SETS.values()]
+    return rows.groupingSets(sets, *[F.col(c) for c in _GROUP_COLUMNS]).agg(
+        F.grouping_id(*[F.col(c) for c in _GROUP_COLUMNS]).alias("_gid"),
+        F.sum(F.when(F.col("_income"), amount).otherwise(zero)).alias("income_amount"),
+        F.sum(F.when(F.col("_spend"), amount).otherwise(zero)).alias("real_spend_amount"),
+        F.sum(F.when(F.col("_spend"), amount)).alias("spend_amount"),
+        F.count_if(F.col("_spend")).alias("_spend_rows"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("_flagged")).alias("review_count"))
+
+
+def _gid(columns: tuple[str, ...]) -> int:
+    # grouping_id sets a bit (most significant first) for every column not grouped.
+    return sum(1 << (len(_GROUP_COLUMNS) - 1 - i) for i, c in enumerate(_GROUP_COLUMNS) if c not in columns)
+
+
+def reports_from_aggregates(aggregates: DataFrame, canonical: DataFrame) -> dict[str, DataFrame]:
+    """The seven reports from :func:`report_aggregates` (plus the row-level detail report)."""
+    def of(name: str) -> DataFrame:
+        return aggregates.where(F.col("_gid") == F.lit(_gid(_SETS[name])))
+    cashflow = of("monthly_cashflow").select(
+        "year_month", "income_amount", "real_spend_amount",
+        (F.col("income_amount") - F.col("real_spend_amount")).alias("net_cashflow"))
+    return {
+        "monthly_cashflow": cashflow,
+        "monthly_spend_by_category": of("monthly_spend_by_category").where(F.col("_spend_rows") > 0).select(
+            "year_month", "category_lv1", "category_lv2", "spend_amount"),
+        "monthly_spend_by_owner": of("monthly_spend_by_owner").where(F.col("_spend_rows") > 0).select(
+            "year_month", "owner_scope", "spend_amount"),
+        "monthly_savings_estimate": monthly_savings_estimate(cashflow),
+        "data_completeness": of("data_completeness").select("year_month", "data_completeness_status", "row_count"),
+        "review_queue_count": of("review_queue_count").where(F.col("review_count") > 0).select(
+            "year_month", "review_reason", "review_count"),
+        "review_queue_detail": review_queue_detail(canonical),
+    }

@@ -29,6 +29,7 @@ from ledgerkit.sources.warehouse import path_exists, read_version_table, version
 GATE_TABLE = "acceptance_gate"
 CANONICAL_TABLE = "canonical_ledger"
 QUARANTINE_TABLE = "rejected_ledger_rows"
+AGGREGATES_TABLE = "report_aggregates"
 
 PUBLISHED_SCHEMA = T.StructType([
     T.StructField("report_name", T.StringType()), T.StructField("version", T.StringType()),
@@ -56,11 +57,14 @@ def run_batch(ledger: DataFrame, root: str, version: str, config: LedgerConfig =
     # Quarantine unreadable dates instead of failing or silently dropping them.
     write_table(build.rejected, version_path(root, version, QUARANTINE_TABLE))
 
-    # Store the canonical ledger once; the seven reports and the gate read it back.
+    # Store the canonical ledger once; the reports and the gate read it back. The five
+    # grouped reports come from one grouping-sets pass, stored as a small table and then cut
+    # into reports, so the ledger is read twice (aggregates and review detail), not six times.
     canonical = write_table(build.canonical, version_path(root, version, CANONICAL_TABLE))
+    aggregates = write_table(report_ops.report_aggregates(canonical), version_path(root, version, AGGREGATES_TABLE))
     stored_reports = {
         name: write_table(df, version_path(root, version, name))
-        for name, df in report_ops.build_reports(canonical).items()
+        for name, df in report_ops.reports_from_aggregates(aggregates, canonical).items()
     }
     checks = gate_ops.gate_checks(canonical, canonical, stored_reports, config.limits)
     gate = write_table(gate_ops.acceptance_gate(checks, started), version_path(root, version, GATE_TABLE))

@@ -59,3 +59,15 @@ def test_reloading_survivors_under_a_later_run_changes_no_report(spark, build):
         for b, a in zip(before, after):
             for x, y in zip(b, a):
                 assert (x == pytest.approx(y, rel=1e-9)) if isinstance(x, float) else x == y, name
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_reports_equal_separate_reports(spark, folder):
+    from ledgerkit.operators import reports
+    b = LedgerBuild.from_dir(spark, data_dir(folder))
+    canonical = b.materialize_canonical()
+    one = reports.reports_from_aggregates(reports.report_aggregates(canonical), canonical)
+    for name, ref in reports.build_reports(canonical).items():
+        got = one[name]
+        assert got.columns == ref.columns, name
+        assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0, name
