@@ -140,10 +140,15 @@ def review_reason_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.review_reason_distribution(_build(spark, data_dir).reports["review_queue_count"])
 
 
+def _all_reports(b: LedgerBuild) -> dict[str, DataFrame]:
+    """The seven reports of a build from one grouping-sets pass (aggregates checkpointed)."""
+    canonical = b.materialize_canonical()
+    return reports.reports_from_aggregates(reports.report_aggregates(canonical).checkpoint(), canonical)
+
+
 def report_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir)
-    b.materialize_canonical()
-    stored = {name: _store_report(spark, data_dir, name, df) for name, df in b.reports.items()}
+    stored = {name: _store_report(spark, data_dir, name, df) for name, df in _all_reports(b).items()}
     return validate.report_contract_check(stored)
 
 
@@ -222,8 +227,8 @@ def check_spend_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten checks over one build, written as the build's gate table."""
     b = _build(spark, data_dir)
-    canonical = b.materialize_canonical()
-    checks = gate.gate_checks(canonical, canonical, b.reports)
+    all_reports = _all_reports(b)
+    checks = gate.gate_checks(b.canonical, b.canonical, all_reports)
     return _store_report(spark, data_dir, batch.GATE_TABLE, gate.acceptance_gate(checks))
 
 
