@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 from ledgerkit import schema
 from ledgerkit.config import DEFAULT_CONFIG, LedgerConfig
+from ledgerkit.operators import classify as classify_ops
+from ledgerkit.operators import dedup as dedup_ops
 from ledgerkit.operators import gate as gate_ops
 from ledgerkit.operators import reports as report_ops
 from ledgerkit.plans.build import LedgerBuild
@@ -157,10 +159,21 @@ def cashflow_change_since_run(ledger: DataFrame, run: str, config: LedgerConfig
 
     Old is the cashflow of rows with a non-NULL ``run_id`` at most ``run`` (text order); new
     is over all rows. Months that agree within relative 1e-9 (NULL equals NULL) are omitted.
+    Both survivors of every key come from one aggregation (the best copy overall and the best
+    copy loaded by then), so the ledger is shuffled once for both builds.
     """
-    old_ledger = ledger.where(F.col("run_id").isNotNull() & (F.col("run_id") <= F.lit(run)))
-    old = report_ops.monthly_cashflow(LedgerBuild(old_ledger, config).canonical)
-    new = report_ops.monthly_cashflow(LedgerBuild(ledger, config).canonical)
+    keyed = dedup_ops.add_dedup_key(LedgerBuild(ledger, config).typed)
+    cols = [c for c in keyed.columns if c != dedup_ops.KEY]
+    rank = F.expr(dedup_ops.survivor_struct_sql(cols))
+    loaded_by_then = F.col("run_id").isNotNull() & (F.col("run_id") <= F.lit(run))
+    both = keyed.groupBy(dedup_ops.KEY).agg(F.max(rank).alias("_new"), F.max(F.when(loaded_by_then, rank)).alias("_old"))
+
+    def side(name: str) -> DataFrame:
+        survivors = both.where(F.col(name).isNotNull()).select(
+            dedup_ops.KEY, *[F.col(f"{name}.{c}").alias(c) for c in cols])
+        return report_ops.monthly_cashflow(classify_ops.canonical_ledger(survivors, config.rules))
+
+    old, new = side("_old"), side("_new")
     o = old.select(F.col("year_month").alias("o_month"), F.col("income_amount").alias("old_income"),
                    F.col("real_spend_amount").alias("old_real_spend"), F.col("net_cashflow").alias("old_net"))
     n = new.select(F.col("year_month").alias("n_month"), F.col("income_amount").alias("new_income"),
