@@ -44,3 +44,14 @@ def test_projection_is_pruned_at_the_scan(spark):
 def test_rankings_limit_each_partition_before_the_shuffle(build):
     plan = plan_of(review.review_sample(build.canonical))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["kind_distribution", "inflow_expense_count", "cashflow_change_since_run"])
+def test_two_stage_views_scan_and_shuffle_the_ledger_once(spark, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("ledger_txns.parquet") == 1
+    assert plan.count("ReusedExchange") >= 1
