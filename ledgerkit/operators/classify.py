@@ -265,3 +265,11 @@ def income_by_type(canonical: DataFrame, rules: ClassificationRules = DEFAULT_RU
     return (rows.groupBy("year_month", income_type(rules).alias("income_type"))
                 .agg(F.sum("amount_abs").alias("income_amount"),
                      F.count(F.lit(1)).alias("row_count")))
+
+
+def income_by_owner(canonical: DataFrame, rules: ClassificationRules = DEFAULT_RULES) -> DataFrame:
+    """Monthly income per owner scope (NULL shown as ``unknown``) and income type."""
+    rows = canonical.where(F.col("transaction_kind") == "income")
+    return (rows.groupBy("year_month", F.coalesce("owner_scope", F.lit("unknown")).alias("owner_scope"),
+                         income_type(rules).alias("income_type"))
+                .agg(F.sum("amount_abs").alias("income_amount"), F.count(F.lit(1)).alias("row_count")))

@@ -220,3 +220,14 @@ SELECT year_month, transaction_kind, CAST(COUNT(*) AS BIGINT) AS row_count,
   COALESCE(SUM(CASE WHEN lower(direction) = 'outflow' THEN amount_abs END), 0) AS outflow_amount
 FROM canonical GROUP BY 1, 2
 """
+
+MONTHLY_INCOME_SOURCES_BY_OWNER_SQL = CANONICAL_CTE + """
+SELECT year_month, COALESCE(owner_scope, 'unknown') AS owner_scope,
+  CASE WHEN contains(description_raw, '給料振込') THEN 'salary'
+       WHEN contains(description_raw, '賞与振込') THEN 'bonus'
+       WHEN contains(description_raw, '普通預金利息') OR contains(description_raw, '受取利子')
+            OR contains(description_raw, '利子') THEN 'interest'
+       ELSE 'other' END AS income_type,
+  SUM(amount_abs) AS income_amount, CAST(COUNT(*) AS BIGINT) AS row_count
+FROM canonical WHERE transaction_kind = 'income' GROUP BY 1, 2, 3
+"""

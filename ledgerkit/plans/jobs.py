@@ -481,3 +481,7 @@ def category_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_savings_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_savings_rate(_stored_report(spark, data_dir, "monthly_savings_estimate"))
+
+
+def monthly_income_sources_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.income_by_owner(_build(spark, data_dir).canonical)

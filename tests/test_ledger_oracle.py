@@ -26,6 +26,7 @@ CASES = {
     "duplicate_profile": ledger_sql.DUPLICATE_PROFILE_SQL,
     "income_by_type": ledger_sql.INCOME_BY_TYPE_SQL,
     "monthly_flow_by_kind": ledger_sql.MONTHLY_FLOW_BY_KIND_SQL,
+    "monthly_income_sources_by_owner": ledger_sql.MONTHLY_INCOME_SOURCES_BY_OWNER_SQL,
 }
 
 
