@@ -151,7 +151,8 @@ def missing_source_months(canonical: DataFrame, specs: DataFrame, first: str = "
     lo = int(first[:4]) * 12 + int(first[5:7]) - 1
     hi = int(last[:4]) * 12 + int(last[5:7]) - 1
     start = month_index(F.date_format("active_from", "yyyy-MM"))
-    expected = (specs.select("source_name", F.explode(F.sequence(F.greatest(F.lit(lo), start), F.lit(hi))).alias("_m"))
+    # A sequence would count down from a start after the range.
+    expected = (specs.where(start <= hi).select("source_name", F.explode(F.sequence(F.greatest(F.lit(lo), start), F.lit(hi))).alias("_m"))
                 .select(month_from_index(F.col("_m")).alias("year_month"), "source_name"))
     present = canonical.groupBy("year_month", "source_name").agg(F.count(F.lit(1)).alias("_n"))
     return expected.join(present, ["year_month", "source_name"], "left_anti")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerkit.config import OTHER_CATEGORY
 from ledgerkit.operators.classify import real_spend
+from ledgerkit.operators.components import connected_components
 from ledgerkit.sources.warehouse import ensure_checkpoint_dir
 
 
@@ -76,39 +77,12 @@ def _deletion_edges(keys: DataFrame) -> DataFrame:
     return substitution.unionByName(insertion)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each vertex ``id`` with the smallest id in its component (min-label propagation).
-
-    Each round is a join and an aggregate; the labels are checkpointed every round so the
-    lineage stays one round long. Rounds stop when no label changes.
-    """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label"))
-    if both.limit(1).count() == 0:
-        return labels
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        proposed = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("cand")))
-        updated = (labels.join(proposed, "id", "left")
-                   .select("id", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           (F.col("cand") < F.col("label")).alias("_changed"))).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
-
-
 def merchant_variant_clusters(normalized: DataFrame, min_length: int = 4) -> DataFrame:
     """Clusters of merchant keys linked transitively by edit distance one."""
     keys = normalized.select("merchant_key").where(F.length("merchant_key") >= min_length).distinct()
-    edges = _deletion_edges(keys)
-    labels = connected_components(keys.select(F.col("merchant_key").alias("id")), edges)
+    linked = connected_components(_deletion_edges(keys), "src", "dst")
+    labels = keys.select(F.col("merchant_key").alias("id")).join(linked, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("id").alias("merchant_key"),
                                               F.col("label").alias("cluster_id"), "cluster_size")

@@ -22,8 +22,11 @@ def ledger_profile(ledger: DataFrame) -> DataFrame:
     per_value = (ledger.select(pairs.alias("p")).select("p.*")
                  .groupBy("column_name", "v", "is_text").agg(F.count(F.lit(1)).alias("n")))
     blank = F.col("is_text") & (F.btrim(F.col("v"), F.lit(" ")) == "")
-    return per_value.groupBy("column_name").agg(
+    counted = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint").alias("empty_count"),
         F.count("v").alias("distinct_count"))
+    # An empty ledger still has its columns.
+    names = ledger.sparkSession.createDataFrame([(c,) for c in ledger.columns], "column_name string")
+    return names.join(counted, "column_name", "left").na.fill(0)

@@ -1,9 +1,7 @@
 """Categorisation with the configurable keyword rule table.
 
-The rule table is configuration: a few dozen rows edited by people. It is read once on the
-driver (its size is checked against ``MAX_RULES``) and compiled into one ``CASE WHEN`` over
-literal substring tests, ordered by priority then rule id. The ledger itself is never
-joined against the rules, so no rows are paired and nothing leaves whole-stage codegen.
+The enabled rules travel as one sorted array in a single row next to the data, whatever their
+number, and each distinct pair of texts is tested once. Rules never multiply ledger rows.
 """
 
 from __future__ import annotations
@@ -11,56 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.text import first_match_sql, sql_literal
-
 KEY = "canonical_dedup_key"
-MAX_RULES = 5000
-
-
-def load_rules(rules: DataFrame, enabled_only: bool = True) -> list:
-    """Rules in evaluation order (priority, then rule id); fails on an oversized table."""
-    if enabled_only:
-        rules = rules.where(F.col("enabled") == F.lit(True))
-    loaded = rules.orderBy("priority", "rule_id").limit(MAX_RULES + 1).collect()
-    if len(loaded) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rules to compile into one expression")
-    return loaded
-
-
-def rule_matches_sql(rule) -> str:
-    """Literal, case- and width-sensitive substring test of one rule; NULL text never matches."""
-    kw = sql_literal(rule.keyword)
-    merchant = f"coalesce(contains(merchant_raw, {kw}), false)"
-    description = f"coalesce(contains(description_raw, {kw}), false)"
-    if rule.match_column == "merchant_raw":
-        return merchant
-    if rule.match_column == "description_raw":
-        return description
-    if rule.match_column == "either":
-        return f"({merchant} OR {description})"
-    return "false"
+TEXTS = ("merchant_raw", "description_raw")
 
 
-def rule_matches(rule) -> Column:
-    return F.expr(rule_matches_sql(rule))
+def _matches(rule: Column) -> Column:
+    """Literal, case- and width-sensitive substring test; NULL text never matches."""
+    def found(column: str) -> Column:
+        return rule["match_column"].isin(column, "either") & F.coalesce(F.contains(F.col(column), rule["keyword"]), F.lit(False))
 
+    return found("merchant_raw") | found("description_raw")
 
-def _text_or_null(value) -> str:
-    return "CAST(NULL AS STRING)" if value is None else sql_literal(value)
 
-
-CHOSEN_TYPE = "struct<rule_id:bigint,category_lv1:string,category_lv2:string>"
-
-
-def chosen_rule(rules: list) -> Column:
-    """Struct (rule_id, category_lv1, category_lv2) of the first matching rule, else NULL."""
-    if not rules:
-        return F.lit(None).cast(CHOSEN_TYPE)
-    branches = [(rule_matches_sql(r),
-                 f"named_struct('rule_id', CAST({int(r.rule_id)} AS BIGINT), "
-                 f"'category_lv1', {_text_or_null(r.category_lv1)}, 'category_lv2', {_text_or_null(r.category_lv2)})")
-                for r in rules]
-    return F.expr(first_match_sql(branches, None))
+def with_matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``_rules``: the enabled rules that match each row, by priority and then rule id."""
+    ordered = rules.where("enabled").agg(F.array_sort(F.collect_list(F.struct(
+        "priority", "rule_id", "match_column", "keyword", "category_lv1", "category_lv2"))).alias("_all"))
+    texts = rows.select(*TEXTS).distinct().crossJoin(F.broadcast(ordered)).select(
+        *(F.col(t).alias(f"_{t}") for t in TEXTS), F.filter("_all", _matches).alias("_rules")).where(F.size("_rules") > 0)
+    same = F.col(TEXTS[0]).eqNullSafe(F.col(f"_{TEXTS[0]}")) & F.col(TEXTS[1]).eqNullSafe(F.col(f"_{TEXTS[1]}"))
+    return rows.join(texts, same, "left").drop(*(f"_{t}" for t in TEXTS))
 
 
 def _expenses(canonical: DataFrame) -> DataFrame:
@@ -69,43 +37,34 @@ def _expenses(canonical: DataFrame) -> DataFrame:
 
 def classify_with_rule_table(canonical: DataFrame, rules: DataFrame) -> DataFrame:
     """For each expense: the first enabled matching rule and its categories (NULL if none)."""
-    compiled = chosen_rule(load_rules(rules))
-    return _expenses(canonical).select(
-        KEY, compiled.alias("_r")).select(
-        KEY, F.col("_r.rule_id").alias("rule_id"), F.col("_r.category_lv1").alias("rule_category_lv1"),
-        F.col("_r.category_lv2").alias("rule_category_lv2"))
+    first = F.get("_rules", F.lit(0))
+    return with_matching_rules(_expenses(canonical).select(KEY, *TEXTS), rules).select(
+        KEY, first["rule_id"].alias("rule_id"), first["category_lv1"].alias("rule_category_lv1"),
+        first["category_lv2"].alias("rule_category_lv2"))
 
 
 def rule_hit_counts(canonical: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per rule: rows and spend it decides, and rows where it matched but another won."""
-    enabled = load_rules(rules)
-    # One projection computes the match flags once; the chosen rule is the first flag set.
-    matched = _expenses(canonical).selectExpr(
-        "amount_abs", *[f"{rule_matches_sql(r)} AS _m{i}" for i, r in enumerate(enabled)])
-    if enabled:
-        chosen = first_match_sql([(f"_m{i}", f"CAST({int(r.rule_id)} AS BIGINT)") for i, r in enumerate(enabled)], None)
-        ids = ("array_compact(array(" + ", ".join(
-            f"CASE WHEN _m{i} THEN CAST({int(r.rule_id)} AS BIGINT) END" for i, r in enumerate(enabled)) + "))")
-    else:
-        chosen, ids = "CAST(NULL AS BIGINT)", "CAST(array() AS array<bigint>)"
-    per_row = matched.selectExpr("amount_abs", f"{chosen} AS _chosen", f"{ids} AS _ids")
+    """Per rule: rows and spend it decides, and rows where it matched but another won.
+
+    A last row without a rule id counts the expenses that no rule matched.
+    """
     # One row per (expense, matching rule); an expense no rule matched keeps one NULL row.
-    hits = per_row.select("amount_abs", "_chosen", F.explode_outer("_ids").alias("rule_id")).select(
-        "amount_abs", "rule_id", (F.col("rule_id").isNull() | (F.col("rule_id") == F.col("_chosen"))).alias("chosen"))
+    hits = with_matching_rules(_expenses(canonical).select("amount_abs", *TEXTS), rules).select(
+        "amount_abs", F.posexplode_outer("_rules").alias("place", "rule")).select(
+        "amount_abs", F.col("rule.rule_id").alias("rule_id"), (F.coalesce("place", F.lit(0)) == 0).alias("chosen"))
     counts = hits.groupBy("rule_id").agg(
         F.count_if(F.col("chosen")).alias("decided_rows"),
         F.coalesce(F.sum(F.when(F.col("chosen"), F.col("amount_abs"))), F.lit(0.0)).alias("decided_amount"),
         F.count_if(~F.col("chosen")).alias("shadowed_rows"))
-    per_rule = (rules.select("rule_id", "enabled").join(counts, "rule_id", "left")
-                .select("rule_id", "enabled",
-                        F.coalesce("decided_rows", F.lit(0)).cast("bigint").alias("decided_rows"),
-                        F.coalesce("decided_amount", F.lit(0.0)).alias("decided_amount"),
-                        F.coalesce("shadowed_rows", F.lit(0)).cast("bigint").alias("shadowed_rows")))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    per_rule = rules.select("rule_id", "enabled").join(counts, "rule_id", "left").select(
+        "rule_id", "enabled", count("decided_rows"), F.coalesce("decided_amount", F.lit(0.0)).alias("decided_amount"),
+        count("shadowed_rows"))
     # A global aggregate always yields its one row, also when every expense matched a rule.
-    unmatched_rows = F.col("rule_id").isNull()
+    unmatched = F.col("rule_id").isNull()
     no_rule = counts.agg(
-        F.coalesce(F.sum(F.when(unmatched_rows, F.col("decided_rows"))), F.lit(0)).cast("bigint").alias("decided_rows"),
-        F.coalesce(F.sum(F.when(unmatched_rows, F.col("decided_amount"))), F.lit(0.0)).alias("decided_amount"),
+        F.coalesce(F.sum(F.when(unmatched, F.col("decided_rows"))), F.lit(0)).cast("bigint").alias("decided_rows"),
+        F.coalesce(F.sum(F.when(unmatched, F.col("decided_amount"))), F.lit(0.0)).alias("decided_amount"),
     ).select(F.lit(None).cast("bigint").alias("rule_id"), F.lit(None).cast("boolean").alias("enabled"),
              "decided_rows", "decided_amount", F.lit(0).cast("bigint").alias("shadowed_rows"))
     return per_rule.unionByName(no_rule)

@@ -1,13 +1,10 @@
 """Pairing the two legs of transfers between the household's own accounts.
 
-An outgoing leg (a transfer kind flowing out of a catalogued account) is paired with an
-incoming leg of the same amount in another catalogued account within ``max_days``. Pairing
-never forms all pairs of a group: ordered by date within each amount and destination
-account, an outgoing leg sees only the nearest incoming leg before and after it (two window
-frames), and two legs are paired
-when each is the other's best candidate (smallest day gap, then key). Paired legs leave the
-pool and the next round repeats with the rest, until a round pairs nothing, so every leg is
-in at most one pair and the result does not depend on row order.
+An outgoing and an incoming leg can pair when their amounts are equal, their accounts differ
+and their dates are at most ``max_days`` apart. Nearer dates go first: legs of the same day
+are paired until none is left, then those one day apart, and so on. So no two legs are ever
+nearer to each other than to the partners they got. Equal legs of a day are numbered on both
+sides and joined on the number, which pairs any number of them in two passes.
 """
 
 from __future__ import annotations
@@ -19,71 +16,59 @@ from ledgerkit.sources.warehouse import ensure_checkpoint_dir
 
 KEY = "canonical_dedup_key"
 TRANSFER_KINDS = ("internal_transfer", "emoney_transfer")
-MAX_ACCOUNTS = 1000
 
 
 def transfer_legs(canonical: DataFrame, specs: DataFrame, kinds=TRANSFER_KINDS) -> DataFrame:
     """Transfer rows of catalogued accounts with a direction and an amount."""
     own = specs.select(F.col("source_name").alias("_own"))
     rows = canonical.where(F.col("transaction_kind").isin(*kinds) & F.col("amount_abs").isNotNull()
-                           & F.lower("direction").isin("inflow", "outflow"))
+                           & ~F.isnan("amount_abs") & F.lower("direction").isin("inflow", "outflow"))
     rows = rows.join(own, rows.source_name == own._own, "left_semi")
     return rows.select(KEY, "source_name", "amount_abs", "txn_date",
                        (F.lower("direction") == "outflow").alias("is_out"))
 
 
-def _candidates(legs: DataFrame, accounts: list[str], max_days: int) -> DataFrame:
-    """For each outgoing leg and each other account: the nearest incoming leg of the same
-    amount before and after it. At most two candidates per (leg, account)."""
-    outs = legs.where(F.col("is_out")).select(
-        "*", F.explode(F.array(*[F.lit(a) for a in accounts])).alias("to_account")).where(
-        F.col("to_account") != F.col("source_name"))
-    ins = legs.where(~F.col("is_out")).select("*", F.col("source_name").alias("to_account"))
-    w = Window.partitionBy("amount_abs", "to_account").orderBy("txn_date", KEY)
-    leg = F.struct(F.col("txn_date").alias("d"), F.col(KEY).alias("k"))
-    incoming = F.when(~F.col("is_out"), leg)
-    with_near = outs.unionByName(ins).select(
-        "*",
-        F.last(incoming, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-        F.first(incoming, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
-    near = with_near.where(F.col("is_out")).select(
-        KEY, "source_name", "to_account", "amount_abs", "txn_date",
-        F.explode(F.array("_before", "_after")).alias("_in")).where(F.col("_in").isNotNull())
-    gap = F.abs(F.datediff(F.col("_in.d"), F.col("txn_date")))
-    return (near.where(gap <= max_days)
-                .select(F.col(KEY).alias("out_key"), F.col("_in.k").alias("in_key"),
-                        F.col("source_name").alias("out_source"), F.col("to_account").alias("in_source"),
-                        "amount_abs", F.col("txn_date").alias("out_date"), F.col("_in.d").alias("in_date"),
-                        gap.cast("int").alias("day_gap")))
+def _pair(legs: DataFrame, days: int, others_first: bool) -> DataFrame:
+    """Pair outgoing legs with equal incoming ones ``days`` later, each leg at most once.
 
+    One side is numbered by account upwards, the other downwards, so numbers meet on the same
+    account for one account at most. Its legs are left for a pass with ``others_first``, which
+    numbers legs of accounts that the other side lacks before the rest.
+    """
+    day = F.when(F.col("is_out"), F.date_add("txn_date", days)).otherwise(F.col("txn_date"))
+    legs = legs.withColumn("day", day)
+    cell = ["amount_abs", "day"]
+    if others_first:
+        accounts = legs.select(*cell, "source_name", (~F.col("is_out")).alias("is_out"), F.lit(True).alias("met")).distinct()
+        legs = legs.join(accounts, [*cell, "source_name", "is_out"], "left")
+    met = F.coalesce(F.col("met"), F.lit(False)) if others_first else F.lit(False)
+    upwards, downwards = (Window.partitionBy(*cell).orderBy(met, order, KEY) for order in (
+        F.asc("source_name"), F.desc("source_name")))
+    outgoing = legs.where("is_out").select(
+        *cell, F.row_number().over(upwards).alias("n"), F.col(KEY).alias("out_key"),
+        F.col("source_name").alias("out_source"), F.col("txn_date").alias("out_date"))
+    incoming = legs.where("NOT is_out").select(
+        *cell, F.row_number().over(downwards).alias("n"), F.col(KEY).alias("in_key"),
+        F.col("source_name").alias("in_source"), F.col("txn_date").alias("in_date"))
+    return outgoing.join(incoming, [*cell, "n"]).where("out_source != in_source").select(
+        "out_key", "in_key", "out_source", "in_source", "amount_abs", "out_date", "in_date",
+        F.lit(abs(days)).alias("day_gap"))
 
-def _mutual_best(cands: DataFrame) -> DataFrame:
-    best_for_out = cands.groupBy("out_key").agg(F.min(F.struct("day_gap", "in_key")).alias("_b")).select(
-        "out_key", F.col("_b.in_key").alias("in_key"))
-    best_for_in = cands.groupBy("in_key").agg(F.min(F.struct("day_gap", "out_key")).alias("_b")).select(
-        F.col("_b.out_key").alias("out_key"), "in_key")
-    mutual = best_for_out.join(best_for_in, ["out_key", "in_key"])
-    return cands.join(mutual, ["out_key", "in_key"], "left_semi")
+
+def _without(legs: DataFrame, pairs: DataFrame) -> DataFrame:
+    return legs.join(pairs.select(F.explode(F.array("out_key", "in_key")).alias(KEY)), KEY, "left_anti")
 
 
 def internal_transfer_pairs(canonical: DataFrame, specs: DataFrame, max_days: int = 3) -> DataFrame:
     """One row per paired transfer: both legs' keys, accounts and dates, the amount, the gap."""
     ensure_checkpoint_dir(canonical.sparkSession)
-    # The account catalogue is small configuration; its names are read once (bounded).
-    accounts = [r.source_name for r in specs.select("source_name").distinct().limit(MAX_ACCOUNTS + 1).collect()]
-    if len(accounts) > MAX_ACCOUNTS:
-        raise ValueError(f"more than {MAX_ACCOUNTS} catalogued accounts")
     legs = transfer_legs(canonical, specs).checkpoint()
     pairs = None
-    # Each round pairs at least one leg while candidates remain (the smallest outgoing key
-    # at the smallest gap is always a mutual best), so the loop ends.
-    while True:
-        found = _mutual_best(_candidates(legs, accounts, max_days)).checkpoint()
-        if found.limit(1).count() == 0:
-            break
-        pairs = found if pairs is None else pairs.unionByName(found)
-        used = found.select(F.col("out_key").alias(KEY)).unionByName(found.select(F.col("in_key").alias(KEY)))
-        legs = legs.join(used, KEY, "left_anti").checkpoint()
-    if pairs is None:
-        return _candidates(legs.limit(0), accounts, max_days)
+    for days in sorted(range(-max_days, max_days + 1), key=abs):
+        first = _pair(legs, days, False).checkpoint()
+        rest = _without(legs, first)
+        second = _pair(rest, days, True).checkpoint()
+        legs = _without(rest, second).checkpoint()
+        found = first.unionAll(second)
+        pairs = found if pairs is None else pairs.unionAll(found)
     return pairs

@@ -83,9 +83,3 @@ def report_contract_check(reports: dict[str, DataFrame]) -> DataFrame:
                          "null_month_rows", "negative_spend_rows")
         rows = one if rows is None else rows.unionByName(one)
     return rows
-
-
-REPORT_CONTRACT_SCHEMA = T.StructType([
-    T.StructField("report_name", T.StringType()), T.StructField("schema_ok", T.BooleanType()),
-    T.StructField("null_month_rows", T.LongType()), T.StructField("negative_spend_rows", T.LongType()),
-])

@@ -1,14 +1,14 @@
 """The batch: rebuild, gate, and publish report versions.
 
-``run_batch`` writes every output of a build under ``versions/<version>/`` (each table
-replaced whole, so a rerun or a restart after a crash leaves identical tables), evaluates
-the gate over the stored reports, and only then moves the stable report names. A failed
-gate leaves readers on the previous version.
-
-Publishing keeps a seven-row pointer table (``published/current``) as the durable record of
-which version each stable name shows, and mirrors it as catalog views so that
-``spark.table("monthly_cashflow")`` reads the published version. Stored versions are never
-dropped or changed.
+``run_batch`` writes every output of a build to a new folder, ``versions/<version>@<time>``,
+the gate last. A version means its last build whose gate was written, so a rerun replaces it
+as a whole, and a run that stops halfway changes nothing. Only then do the stable report names
+move. A failed gate leaves readers on the rows they had, also when the same version was rerun.
+
+Each publication adds a seven-row pointer table under ``published``; the last complete one
+counts, so all names move together and earlier publications can be returned to. Catalog views
+mirror it, so that ``spark.table("monthly_cashflow")`` reads the published rows. Stored tables
+are never dropped or changed.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from ledgerkit.operators import dedup as dedup_ops
 from ledgerkit.operators import gate as gate_ops
 from ledgerkit.operators import reports as report_ops
 from ledgerkit.plans.build import LedgerBuild
-from ledgerkit.sources.warehouse import path_exists, read_version_table, version_path, write_table
+from ledgerkit.sources.warehouse import (complete_folders, latest_build, new_build, read_version_table,
+                                          version_path, write_table)
 
 GATE_TABLE = "acceptance_gate"
 CANONICAL_TABLE = "canonical_ledger"
@@ -37,49 +38,55 @@ PUBLISHED_SCHEMA = T.StructType([
     T.StructField("report_name", T.StringType()), T.StructField("version", T.StringType()),
     T.StructField("published", T.BooleanType()),
 ])
-POINTER_SCHEMA = T.StructType([
-    T.StructField("report_name", T.StringType()), T.StructField("version", T.StringType()),
-])
-
-
-def pointer_path(root: str) -> str:
-    return f"{root.rstrip('/')}/published/current"
+# ``build`` is the stored build that the name shows, ``followed`` the publication before this one.
+POINTER_SCHEMA = "report_name string, version string, build string, followed string"
 
 
 def run_batch(ledger: DataFrame, root: str, version: str, config: LedgerConfig = DEFAULT_CONFIG,
-              enforce: bool = True, checked_at: dt.datetime | None = None) -> DataFrame:
+              enforce: bool = True, checked_at: dt.datetime | None = None, register_views: bool = True) -> DataFrame:
     """Rebuild stages and reports, gate them, publish when no check fails.
 
     Returns this run's ten gate rows, stamped with the run's start time.
     """
     started = checked_at or dt.datetime.now().replace(microsecond=0)
     build = LedgerBuild(ledger, config)          # checks the 21 columns by name and type
-    spark = build.spark
+    spark, label = build.spark, new_build(version)
 
     # Quarantine unreadable dates instead of failing or silently dropping them.
-    write_table(build.rejected, version_path(root, version, QUARANTINE_TABLE))
+    write_table(build.rejected, version_path(root, label, QUARANTINE_TABLE))
 
     # Store the canonical ledger once; the reports and the gate read it back. The five
     # grouped reports come from one grouping-sets pass, stored as a small table and then cut
     # into reports, so the ledger is read twice (aggregates and review detail), not six times.
-    canonical = write_table(build.canonical, version_path(root, version, CANONICAL_TABLE))
-    aggregates = write_table(report_ops.report_aggregates(canonical), version_path(root, version, AGGREGATES_TABLE))
+    canonical = write_table(build.canonical, version_path(root, label, CANONICAL_TABLE))
+    aggregates = write_table(report_ops.report_aggregates(canonical), version_path(root, label, AGGREGATES_TABLE))
     stored_reports = {
-        name: write_table(df, version_path(root, version, name))
+        name: write_table(df, version_path(root, label, name))
         for name, df in report_ops.reports_from_aggregates(aggregates, canonical).items()
     }
     checks = gate_ops.gate_checks(canonical, canonical, stored_reports, config.limits)
-    gate = write_table(gate_ops.acceptance_gate(checks, started), version_path(root, version, GATE_TABLE))
-    publish_report_versions(spark, root, version, enforce=enforce)
+    gate = write_table(gate_ops.acceptance_gate(checks, started), version_path(root, label, GATE_TABLE))
+    publish_report_versions(spark, root, version, enforce=enforce, register_views=register_views)
     return gate
 
 
-def _current_pointer(spark: SparkSession, root: str) -> dict[str, str]:
-    path = pointer_path(root)
-    if not path_exists(spark, path):
-        return {}
-    # Seven rows at most: one per stable report name.
-    return {r.report_name: r.version for r in spark.read.parquet(path).collect()}
+def _publication(spark: SparkSession, root: str, name: str | None = None) -> tuple[str | None, dict]:
+    """A publication, by default the current one: its name and its row for each stable report name."""
+    parent = f"{root.rstrip('/')}/published"
+    if name is None:
+        done = complete_folders(spark, parent)
+        if not done:
+            return None, {}
+        name = done[-1]
+    # Seven rows: one per stable report name.
+    return name, {r["report_name"]: r for r in spark.read.schema(POINTER_SCHEMA).parquet(f"{parent}/{name}").collect()}
+
+
+def _publish(spark: SparkSession, root: str, version: str, build: str, followed: str | None, register_views: bool) -> None:
+    rows = [(name, version, build, followed) for name in schema.REPORT_NAMES]
+    write_table(spark.createDataFrame(rows, POINTER_SCHEMA), f"{root.rstrip('/')}/published/{new_build('p')}")
+    for name in schema.REPORT_NAMES if register_views else ():
+        _register_view(spark, name, version_path(root, build, name))
 
 
 def _register_view(spark: SparkSession, name: str, path: str) -> None:
@@ -91,30 +98,54 @@ def _register_view(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
 
 
-def publish_report_versions(spark: SparkSession, root: str, version: str, enforce: bool = True) -> DataFrame:
+def publish_report_versions(spark: SparkSession, root: str, version: str, enforce: bool = True,
+                            register_views: bool = True) -> DataFrame:
     """Point the seven stable names at ``version`` unless its gate has a FAIL (and enforce).
 
     Returns one row per stable name: the version it now shows and whether this call moved it.
     """
-    gate = read_version_table(spark, root, version, GATE_TABLE)
+    build = latest_build(spark, root, version, GATE_TABLE)
+    if build is None:
+        raise LookupError(f"version {version} has no stored gate")
+    gate = spark.read.parquet(version_path(root, build, GATE_TABLE))
     failed = gate.agg(F.count_if(F.col("status") == "FAIL").alias("n")).first().n > 0
     publish = not (enforce and failed)
-    pointer = _current_pointer(spark, root)
-    if publish:
-        pointer = {name: version for name in schema.REPORT_NAMES}
-        write_table(spark.createDataFrame(sorted(pointer.items()), POINTER_SCHEMA), pointer_path(root))
-        for name in schema.REPORT_NAMES:
-            _register_view(spark, name, version_path(root, version, name))
-    rows = [(name, pointer.get(name), publish) for name in schema.REPORT_NAMES]
+    current, shown = _publication(spark, root)
+    if publish and any(r["build"] != build for r in shown.values()) or publish and not shown:
+        _publish(spark, root, version, build, current, register_views)
+        _, shown = _publication(spark, root)
+    rows = [(name, shown[name]["version"] if name in shown else None, publish) for name in schema.REPORT_NAMES]
     return spark.createDataFrame(rows, PUBLISHED_SCHEMA)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The rows a stable report name shows now."""
-    version = _current_pointer(spark, root).get(name)
-    if version is None:
+    _, shown = _publication(spark, root)
+    if name not in shown:
         raise LookupError(f"{name} has not been published")
-    return read_version_table(spark, root, version, name)
+    return spark.read.parquet(version_path(root, shown[name]["build"], name))
+
+
+def roll_back_reports(spark: SparkSession, root: str, register_views: bool = True) -> DataFrame:
+    """Make all stable names show again what was published before the current version.
+
+    Nothing is rebuilt, and the version left behind can be published again. Without an earlier
+    publication nothing changes. Returns each name's versions and rows before and after.
+    """
+    _, shown = _publication(spark, root)
+    if not shown:
+        raise LookupError("nothing has been published")
+    before = {name: read_published(spark, root, name).count() for name in schema.REPORT_NAMES}
+    followed = next(iter(shown.values()))["followed"]
+    after = shown
+    if followed:
+        _, after = _publication(spark, root, followed)
+        row = next(iter(after.values()))
+        _publish(spark, root, row["version"], row["build"], row["followed"], register_views)
+    rows = [(name, shown[name]["version"], after[name]["version"], before[name],
+             read_published(spark, root, name).count()) for name in schema.REPORT_NAMES]
+    return spark.createDataFrame(
+        rows, "report_name string, from_version string, to_version string, rows_before long, rows_after long")
 
 
 def stored_build(spark: SparkSession, root: str, version: str, config: LedgerConfig = DEFAULT_CONFIG) -> LedgerBuild:
@@ -143,8 +174,16 @@ def compare_report_versions(old: DataFrame, new: DataFrame, keys: list[str]) ->
         c = F.col(f"o_{k}").eqNullSafe(F.col(f"n_{k}"))
         cond = c if cond is None else cond & c
     joined = o.join(n, cond, "full_outer")
-    diff_cols = F.array_compact(F.array(*[
-        F.when(~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}")), F.lit(c)) for c in values]))
+    numbers = {f.name for f in new.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+
+    def same(c: str):
+        x, y = F.col(f"o_{c}"), F.col(f"n_{c}")
+        if c not in numbers:
+            return x.eqNullSafe(y)
+        # Sums depend on the order of their rows in the last digits.
+        return x.eqNullSafe(y) | F.coalesce(F.abs(x - y) <= F.lit(1e-9) * F.greatest(F.abs(x), F.abs(y)), F.lit(False))
+
+    diff_cols = F.array_compact(F.array(*[F.when(~same(c), F.lit(c)) for c in values]))
     change = (F.when(F.col("_in_old").isNull(), "added")
                .when(F.col("_in_new").isNull(), "removed")
                .when(F.size(diff_cols) > 0, "changed"))
@@ -168,9 +207,13 @@ def cashflow_change_since_run(ledger: DataFrame, run: str, config: LedgerConfig
     loaded_by_then = F.col("run_id").isNotNull() & (F.col("run_id") <= F.lit(run))
     both = keyed.groupBy(dedup_ops.KEY).agg(F.max(rank).alias("_new"), F.max(F.when(loaded_by_then, rank)).alias("_old"))
 
+    # Both sides stay in one relation, so they share the aggregation's shuffle and scan.
+    sides = both.select(dedup_ops.KEY, F.explode(F.array(*(
+        F.struct(F.lit(name).alias("side"), F.col(name).alias("row")) for name in ("_old", "_new")))).alias("s"))
+
     def side(name: str) -> DataFrame:
-        survivors = both.where(F.col(name).isNotNull()).select(
-            dedup_ops.KEY, *[F.col(f"{name}.{c}").alias(c) for c in cols])
+        survivors = sides.where((F.col("s.side") == name) & F.col("s.row").isNotNull()).select(
+            dedup_ops.KEY, *[F.col(f"s.row.{c}").alias(c) for c in cols])
         return report_ops.monthly_cashflow(classify_ops.canonical_ledger(survivors, config.rules))
 
     old, new = side("_old"), side("_new")

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from ledgerkit import schema
 from ledgerkit.operators import analytics_sql
 from ledgerkit.operators import (analytics, anomaly, classify, dedup, forecast, gate, merchants, profile,
-                                 reports, review, rule_table, suggest, transfers, validate)
+                                 reports, review, rule_table, statement_reports, suggest, transfers, validate)
 from ledgerkit.plans import batch
 from ledgerkit.plans.build import LedgerBuild
 from ledgerkit.sources import statements
 from ledgerkit.sources.tables import read_table
-from ledgerkit.sources.warehouse import storage_root, version_path, write_partitions, write_table
+from ledgerkit.sources.warehouse import (ensure_checkpoint_dir, latest_build, new_build, storage_root, version_path,
+                                          write_partitions, write_table)
 
 
 def build_version(data_dir: str) -> str:
@@ -35,7 +36,8 @@ def _build(spark: SparkSession, data_dir: str) -> LedgerBuild:
 
 
 def _store_report(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
-    return write_table(df, version_path(storage_root(spark), build_version(data_dir), name))
+    """Write a report to a folder of its own, so results returned earlier stay readable."""
+    return write_table(df, version_path(storage_root(spark), new_build(build_version(data_dir)), name))
 
 
 # Canonical chain stages.
@@ -245,19 +247,20 @@ def ledger_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build version ``release_…`` of the folder's ledger, then point the stable names at it
-    if its gate allows, and list what each name shows."""
-    root, version = storage_root(spark), "release_" + build_version(data_dir)
-    ledger = read_table(spark, data_dir, "ledger_txns")
-    batch.run_batch(ledger, root, version, enforce=True)
+    """Point the stable names at the folder's stored batch version if its gate allows, and list
+    what each name shows. Only a folder without a stored version is built first."""
+    root, version = storage_root(spark), "batch_" + build_version(data_dir)
+    if latest_build(spark, root, version, batch.GATE_TABLE) is None:
+        ledger_batch_refresh(spark, data_dir)
     return batch.publish_report_versions(spark, root, version, enforce=True)
 
 
 # Analytics over the canonical ledger and its reports.
 
 def _stored_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A report of this data folder's build, written and read back (small, reusable)."""
-    return _report(spark, data_dir, name)
+    """A report of this data folder's build, cut from its lineage; analytics store no report."""
+    ensure_checkpoint_dir(spark)
+    return _build(spark, data_dir).reports[name].checkpoint()
 
 
 def top_spend_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,7 +341,7 @@ def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     canonical = _build(spark, data_dir).canonical
     decisions = read_table(spark, data_dir, "review_decisions")
     overlaid = review.overlay_decisions(canonical, decisions)
-    path = version_path(storage_root(spark), build_version(data_dir) + "_reviewed", batch.CANONICAL_TABLE)
+    path = version_path(storage_root(spark), new_build(build_version(data_dir) + "_reviewed"), batch.CANONICAL_TABLE)
     stored = write_table(overlaid, path)
     return stored.select("canonical_dedup_key", "transaction_kind", "category_lv1", "category_lv2",
                          "is_spend_target", "needs_review_flag", "decision_id", "reviewer")
@@ -394,27 +397,21 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Raw statements.
 
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Parse one kind of statement lines into the build's ingested ledger.
+    """Parse one kind of statement lines into the build's table of statement rows.
 
-    The ledger table is shared by both kinds and partitioned by (statement_kind, run_id):
-    re-ingesting a run replaces exactly that run's rows of that kind. Rejected lines go to a
-    quarantine table partitioned the same way. Returns this kind's rows for the input's runs.
+    The table is shared by both kinds and partitioned by (statement_kind, run_id). It holds
+    every line of a run, rejected ones with their reason, so re-ingesting a run replaces all
+    that was stored of it, also when no line parses any more. Returns this kind's ledger rows
+    for the input's runs.
     """
     lines = read_table(spark, data_dir, f"{kind}_statement_lines")
-    specs = read_table(spark, data_dir, "source_specs")
-    parse = statements.ingest_bank_lines if kind == "bank" else statements.ingest_card_lines
-    status = statements.bank_line_status if kind == "bank" else statements.card_line_status
-    root, version = storage_root(spark), build_version(data_dir)
-    ledger_path = version_path(root, version, "ingested_ledger")
-    quarantine_path = version_path(root, version, "statement_quarantine")
-    kind_col = F.lit(kind).alias("statement_kind")
-    write_partitions(parse(lines, specs).select("*", kind_col), ledger_path, ["statement_kind", "run_id"])
-    rejected = status(lines).where("_reason IS NOT NULL").select(
-        "file_name", "line_no", "run_id", F.col("_reason").alias("reason"), kind_col)
-    write_partitions(rejected, quarantine_path, ["statement_kind", "run_id"])
-    runs = lines.select("run_id").distinct()
-    stored = spark.read.parquet(ledger_path).where(F.col("statement_kind") == kind)
-    return stored.join(runs, "run_id", "left_semi").select(*schema.LEDGER_COLUMNS)
+    parse = statements.bank_line_rows if kind == "bank" else statements.card_line_rows
+    rows = parse(lines, read_table(spark, data_dir, "source_specs")).withColumn("statement_kind", F.lit(kind))
+    path = version_path(storage_root(spark), build_version(data_dir), "statement_rows")
+    write_partitions(rows, path, ["statement_kind", "run_id"])
+    # The declared schema keeps run ids such as 0042 as text.
+    stored = spark.read.schema(rows.schema).parquet(path).where((F.col("statement_kind") == kind) & F.col("reason").isNull())
+    return stored.join(lines.select("run_id").distinct(), "run_id", "left_semi").select(*schema.LEDGER_COLUMNS)
 
 
 def ingest_bank_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,6 +422,25 @@ def ingest_card_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "card")
 
 
+def monthly_reports_from_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From uploaded statement files to the seven monthly reports, stored together, and a summary by month."""
+    bank, card, specs = (read_table(spark, data_dir, t) for t in ("bank_statement_lines", "card_statement_lines", "source_specs"))
+    root, build = storage_root(spark), new_build("statements_" + build_version(data_dir))
+    write_table(statements.statement_parse_errors(bank, card), version_path(root, build, "statement_quarantine"))
+    ledger = write_table(statement_reports.statement_ledger(bank, card, specs), version_path(root, build, "statement_ledger"))
+    canonical = write_table(LedgerBuild(ledger).canonical, version_path(root, build, batch.CANONICAL_TABLE))
+    aggregates = write_table(reports.report_aggregates(canonical), version_path(root, build, batch.AGGREGATES_TABLE))
+    stored = {name: write_table(df, version_path(root, build, name))
+              for name, df in reports.reports_from_aggregates(aggregates, canonical).items()}
+    return statement_reports.statement_months(canonical, stored["monthly_cashflow"])
+
+
+def card_statement_vs_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statement_reports.card_statement_vs_ledger(
+        read_table(spark, data_dir, "card_statement_lines"), read_table(spark, data_dir, "source_specs"),
+        LedgerBuild(read_table(spark, data_dir, "linked_ledger_txns")).canonical)
+
+
 def statement_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.statement_parse_errors(read_table(spark, data_dir, "bank_statement_lines"),
                                              read_table(spark, data_dir, "card_statement_lines"))
@@ -444,6 +460,16 @@ def bank_balance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_CUTOFF_RUN = analytics_sql.CHANGE_CUTOFF_RUN
 
 
+def roll_back_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and publish the loads up to the cutoff run as ``v1`` and all loads as ``v2``, then go back to ``v1``."""
+    root = f"{storage_root(spark)}/{new_build('rollback')}"
+    ledger = read_table(spark, data_dir, "ledger_txns")
+    loaded_by_then = ledger.where(F.col("run_id").isNotNull() & (F.col("run_id") <= DEFAULT_CUTOFF_RUN))
+    for version, rows in (("v1", loaded_by_then), ("v2", ledger)):
+        batch.run_batch(rows, root, version, enforce=False, register_views=False)
+    return batch.roll_back_reports(spark, root, register_views=False)
+
+
 def cashflow_change_since_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.cashflow_change_since_run(read_table(spark, data_dir, "ledger_txns"), DEFAULT_CUTOFF_RUN)
 
@@ -460,7 +486,9 @@ def compare_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Learned and statistical views.
 
 def internal_transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transfers.internal_transfer_pairs(_build(spark, data_dir).canonical,
+    """Pair transfers over both loads of the ledger, since a leg's counterpart may be in the other."""
+    ledger = read_table(spark, data_dir, "ledger_txns").unionByName(read_table(spark, data_dir, "linked_ledger_txns"))
+    return transfers.internal_transfer_pairs(LedgerBuild(ledger).canonical,
                                              read_table(spark, data_dir, "source_specs"))
 
 

@@ -112,6 +112,7 @@ REVIEW_DECISIONS = struct(
 # Input tables by name, for reading with a declared schema.
 TABLES: dict[str, T.StructType] = {
     "ledger_txns": LEDGER,
+    "linked_ledger_txns": LEDGER,
     "bank_statement_lines": BANK_LINES,
     "card_statement_lines": CARD_LINES,
     "source_specs": SOURCE_SPECS,

@@ -79,12 +79,11 @@ def payment_month(text: Column) -> Column:
     return F.when(month.between(1, 12), F.format_string("%s-%02d", year, month))
 
 
-def ingest_bank_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
-    """Parsed bank lines as ledger rows (one per distinct line per load)."""
-    parsed = bank_line_status(lines).where(F.col("_reason").isNull())
-    joined = parsed.join(_specs(specs), F.col("account_label") == F.col("_spec_name"), "left")
+def bank_line_rows(lines: DataFrame, specs: DataFrame) -> DataFrame:
+    """Every distinct bank line as a ledger row, with its place and the reason if it is rejected."""
+    joined = bank_line_status(lines).join(_specs(specs), F.col("account_label") == F.col("_spec_name"), "left")
     amount = F.col("_amount")
-    return joined.select(_ledger_row(
+    return joined.select("file_name", "line_no", F.col("_reason").alias("reason"), *_ledger_row(
         txn_id=F.concat_ws(":", "file_name", F.col("line_no").cast("string")),
         run_id=F.col("run_id"), source_name=F.col("account_label"),
         source_type=F.col("_spec_type"), owner_scope=F.col("_spec_owner"),
@@ -94,13 +93,12 @@ def ingest_bank_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
         data_completeness_status=F.lit("complete")))
 
 
-def ingest_card_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
-    """Parsed card lines as ledger rows (one per distinct line per load)."""
-    parsed = card_line_status(lines).where(F.col("_reason").isNull())
-    joined = parsed.join(_specs(specs), F.col("card_label") == F.col("_spec_name"), "left")
+def card_line_rows(lines: DataFrame, specs: DataFrame) -> DataFrame:
+    """Every distinct card line as a ledger row, with its place and the reason if it is rejected."""
+    joined = card_line_status(lines).join(_specs(specs), F.col("card_label") == F.col("_spec_name"), "left")
     amount = F.col("_amount")
     refund = amount < 0
-    return joined.select(_ledger_row(
+    return joined.select("file_name", "line_no", F.col("_reason").alias("reason"), *_ledger_row(
         txn_id=F.concat_ws(":", "file_name", F.col("line_no").cast("string")),
         run_id=F.col("run_id"), source_name=F.col("card_label"),
         source_type=F.col("_spec_type"), owner_scope=F.col("_spec_owner"),
@@ -113,6 +111,16 @@ def ingest_card_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
         data_completeness_status=F.lit("complete")))
 
 
+def ingest_bank_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
+    """Parsed bank lines as ledger rows (one per distinct line per load)."""
+    return bank_line_rows(lines, specs).where("reason IS NULL").drop("file_name", "line_no", "reason")
+
+
+def ingest_card_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
+    """Parsed card lines as ledger rows (one per distinct line per load)."""
+    return card_line_rows(lines, specs).where("reason IS NULL").drop("file_name", "line_no", "reason")
+
+
 def statement_parse_errors(bank_lines: DataFrame, card_lines: DataFrame) -> DataFrame:
     """Distinct raw lines the ingest jobs reject, with the first reason that applies."""
     def rejected(status: DataFrame, kind: str) -> DataFrame:

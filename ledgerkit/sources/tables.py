@@ -51,27 +51,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def balance_partitions(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A Parquet file is split by row groups, so a file written as one large row group is read
-    by one task and everything before the first shuffle would run on one core. Only then is
-    the scan redistributed round-robin; a large input already has enough splits and is left
-    as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-LARGE_TABLES = ("ledger_txns", "bank_statement_lines", "card_statement_lines")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known input tables from ``<data_dir>/<name>.parquet``."""
-    df = conform(spark.read.parquet(table_path(data_dir, name)), schema.TABLES[name], name)
-    return balance_partitions(df) if name in LARGE_TABLES else df
+    return conform(spark.read.parquet(table_path(data_dir, name)), schema.TABLES[name], name)
 
 
 def read_ledger(spark: SparkSession, source: str) -> DataFrame:

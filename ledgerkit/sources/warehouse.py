@@ -1,6 +1,7 @@
 """Where reports, gate rows, quarantines and stream state are stored.
 
-Everything lives under one root: by default ``<spark.checkpoint.dir>/ledgerkit``, which a
+Each build of a version goes to a new folder that is never written again, so results and
+published reports that read an earlier build stay as they are. Everything lives under one root: by default ``<spark.checkpoint.dir>/ledgerkit``, which a
 cluster points at shared storage, or the ``ledgerkit.warehouse`` setting when given. Tables
 are Parquet directories written whole with ``mode("overwrite")`` so that a rerun replaces
 rather than appends; versioned paths keep every build.
@@ -8,7 +9,9 @@ rather than appends; versioned paths keep every build.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +55,29 @@ def storage_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/ledgerkit"
 
 
+def new_build(version: str) -> str:
+    """A label for one more build of ``version``; labels sort by time and are never used again."""
+    return f"{version}@{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_folders(spark: SparkSession, parent: str, prefix: str = "", table: str = "") -> list[str]:
+    """Names of the folders in ``parent`` whose ``table`` (or own content) was written to its end, in order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path))
+    done = lambda name: path_exists(spark, "/".join(x for x in (parent, name, table, "_SUCCESS") if x))
+    return [name for name in names if name.startswith(prefix) and done(name)]
+
+
+def latest_build(spark: SparkSession, root: str, version: str, table: str) -> str | None:
+    """The last build of ``version`` that got as far as writing ``table``."""
+    found = complete_folders(spark, f"{root.rstrip('/')}/versions", f"{version}@", table)
+    return found[-1] if found else None
+
+
 def version_path(root: str, version: str, name: str) -> str:
     return f"{root.rstrip('/')}/versions/{version}/{name}"
 
@@ -80,7 +106,11 @@ def write_version_table(df: DataFrame, root: str, version: str, name: str) -> Da
 
 
 def read_version_table(spark: SparkSession, root: str, version: str, name: str) -> DataFrame:
-    return spark.read.parquet(version_path(root, version, name))
+    """A table of the version's last build that holds it."""
+    build = latest_build(spark, root, version, name)
+    if build is None:
+        raise LookupError(f"version {version} has no stored {name}")
+    return spark.read.parquet(version_path(root, build, name))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -15,6 +15,7 @@ from ledgerkit.operators import reports
 from ledgerkit.plans import batch
 from ledgerkit.plans.build import LedgerBuild
 from ledgerkit.sources.tables import read_table
+from ledgerkit.sources.warehouse import read_version_table
 from ledgerkit.streaming import ledger_stream
 from tests.conftest import data_dir
 
@@ -46,9 +47,9 @@ def test_failed_gate_keeps_readers_on_previous_version(spark, ledger):
     assert "FAIL" in {r.status for r in gate_bad.collect()}
     for name in schema.REPORT_NAMES:
         shown = batch.read_published(spark, root, name)
-        stored_v1 = spark.read.parquet(f"{root}/versions/v1/{name}")
+        stored_v1 = read_version_table(spark, root, "v1", name)
         assert sorted_rows(shown) == sorted_rows(stored_v1)
-    assert spark.read.parquet(f"{root}/versions/v2/monthly_cashflow").count() > 0
+    assert read_version_table(spark, root, "v2", "monthly_cashflow").count() > 0
     result = {r.report_name: (r.version, r.published) for r in
               batch.publish_report_versions(spark, root, "v2").collect()}
     assert result == {name: ("v1", False) for name in schema.REPORT_NAMES}
@@ -56,17 +57,17 @@ def test_failed_gate_keeps_readers_on_previous_version(spark, ledger):
     forced = batch.publish_report_versions(spark, root, "v2", enforce=False).collect()
     assert {(r.version, r.published) for r in forced} == {("v2", True)}
     assert sorted_rows(spark.table("monthly_cashflow")) == sorted_rows(
-        spark.read.parquet(f"{root}/versions/v2/monthly_cashflow"))
+        read_version_table(spark, root, "v2", "monthly_cashflow"))
 
 
 def test_rerun_leaves_identical_tables(spark, ledger):
     root = tempfile.mkdtemp(prefix="run-wh-")
     first = sorted_rows(batch.run_batch(ledger, root, "v1", checked_at=STAMP))
-    snapshot = {n: sorted_rows(spark.read.parquet(f"{root}/versions/v1/{n}")) for n in schema.REPORT_NAMES}
+    snapshot = {n: sorted_rows(read_version_table(spark, root, "v1", n)) for n in schema.REPORT_NAMES}
     second = sorted_rows(batch.run_batch(ledger, root, "v1", checked_at=STAMP))
     assert first == second and len(first) == 10
     for n in schema.REPORT_NAMES:
-        assert sorted_rows(spark.read.parquet(f"{root}/versions/v1/{n}")) == snapshot[n]
+        assert sorted_rows(read_version_table(spark, root, "v1", n)) == snapshot[n]
 
 
 def test_batch_rejects_a_ledger_with_wrong_types(spark, ledger):
@@ -161,6 +162,6 @@ def test_stored_build_serves_reports_from_the_stored_ledger(spark, ledger):
     batch.run_batch(ledger, root, "v1", checked_at=STAMP)
     stored = batch.stored_build(spark, root, "v1")
     assert sorted_rows(stored.reports["monthly_cashflow"]) == sorted_rows(
-        spark.read.parquet(f"{root}/versions/v1/monthly_cashflow"))
-    plan = stored.reports["monthly_cashflow"]._jdf.queryExecution().executedPlan().toString()
-    assert "canonical_ledger" in plan and "ledger_txns" not in plan
+        read_version_table(spark, root, "v1", "monthly_cashflow"))
+    files = stored.reports["monthly_cashflow"].inputFiles()
+    assert files and all("/canonical_ledger/" in f for f in files)
