@@ -11,6 +11,8 @@ repeat, and these are compared byte by byte.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -186,10 +188,31 @@ def _find_repeats(batches):
         yield handled(pa.Table.from_batches(held))
 
 
-def find_repeated_bytes(docs: DataFrame) -> DataFrame:
+def _pack(batches):
+    """Compress the texts, which are about to be shuffled."""
+    for batch in batches:
+        packed = [zlib.compress(t or b"", 1) for t in batch.column("_bytes").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "packed"])
+
+
+def _open_fragments(batches):
+    """The listed fragments of each text, with their bytes."""
+    for batch in batches:
+        for doc, packed, listed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "packed", "listed"))):
+            text = zlib.decompress(packed)
+            yield pa.RecordBatch.from_pylist([x | {"doc_id": doc, "bytes": text[
+                x["start"]:x["start"] + x["windows"] + LENGTH - 1]} for x in listed], _OPEN)
+
+
+_OPEN = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()),
+                   ("place", pa.int32()), ("bytes", pa.binary())])
+
+
+def find_repeated_bytes(docs: DataFrame, packed: DataFrame) -> DataFrame:
     """Ranges of bytes (doc_id, low, high) covered by a string that starts earlier in the corpus too.
 
-    ``docs`` has a long doc_id and binary ``_bytes``. Ranges may overlap.
+    ``docs`` has a long doc_id and binary ``_bytes``, ``packed`` has the same texts compressed.
+    Ranges may overlap.
     """
     found = docs.mapInArrow(_find_fragments, _FRAGMENT_TYPES)
     by_anchor = Window.partitionBy("anchor")
@@ -198,18 +221,19 @@ def find_repeated_bytes(docs: DataFrame) -> DataFrame:
         "others", F.min("content").over(by_anchor) != F.max("content").over(by_anchor)).where("copy OR others").checkpoint()
     copies = found.where("copy").select("doc_id", F.col("start").cast("long").alias("low"),
                                         (F.col("start") + F.col("windows") + LENGTH - 1).cast("long").alias("high"))
-    open_ = found.where("NOT copy").join(docs, "doc_id").select(
-        "anchor", "doc_id", "start", "windows", "place",
-        F.substring("_bytes", F.col("start") + 1, F.col("windows") + LENGTH - 1).alias("bytes"))
+    listed = found.where("NOT copy").groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "start", "windows", "place")).alias("listed"))
+    open_ = packed.join(listed, "doc_id").mapInArrow(
+        _open_fragments, "anchor long, doc_id long, start int, windows int, place int, bytes binary")
     return copies.unionAll(open_.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _find_repeats, "doc_id long, low long, high long"))
 
 
 def _cut(batches):
-    for batch in slices(batches, "_bytes"):
+    for batch in slices(batches, "packed"):
         rows = []
-        for doc, text, ranges in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "_bytes", "ranges"))):
-            text, kept, at, removed, spans = text or b"", [], 0, 0, 0
+        for doc, packed, ranges in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "packed", "ranges"))):
+            text, kept, at, removed, spans = zlib.decompress(packed), [], 0, 0, 0
             for low, high in sorted((r["low"], r["high"]) for r in ranges or ()):
                 if low > at or not spans:
                     kept.append(text[at:low])
@@ -236,8 +260,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("_bytes"))
-    ranges = find_repeated_bytes(docs).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    return docs.join(ranges, "doc_id", "left").mapInArrow(
+    packed = docs.mapInArrow(_pack, "doc_id long, packed binary")
+    ranges = find_repeated_bytes(docs, packed).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    return packed.join(ranges, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
