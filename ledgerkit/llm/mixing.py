@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,9 @@ SAMPLE, TELLING_WORDS, LEAST_DOCUMENTS = 5000, 24, 8
 # Marks that split the shares of capitals and of symbols, and the counts of telling words, into classes.
 SHARE_STEPS, COUNT_STEPS = (0.001, 0.01, 0.03, 0.1, 0.3), (0.5, 1.5, 3.5, 9.5)
 # The search for rates ends when no domain is off by more than this share of all tokens.
-TOLERANCE, MOST_STEPS = 1e-4, 200
+TOLERANCE, MOST_STEPS = 1e-4, 30
+# Keeps the scaled steps bounded when a domain has hardly any tokens.
+RIDGE = 1e-4
 
 
 def domain_of(quality: Column, toxic: Column) -> Column:
@@ -105,18 +108,19 @@ def fit_rates(posteriors: DataFrame, targets: dict[str, float]) -> Column:
     cells = posteriors.groupBy("posterior").agg(F.sum("tokens").alias("tokens")).coalesce(8).checkpoint()
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     weight = sum(targets.values())
-    steps, momentum, last = [], [0.0] * len(DOMAINS), None
+    steps, places = [], range(len(DOMAINS))
     while total and len(steps) < MOST_STEPS:
-        sums = cells.select((F.col("tokens") * _rate(F.col("posterior"), steps)).alias("t"), "posterior").agg(
-            *(F.sum(F.col("t") * F.get("posterior", F.lit(k))) for k in range(len(DOMAINS)))).first()
-        gap = [sums[k] / total - targets[d] / weight for k, d in enumerate(DOMAINS)]
-        if max(map(abs, gap)) <= TOLERANCE:
+        p = [F.get("posterior", F.lit(k)) for k in places]
+        used = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0.0)
+        sums = cells.select("tokens", "posterior", _rate(F.col("posterior"), steps).alias("rate")).agg(
+            *(F.sum(F.col("tokens") * F.col("rate") * p[k]) for k in places),
+            *(F.sum(used * p[k] * p[j]) for k in places for j in places)).first()
+        gap = np.array(sums[:len(DOMAINS)]) / total - [targets[d] / weight for d in DOMAINS]
+        if abs(gap).max() <= TOLERANCE:
             break
-        # Momentum is dropped whenever the gap grows again.
-        size = math.hypot(*gap)
-        keep = 0.8 if last is None or size <= last else 0.0
-        momentum, last = [keep * m + g for m, g in zip(momentum, gap)], size
-        steps.append(momentum)
+        # The gradient is scaled by the curvature over the documents in use.
+        curvature = np.array(sums[len(DOMAINS):]).reshape(len(DOMAINS), -1) / total
+        steps.append(np.linalg.solve(curvature + RIDGE * np.eye(len(DOMAINS)), gap).tolist())
     return _rate(F.col("posterior"), steps)
 
 
