@@ -1,9 +1,10 @@
 """Removal of repeated passages by content-defined chunks of lines.
 
-A text is cut into lines, and long lines at sentence ends. A rolling hash over the hashes of
-neighbouring lines decides where a chunk ends, so a passage is cut alike wherever it stands.
-Chunks of several lines that occurred before, anywhere in the corpus, are removed once their
-bytes are compared with the first copy. All steps are built-in functions and joins.
+A text is cut into lines, and long lines at sentence and clause ends. A rolling hash over the
+hashes of neighbouring lines decides where a chunk ends, so a passage is cut alike wherever it
+stands. A chunk that occurred before, anywhere in the corpus, lines its document up with the
+first copy's. There the lines themselves are compared, also beyond the chunk, and long equal
+stretches are removed. All steps are built-in functions and joins.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from ledgerkit.llm.tables import read_corpus_table
 from ledgerkit.sources.warehouse import ensure_checkpoint_dir
 
-# A chunk ends after one line in this many.
-MEAN_LINES = 2
-# Chunks that are removed have at least two lines and so many characters.
-LEAST_CHARS = 100
+LINE_END = r"(?<=\n)|(?<=[.!?,;]\x20)"
+# Stretches that are removed have at least two lines and so many characters.
+LEAST_CHARS = 200
+# Lines compared before the first and after the last repeated chunk: few chunks are longer.
+REACH = 12
 
 
 def _let(value: Column, body) -> Column:
@@ -25,54 +27,86 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def chunk_texts(text: Column) -> Column:
-    """The text's chunks in order, each with its number of lines; joined, they give the text."""
-    def chunks(lines: Column, hashes: Column) -> Column:
-        last = F.size(lines) - 1
-        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (
-            (i > 0) & (F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(MEAN_LINES)) == 0)))
-        return _let(ends, lambda e: F.transform(e, lambda end, k: _let(
-            F.when(k == 0, F.lit(0)).otherwise(F.get(e, k - 1) + 1),
-            lambda start: F.struct(F.array_join(F.slice(lines, start + 1, end - start + 1), "").alias("text"),
-                                   (end - start + 1).alias("lines")))))
+def lines_of(text: Column) -> Column:
+    """The text's lines in order; joined, they give the text."""
+    return F.split(text, LINE_END, -1)
 
-    return _let(F.split(text, r"(?<=\n)|(?<=[.!?]\x20)", -1), lambda lines: _let(
-        F.transform(lines, lambda x: F.xxhash64(F.rtrim(x))), lambda hashes: chunks(lines, hashes)))
+
+def chunks_of(text: Column) -> Column:
+    """The text's chunks of two lines or more: first line, line after the last, and hash.
+
+    A chunk ends where the rolling hash of two lines is smaller than those beside it. Blanks
+    at the end of a line don't count.
+    """
+    def ends(rolled: Column) -> Column:
+        return F.filter(F.sequence(F.lit(1), F.size(rolled)), lambda i: (i == F.size(rolled)) | (
+            (F.get(rolled, i - 1) < F.get(rolled, i - 2)) & (F.get(rolled, i - 1) < F.get(rolled, i))))
+
+    def chunk(hashes: Column, start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), F.xxhash64(F.slice(hashes, start + 1, end - start)).alias("hash"))
+
+    hashes = F.transform(lines_of(text), lambda line: F.xxhash64(F.rtrim(line)))
+    return F.filter(_let(hashes, lambda h: _let(
+        _let(F.transform(h, lambda x, i: x.bitwiseXOR(F.shiftleft(F.get(h, i - 1), 1))), ends),
+        lambda e: F.transform(e, lambda end, k: chunk(h, F.coalesce(F.get(e, k - 1), F.lit(0)), end)))),
+        lambda c: c["end"] - c["start"] > 1)
 
 
 def find_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks whose hash occurred before: doc_id, place, and the first copy's first_doc and first_place.
+    """Chunks whose hash occurred before: doc_id, start, end, and the first copy's first_doc and first_start.
 
     First copies are those with the smallest doc_id, then place. Counts combine before their
     shuffle, and the join can split a chunk that very many documents share.
     """
-    chunks = docs.select("doc_id", F.posexplode(F.transform(chunk_texts(F.coalesce("text", F.lit(""))), lambda c: F.when(
-        (c["lines"] > 1) & (F.length(c["text"]) >= LEAST_CHARS), F.xxhash64(c["text"])))).alias("place", "hash")
-    ).where("hash IS NOT NULL")
-    first = chunks.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    return chunks.join(first.where("n > 1"), "hash").where("struct(doc_id, place) > first").select(
-        "doc_id", "place", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place"))
+    chunks = docs.select("doc_id", F.explode(chunks_of(F.coalesce("text", F.lit("")))).alias("c")).select("doc_id", "c.*")
+    first = chunks.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    return chunks.join(first.where("n > 1"), "hash").where("struct(doc_id, start) > first").select(
+        "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"))
+
+
+def line_up(repeated: DataFrame) -> DataFrame:
+    """The stretches to compare: doc_id and its line ``at``, with first_doc's lines from ``start`` to ``end``.
+
+    All chunks that stand equally far from their first copies in one document share a stretch.
+    """
+    shift = F.col("start") - F.col("first_start")
+    return repeated.groupBy("doc_id", "first_doc", shift.alias("shift")).agg(
+        F.greatest(F.min("first_start") - REACH, F.lit(0), -F.col("shift")).alias("start"),
+        (F.max(F.col("end") - shift) + REACH).alias("end")).select(
+        "doc_id", (F.col("start") + F.col("shift")).alias("at"), "first_doc", "start", "end")
+
+
+def equal_stretches(lines: Column, at: Column, others: Column) -> Column:
+    """Where ``lines`` from ``at`` on equal ``others`` for long enough: first line and line after the last."""
+    equal = F.zip_with(F.slice(lines, at + 1, F.size(others)), others,
+                       lambda a, b: F.coalesce(F.rtrim(a, F.lit(" \n")) == F.rtrim(b, F.lit(" \n")), F.lit(False)))
+    breaks = _let(equal, lambda e: F.filter(F.sequence(F.lit(0), F.size(e)), lambda i: ~F.coalesce(F.get(e, i), F.lit(False))))
+    stretches = _let(breaks, lambda b: F.transform(b, lambda end, k: F.struct(
+        (at + F.coalesce(F.get(b, k - 1) + 1, F.lit(0))).alias("start"), (at + end).alias("end"))))
+    return F.filter(stretches, lambda s: (s["end"] - s["start"] > 1) & (
+        F.length(F.array_join(F.slice(lines, s["start"] + 1, s["end"] - s["start"]), "")) >= LEAST_CHARS))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, the text without repeated chunks, and the number of removed characters.
+    """doc_id, the text without repeated passages, and the number of removed characters.
 
     Null texts stay null and empty ones empty. Within one document later copies go too. Single
-    lines stay, however often they occur. Other columns are ignored.
+    lines and short stretches stay, however often they occur. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    repeated = find_repeated_chunks(docs).checkpoint()
-    # The first copies' texts, for the comparison.
-    places = repeated.groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_set("first_place").alias("places"))
-    texts = docs.join(places, "doc_id").select(F.col("doc_id").alias("first_doc"), F.explode(_let(
-        chunk_texts(F.col("text")), lambda chunks: F.transform("places", lambda p: F.struct(
-            p.alias("first_place"), F.get(chunks, p)["text"].alias("first_text"))))).alias("c")).select("first_doc", "c.*")
-    suspects = repeated.join(texts, ["first_doc", "first_place"]).groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("place", "first_text"))).alias("copies"))
-    kept = F.array_join(F.transform(F.filter(
-        F.transform(chunk_texts(F.col("text")), lambda c, i: F.struct(c["text"].alias("text"), i.alias("place"))),
-        lambda c: ~F.coalesce(F.element_at("copies", c["place"]) == c["text"], F.lit(False))), lambda c: c["text"]), "")
+    stretches = line_up(find_repeated_chunks(docs)).checkpoint()
+    # The first copies' lines, for the comparison.
+    wanted = stretches.groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_set(F.struct("start", "end")).alias("wanted"))
+    firsts = docs.join(wanted, "doc_id").select(F.col("doc_id").alias("first_doc"), F.explode(_let(
+        lines_of(F.col("text")), lambda lines: F.transform("wanted", lambda w: F.struct(
+            w["start"].alias("start"), w["end"].alias("end"),
+            F.slice(lines, w["start"] + 1, w["end"] - w["start"]).alias("lines"))))).alias("c")).select("first_doc", "c.*")
+    suspects = stretches.join(firsts, ["first_doc", "start", "end"]).groupBy("doc_id").agg(
+        F.collect_list(F.struct("at", "lines")).alias("copies"))
+    kept = _let(lines_of(F.col("text")), lambda lines: _let(
+        F.flatten(F.transform("copies", lambda c: equal_stretches(lines, c["at"], c["lines"]))),
+        lambda gone: F.array_join(F.filter(lines, lambda _, i: ~F.exists(gone, lambda s: (s["start"] <= i) & (i < s["end"]))), "")))
     return docs.join(suspects, "doc_id", "left").select(
         "doc_id", F.when(F.col("copies").isNull(), F.col("text")).otherwise(kept).alias("kept_text"),
         F.col("text")).select("doc_id", F.col("kept_text").alias("text"), F.coalesce(

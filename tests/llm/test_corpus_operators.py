@@ -107,11 +107,23 @@ def test_repeated_passages_are_cut(documents):
              passage]
     got = by_id(line_chunks.remove_repeated_chunks(documents(*texts)))
     assert [got[i].text for i in (0, 2, 3, 4)] == [texts[i] for i in (0, 2, 3, 4)]
-    assert got[1].n_removed > len(passage) / 2 and got[1].text.startswith(prose(25, 3)) and got[1].text.endswith(prose(15, 4))
+    assert got[1].n_removed == len(passage) and got[1].text == prose(25, 3) + ".\n" + prose(15, 4)
     kept = line_chunks.drop_repeated_passages(documents(*texts))
     assert kept.columns == documents("x").columns and kept.count() >= 5
 
 
+def test_most_passages_of_sixty_words_are_cut_whole_and_short_repeats_stay(documents):
+    sentences = lambda n, seed: " ".join(prose(6, 100 * seed + i) + (", " if i % 2 else ". ").rstrip() for i in range(n))
+    passages = [sentences(10, 10 + i) for i in range(40)]
+    short = prose(5, 7) + ", " + prose(5, 8) + "."
+    around = lambda i, text: f"{sentences(8, 100 + i)} {short} {sentences(4, 300 + i)} {text} {sentences(8, 500 + i)}"
+    got = by_id(line_chunks.remove_repeated_chunks(documents(*(around(i, passages[i % 40]) for i in range(80)))))
+    assert all(got[i].n_removed == 0 for i in range(40))
+    cut = [i for i in range(40, 80) if got[i].n_removed]
+    assert len(cut) >= 28
+    assert all(got[i].text == around(i, "").replace("  ", " ") for i in cut)
+
+
 def test_languages_and_switches(spark):
     syllables = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "eit", "ver"]}
     def text(lang, seed):
