@@ -177,7 +177,23 @@ def test_anomaly_ranks_an_injected_outlier_first(spark, build):
     scored = anomaly.spend_anomaly_scores(canon.unionByName(outlier))
     top = scored.orderBy(F.desc("anomaly_score")).first()
     assert top.canonical_dedup_key == "injected"
-    assert scored.count() == canon.where("transaction_kind = 'expense' AND is_spend_target AND amount_abs > 0").count() + 1
+    assert scored.count() == canon.where("transaction_kind = 'expense' AND is_spend_target").count() + 1
+
+
+def test_anomaly_scores_every_real_spend_row_and_needs_earlier_history(spark):
+    columns = ("canonical_dedup_key string, year_month string, txn_date date, source_name string, amount_abs double, "
+               "merchant_raw string, category_lv1 string, transaction_kind string, is_spend_target boolean")
+    # Made-up transactions: missing, zero and NaN amounts, missing merchant, source and category.
+    rows = [("a", "2026-01", "card", 100.0, "shop", "food"), ("b", "2026-01", "card", None, "shop", "food"),
+            ("c", "2026-02", "card", 0.0, "cafe", None), ("d", "2026-02", None, float("nan"), None, None),
+            ("e", "2026-02", "card", 120.0, "shop", "food"), ("f", "2026-03", "card", 90.0, "cafe", "food")]
+    canon = spark.createDataFrame([(k, m, dt.date.fromisoformat(f"{m}-05"), s, a, shop, c, "expense", True)
+                                   for k, m, s, a, shop, c in rows], columns)
+    scored = {r.canonical_dedup_key: r for r in anomaly.spend_anomaly_scores(canon).collect()}
+    assert sorted(scored) == list("abcdef")
+    assert all(r.anomaly_score is not None and r.anomaly_score >= 0 for r in scored.values())
+    assert [k for k, r in sorted(scored.items()) if r.first_at_source] == ["c"]
+    assert scored["b"].amount_z is None and scored["d"].amount_z is None
 
 
 def test_category_model_beats_majority_on_held_out_rows(spark, build):
