@@ -82,13 +82,14 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """Groups of sets that may be linked: node, component.
 
-    Each set is tied to the smallest id in its band, which needs no pairs within a band. Ties
-    in two bands or more count, so that chance meetings do not chain groups together.
+    Each set is tied to the smallest id in its band, which needs no pairs within a band. One
+    common band is enough, since the smallest ids of two similar sets' bands can all differ.
+    Chance meetings may chain groups together; the comparison of the full sets parts them.
     """
     keys = sets.select("doc_id", F.posexplode("bands").alias("band", "key"))
     first = keys.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    ties = keys.join(first.drop("n"), ["band", "key"]).where("doc_id > first").groupBy("doc_id", "first").count()
-    return connected_components(ties.where("count > 1"), "doc_id", "first")
+    ties = keys.join(first.drop("n"), ["band", "key"]).where("doc_id > first")
+    return connected_components(ties, "doc_id", "first")
 
 
 def block_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

@@ -101,6 +101,13 @@ def test_near_duplicates_equal_brute_force(documents, monkeypatch):
     assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == [(len(s), p) for s, p in zip(sets, part)]
 
 
+def test_one_common_band_makes_a_candidate(spark):
+    bands = {0: [1, 0, 0], 1: [7, 2, 7], 2: [8, 8, 3], 10: [1, 2, 3], 11: [1, 2, 3], 12: [4, 9, 9], 20: [5, 5, 5], 21: [6, 5, 6]}
+    groups = {r.node: r.component for r in near_duplicates.candidate_groups(
+        spark.createDataFrame(list(bands.items()), "doc_id long, bands array<long>")).collect()}
+    assert groups == {0: 0, 1: 0, 2: 0, 10: 0, 11: 0, 20: 20, 21: 20}
+
+
 def test_repeated_passages_are_cut(documents):
     passage = ". ".join(prose(12, i) for i in range(20, 30)) + ".\n"
     texts = [prose(20, 1) + ".\n" + passage + prose(15, 2), prose(25, 3) + ".\n" + passage + prose(15, 4), None, "", prose(30, 5),
