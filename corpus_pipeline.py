@@ -36,8 +36,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document the rate at which to use it."""
-    return mixing.mix_to_targets(docs, read_corpus_table(spark, sf_dir, "labels"))
+    """Keep the documents of the training mix, each with the rate at which to use it."""
+    return mixing.mixed_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 STAGES = [

@@ -143,6 +143,16 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
         F.get("posterior", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(DOMAINS)), rate.alias("rate"))
 
 
+def mixed_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+    """The documents that belong to the mix, with all their columns and ``rate``, how often to use each.
+
+    Documents with rate 0 are left out. A column ``rate`` that the documents have is replaced.
+    """
+    rates = mix_to_targets(docs, labels, targets).where("rate > 0").select(F.col("doc_id").alias("_rated"), "rate")
+    docs = docs.drop("rate")
+    return docs.join(rates, docs["doc_id"] == rates["_rated"]).select(*docs.columns, "rate")
+
+
 def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates that mix all documents to the default targets."""
     return mix_to_targets(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))

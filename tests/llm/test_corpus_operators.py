@@ -184,6 +184,16 @@ def test_mixing_meets_targets(spark, documents):
     assert sum(r.tokens * r.rate * r.p_toxic for r in rows) / total == pytest.approx(0.05, abs=0.02)
 
 
+def test_mixed_documents_keep_their_columns(spark, documents):
+    texts = [prose(40, i) + (" nastyword" * 3 if i % 5 == 0 else "") for i in range(100)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(60)], "doc_id long, quality int, toxic int")
+    docs, targets = documents(*texts), {"good": 1.0, "poor": 0.0, "toxic": 0.0}
+    rates = {r.doc_id: r.rate for r in mixing.mix_to_targets(docs, labels, targets).collect() if r.rate > 0}
+    mixed = mixing.mixed_documents(docs, labels, targets)
+    assert mixed.columns == [*docs.columns, "rate"] and 0 < len(rates) < 100
+    assert {r.doc_id: (r.text, r.rate) for r in mixed.collect()} == {i: (texts[i], rate) for i, rate in rates.items()}
+
+
 @pytest.mark.parametrize("operator", [
     personal_data.find_personal_data, secrets.find_secrets, line_chunks.remove_repeated_chunks,
     repeated_bytes.remove_repeated_bytes, near_duplicates.near_duplicate_groups, line_chunks.drop_repeated_passages,
