@@ -24,8 +24,9 @@ CHAIN = 64
 AFFIX = 3
 HASHED = 1 << 16
 STEPS, CHAINS_PER_STEP, RATE, DECAY = 200, 192, 0.1, 1e-4
-# A document without one language in at least this share of its words is rejected.
-LEAST_SHARE = 0.4
+# A document is rejected when its words' likeliest languages have a lower mean probability. With
+# four languages random letters reach 0.56 at most, and clean texts 0.69 at least.
+LEAST_CERTAINTY = 0.6
 
 # Letters and all bytes beyond ASCII stay, A-Z become a-z, all else separates words.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -132,10 +133,13 @@ def train(texts: list[bytes], labels: np.ndarray, languages: int, seed: int = 0)
     return weights, transitions
 
 
-def language_shares(texts: list[bytes | None], weights: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The languages' shares in each text's words; zeros for a text without words."""
+def language_shares(texts: list[bytes | None], weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The languages' shares in each text's words, and the mean of each word's highest probability.
+
+    Both are zero for a text without words.
+    """
     words = Words(texts)
-    shares = np.zeros((len(texts), len(weights)))
+    shares, certainty = np.zeros((len(texts), len(weights))), np.zeros(len(texts))
     scores = words.scores(weights)
     if len(scores):
         places, used = chains(words.bounds)
@@ -143,7 +147,9 @@ def language_shares(texts: list[bytes | None], weights: np.ndarray, transitions:
         for i in range(0, len(places), 4096):
             found, _ = forward_backward(scores[places[i:i + 4096]], used[i:i + 4096], transitions)
             np.add.at(shares, text[i:i + 4096], (found * used[i:i + 4096, :, None]).sum(axis=1))
-    return shares / np.maximum(np.diff(words.bounds), 1)[:, None]
+            np.add.at(certainty, text[i:i + 4096], (found.max(axis=2) * used[i:i + 4096]).sum(axis=1))
+    counts = np.maximum(np.diff(words.bounds), 1)
+    return shares / counts[:, None], certainty / counts
 
 
 def fit_language_model(docs: DataFrame):
@@ -160,9 +166,10 @@ def fit_language_model(docs: DataFrame):
 
 
 def identify_languages(docs: DataFrame, model) -> DataFrame:
-    """doc_id, lang_pred and score (the language's share of the text) for each whole text.
+    """doc_id, lang_pred, score (the language's share of the text) and certainty for each whole text.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text when the
+    Certainty is the mean of each word's highest probability, so it is also high for a clean text
+    in several languages. A text that is null or has no letter is ``und`` with both 0, as is every text when the
     model knows no language. Only the text is looked at; other columns are ignored.
     """
     languages, shared = model[0], docs.sparkSession.sparkContext.broadcast(model[1:])
@@ -171,15 +178,18 @@ def identify_languages(docs: DataFrame, model) -> DataFrame:
         for batch in slices(batches, "_bytes"):
             texts = [t if letter else None for t, letter in zip(
                 batch.column("_bytes").to_pylist(), batch.column("_letter").to_pylist())]
-            shares = language_shares(texts, *shared.value) if languages else np.zeros((len(texts), 1))
+            shares, certainty = language_shares(texts, *shared.value) if languages else (
+                np.zeros((len(texts), 1)), np.zeros(len(texts)))
             best = shares.argmax(axis=1)
             score = shares[np.arange(len(texts)), best]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([languages[b] if s > 0 else UNDETERMINED for b, s in zip(best, score)]),
-                 pa.array(np.minimum(score, 1.0), pa.float64())], names=["doc_id", "lang_pred", "score"])
+                 pa.array(np.minimum(score, 1.0), pa.float64()), pa.array(np.minimum(certainty, 1.0), pa.float64())],
+                names=["doc_id", "lang_pred", "score", "certainty"])
 
     source = docs.select("doc_id", F.col("text").cast("binary").alias("_bytes"), F.col("text").rlike(r"\p{L}").alias("_letter"))
-    return source.mapInArrow(run, source.select("doc_id").schema.add("lang_pred", "string").add("score", "double"))
+    return source.mapInArrow(run, source.select("doc_id").schema.add("lang_pred", "string").add(
+        "score", "double").add("certainty", "double"))
 
 
 def is_held_out(doc_id):
@@ -190,7 +200,7 @@ def is_held_out(doc_id):
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents without those in no recognisable language."""
     model = fit_language_model(docs.where(~is_held_out(F.col("doc_id"))))
-    bad = identify_languages(docs, model).where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_SHARE))
+    bad = identify_languages(docs, model).where((F.col("lang_pred") == UNDETERMINED) | (F.col("certainty") < LEAST_CERTAINTY))
     return docs.join(bad.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

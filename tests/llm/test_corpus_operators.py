@@ -144,6 +144,18 @@ def test_languages_and_switches(spark):
     assert got[2].score == 0 and got[3].score > 0.9 and got[5].score < 0.9
 
 
+def test_clean_text_in_three_languages_is_kept(spark):
+    syllables = [["ka", "to", "mi", "ra"], ["sch", "ung", "eit", "ver"], ["wyx", "zyl", "ypp", "wyk"]]
+    def text(lang, seed):
+        r = random.Random(seed)
+        return " ".join("".join(r.choices(syllables[lang], k=r.randint(1, 4))) for _ in range(30))
+    rows = [(i, text(i % 3, i), str(i % 3)) for i in range(120)]
+    rows += [(200 + i, " ".join(text(k, 900 + 3 * i + k) for k in range(3)), None) for i in range(5)]
+    rows += [(300, "12 +-", None), (301, " ".join("".join(random.Random(i).choices("абвгдежзик", k=5)) for i in range(90)), None)]
+    kept = by_id(language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert set(kept) == {r[0] for r in rows} - {300, 301}
+
+
 # The credentials and personal data below are made up for the tests.
 def test_personal_data_spans(documents):
     texts = ["mail é bob.a@mail.example.org, call +49 (30) 1234-5678 or 10.0.0.256 and 10.0.0.25", None, "",
