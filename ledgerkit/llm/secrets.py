@@ -19,11 +19,11 @@ ASSIGNED_VALUE = r"""^[A-Za-z_]+["']?\x20*+[:=]\x20*+["']?"""
 ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 # Weak parts of a credential.
-IDENTIFIER = r"""(?i)(?<![a-z0-9_])(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20{0,4}[:=]\x20{0,4}["']?[a-z0-9._@+-]{3,64}+"""
-VALUE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9a-z+/_=-]*+[A-Z])[A-Za-z0-9+/_=-]{16,128}+(?![A-Za-z0-9+/_=-])"
-ENDPOINT = r"(?<![a-z])(?:https?|jdbc:[a-z]{2,12}|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://[^\s\"'<>]{4,256}+"
+IDENTIFIER = r"""(?i)(?<![a-z0-9_])(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20{0,4}[:=]\x20{0,4}["']?[a-z0-9._@+-]{3,}+"""
+VALUE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9a-z+/_=-]*+[A-Z])[A-Za-z0-9+/_=-]{16,}+(?![A-Za-z0-9+/_=-])"
+ENDPOINT = r"(?<![a-z])(?:https?|jdbc:[a-z]{2,12}|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://[^\s\"'<>]{4,}+"
 
-# Parts belong together when they start within so many characters of each other.
+# Parts belong together when at most so many characters lie between them.
 SCOPE = 200
 # The roles that complete a part of each role.
 COMPLETED_BY = {"identifier": ["value", "assign", "hex"], "value": ["identifier", "access"],
@@ -48,8 +48,9 @@ def weak_spans(text: Column) -> dict[str, Column]:
 def link_parts(found: DataFrame) -> DataFrame:
     """Weak parts with a complementary part within ``SCOPE`` characters: doc_id, role, start, end.
 
-    Parts are joined on the document and a scope of fixed width; each is also offered to the
-    scopes before and after its own. A scope has room for few parts, so pairs stay few.
+    Parts are joined on the document and scopes of fixed width. Each stands in every scope that
+    it covers, and is also offered to the scopes before and after. A scope has room for few
+    parts, so pairs stay few.
     """
     def of_role(role: str) -> Column:
         return F.transform(role, lambda s: F.struct(F.lit(role).alias("role"), s["start"].alias("start"),
@@ -57,16 +58,16 @@ def link_parts(found: DataFrame) -> DataFrame:
 
     roles = ("identifier", "value", "endpoint", "assign", "access", "hex")
     parts = found.select("doc_id", F.explode(F.concat(*map(of_role, roles))).alias("p")).select("doc_id", "p.*")
-    scope = F.floor(F.col("start") / SCOPE)
-    weak = parts.where(F.col("role").isin(*COMPLETED_BY)).withColumn("scope", scope).withColumn("needs", F.expr(
+    first, last = F.floor(F.col("start") / SCOPE), F.floor((F.col("end") - 1) / SCOPE)
+    weak = parts.where(F.col("role").isin(*COMPLETED_BY)).withColumn("scope", F.explode(F.sequence(first, last))).withColumn("needs", F.expr(
         "CASE role " + " ".join(f"WHEN '{r}' THEN array({', '.join(map(repr, c))})" for r, c in COMPLETED_BY.items())
         + " END"))
     others = parts.select("doc_id", F.col("role").alias("other"), F.col("start").alias("other_start"),
-                          F.explode(F.array(scope - 1, scope, scope + 1)).alias("scope"))
-    near = (F.abs(F.col("start") - F.col("other_start")) <= SCOPE) & F.array_contains("needs", F.col("other"))
+                          F.col("end").alias("other_end"), F.explode(F.sequence(first - 1, last + 1)).alias("scope"))
+    near = (F.col("other_start") - F.col("end") <= SCOPE) & (F.col("start") - F.col("other_end") <= SCOPE) & F.array_contains("needs", F.col("other"))
     return weak.join(others.withColumnRenamed("doc_id", "other_doc").withColumnRenamed("scope", "other_scope"),
                      (F.col("doc_id") == F.col("other_doc")) & (F.col("scope") == F.col("other_scope")) & near,
-                     "left_semi").select("doc_id", "role", "start", "end")
+                     "left_semi").select("doc_id", "role", "start", "end").distinct()
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

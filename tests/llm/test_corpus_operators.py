@@ -177,6 +177,14 @@ def test_linked_secrets(documents):
     assert [texts[3][s.start:s.end] for s in got[3]["assign"]] == ["api_key: 'abcdefgh12"]
 
 
+def test_long_parts_of_secrets_are_linked_whole(documents):
+    key, link = "Zx81kQp0Lm3Nn7TtVv" * 30, "https://files.example.org/a?" + "part.of.path&" * 60
+    texts = [f"user={'alice.' * 20} key {key}", f"{link} key Zx81kQp0Lm3Nn7TtVv", f"user=alice {'a ' * 101}{key}"]
+    got = by_id(secrets.find_secrets(documents(*texts)))
+    spans = lambda i: sorted(texts[i][s.start:s.end] for s in got[i].linked)
+    assert spans(0) == [key, f"user={'alice.' * 20}"] and spans(1) == [link] and spans(2) == []
+
+
 def test_page_text(spark):
     article = "<article><h1>Head &amp; tail</h1><p>One <b>two<br>three<p>4 &lt; 5</article>"
     pages = [(1, "u", f"<head><title>t</title></head><nav><a href='/'>Home</a></nav>{article}<footer>&copy; us</footer>"),
