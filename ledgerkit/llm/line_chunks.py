@@ -1,8 +1,8 @@
 """Removal of repeated passages by content-defined chunks of lines.
 
-A text is cut into lines, and long lines at sentence and clause ends. A rolling hash over the
-hashes of neighbouring lines decides where a chunk ends, so a passage is cut alike wherever it
-stands. A chunk that occurred before, anywhere in the corpus, lines its document up with the
+A text is cut into lines at line, sentence and clause ends, and what is still long between words.
+A rolling hash over the hashes of neighbouring lines picks pairs of lines as chunks, so a passage
+has the same chunks wherever it stands. A chunk that occurred before, anywhere in the corpus, lines its document up with the
 first copy's. There the lines themselves are compared, also beyond the chunk, and long equal
 stretches are removed. All steps are built-in functions and joins.
 """
@@ -16,9 +16,12 @@ from ledgerkit.llm.tables import read_corpus_table
 from ledgerkit.sources.warehouse import ensure_checkpoint_dir
 
 LINE_END = r"(?<=\n)|(?<=[.!?,;]\x20)"
+# Where long lines may be cut: after white space, or any letter of scripts without blanks.
+WORD_END = r"(?<=\s)|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
+PIECE_WORDS = 8
 # Stretches that are removed have at least two lines and so many characters.
 LEAST_CHARS = 200
-# Lines compared before the first and after the last repeated chunk: few chunks are longer.
+# Lines compared before the first and after the last repeated chunk: few chunks are further apart.
 REACH = 12
 
 
@@ -27,29 +30,38 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _pieces(line: Column) -> Column:
+    """A long line in pieces of some words, which end where the hash of two neighbouring words says so."""
+    def cut(words: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: (i == F.size(words)) | (
+            F.pmod(F.xxhash64(F.get(words, i - 2), F.get(words, i - 1)), F.lit(PIECE_WORDS)) == 0))
+        return _let(ends, lambda e: F.transform(e, lambda end, k: _let(F.coalesce(F.get(e, k - 1), F.lit(0)), lambda start: (
+            F.array_join(F.slice(words, start + 1, end - start), "")))))
+
+    return _let(F.split(line, WORD_END, -1), cut)
+
+
 def lines_of(text: Column) -> Column:
-    """The text's lines in order; joined, they give the text."""
-    return F.split(text, LINE_END, -1)
+    """The text's lines in order, long ones in pieces; joined, they give the text."""
+    return F.flatten(F.transform(F.split(text, LINE_END, -1), lambda line: F.when(
+        F.length(line) >= LEAST_CHARS, _pieces(line)).otherwise(F.array(line))))
 
 
 def chunks_of(text: Column) -> Column:
-    """The text's chunks of two lines or more: first line, line after the last, and hash.
+    """The text's chunks: first line, line after the last, and hash.
 
-    A chunk ends where the rolling hash of two lines is smaller than those beside it. Blanks
-    at the end of a line don't count.
+    A chunk is two lines whose rolling hash is smaller than those beside it, so it depends on
+    few lines around it. Blanks at the end of a line don't count.
     """
-    def ends(rolled: Column) -> Column:
-        return F.filter(F.sequence(F.lit(1), F.size(rolled)), lambda i: (i == F.size(rolled)) | (
-            (F.get(rolled, i - 1) < F.get(rolled, i - 2)) & (F.get(rolled, i - 1) < F.get(rolled, i))))
-
-    def chunk(hashes: Column, start: Column, end: Column) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"), F.xxhash64(F.slice(hashes, start + 1, end - start)).alias("hash"))
+    def smallest(rolled: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.size(rolled) - 1), lambda i: F.get(rolled, i).isNotNull() & F.coalesce(
+            F.get(rolled, i) < F.get(rolled, i - 1), F.lit(True)) & F.coalesce(
+            F.get(rolled, i) <= F.get(rolled, i + 1), F.lit(True)))
 
     hashes = F.transform(lines_of(text), lambda line: F.xxhash64(F.rtrim(line)))
-    return F.filter(_let(hashes, lambda h: _let(
-        _let(F.transform(h, lambda x, i: x.bitwiseXOR(F.shiftleft(F.get(h, i - 1), 1))), ends),
-        lambda e: F.transform(e, lambda end, k: chunk(h, F.coalesce(F.get(e, k - 1), F.lit(0)), end)))),
-        lambda c: c["end"] - c["start"] > 1)
+    return _let(_let(hashes, lambda h: F.transform(h, lambda x, i: x.bitwiseXOR(F.shiftleft(F.get(h, i - 1), 1)))),
+                lambda rolled: F.transform(smallest(rolled), lambda i: F.struct(
+                    (i - 1).alias("start"), (i + 1).alias("end"), F.get(rolled, i).alias("hash"))))
 
 
 def find_repeated_chunks(docs: DataFrame) -> DataFrame:

@@ -131,6 +131,18 @@ def test_most_passages_of_sixty_words_are_cut_whole_and_short_repeats_stay(docum
     assert all(got[i].text == around(i, "").replace("  ", " ") for i in cut)
 
 
+def test_passages_are_found_by_their_inner_lines_and_without_punctuation(documents):
+    sentences = lambda n, seed: "".join(prose(6, 100 * seed + i) + ". " for i in range(n))
+    around = lambda i, text: f"{sentences(8, 100 + i)}{text}{sentences(8, 500 + i)}"
+    passages = [sentences(10, 10 + i) for i in range(40)]
+    got = by_id(line_chunks.remove_repeated_chunks(documents(*(around(i, passages[i % 40]) for i in range(80)))))
+    assert sum(got[i].text == around(i, "") for i in range(40, 80)) >= 36
+    bare = [f"{prose(50, i)} {prose(120, 7)} {prose(50, 50 + i)}" for i in range(2)]
+    got = by_id(line_chunks.remove_repeated_chunks(documents(*bare)))
+    assert got[0].text == bare[0] and got[1].n_removed > len(prose(120, 7)) / 2
+    assert got[1].text.startswith(prose(50, 1)) and got[1].text.endswith(prose(50, 51))
+
+
 def test_languages_and_switches(spark):
     syllables = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "eit", "ver"]}
     def text(lang, seed):
