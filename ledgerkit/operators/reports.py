@@ -16,11 +16,11 @@ from ledgerkit.operators.classify import real_spend
 from ledgerkit.functions.text import lower_eq
 
 
-def monthly_cashflow(canonical: DataFrame) -> DataFrame:
+def monthly_cashflow(canonical: DataFrame, *more_keys: str) -> DataFrame:
     """Income, real spend and net cashflow per month; excluded kinds add zero."""
     amount = F.col("amount_abs")
     zero = F.lit(0.0)
-    return (canonical.groupBy("year_month")
+    return (canonical.groupBy("year_month", *more_keys)
             .agg(F.sum(F.when(F.col("transaction_kind") == "income", amount).otherwise(zero)).alias("income_amount"),
                  F.sum(F.when(real_spend(), amount).otherwise(zero)).alias("real_spend_amount"))
             .withColumn("net_cashflow", F.col("income_amount") - F.col("real_spend_amount")))

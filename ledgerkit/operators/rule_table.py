@@ -1,7 +1,9 @@
 """Categorisation with the configurable keyword rule table.
 
-The enabled rules travel as one sorted array in a single row next to the data, whatever their
-number, and each distinct pair of texts is tested once. Rules never multiply ledger rows.
+Each keyword is listed under one of its pairs of neighbouring characters, the one that fewest
+other keywords have. A text looks its own pairs up there by an equi-join and is compared with the
+keywords found. So the work for a text depends on its length, not on the number of rules. Each
+distinct pair of texts is tested once, and rules never multiply ledger rows.
 """
 
 from __future__ import annotations
@@ -13,20 +15,42 @@ KEY = "canonical_dedup_key"
 TEXTS = ("merchant_raw", "description_raw")
 
 
-def _matches(rule: Column) -> Column:
+def _matches() -> Column:
     """Literal, case- and width-sensitive substring test; NULL text never matches."""
     def found(column: str) -> Column:
-        return rule["match_column"].isin(column, "either") & F.coalesce(F.contains(F.col(column), rule["keyword"]), F.lit(False))
+        return F.col("match_column").isin(column, "either") & F.coalesce(F.contains(F.col(column), F.col("keyword")), F.lit(False))
 
     return found("merchant_raw") | found("description_raw")
 
 
+def _characters(text: Column) -> Column:
+    return F.filter(F.split(text, ""), lambda c: c != "")
+
+
+def _pairs(characters: Column) -> Column:
+    """Neighbouring characters; none for texts of fewer than two."""
+    return F.when(F.size(characters) > 1, F.zip_with(
+        F.slice(characters, F.lit(1), F.size(characters) - 1), F.slice(characters, F.lit(2), F.size(characters) - 1), lambda a, b: F.concat(a, b))
+    ).otherwise(F.array().cast("array<string>"))
+
+
+def _listed(rules: DataFrame) -> DataFrame:
+    """The enabled rules, each under its rarest pair (a keyword of one character or none under itself)."""
+    enabled = rules.where("enabled").select("priority", "rule_id", "match_column", "keyword", "category_lv1", "category_lv2")
+    pairs = F.array_distinct(_pairs(_characters(F.col("keyword"))))
+    under = enabled.select("rule_id", F.explode(F.when(F.size(pairs) > 0, pairs).otherwise(F.array("keyword"))).alias("under"))
+    rarest = under.join(under.groupBy("under").count(), "under").groupBy("rule_id").agg(F.min_by("under", F.struct("count", "under")).alias("under"))
+    return enabled.join(rarest, "rule_id")
+
+
 def with_matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``_rules``: the enabled rules that match each row, by priority and then rule id."""
-    ordered = rules.where("enabled").agg(F.array_sort(F.collect_list(F.struct(
-        "priority", "rule_id", "match_column", "keyword", "category_lv1", "category_lv2"))).alias("_all"))
-    texts = rows.select(*TEXTS).distinct().crossJoin(F.broadcast(ordered)).select(
-        *(F.col(t).alias(f"_{t}") for t in TEXTS), F.filter("_all", _matches).alias("_rules")).where(F.size("_rules") > 0)
+    characters = lambda t: F.coalesce(_characters(F.col(t)), F.array().cast("array<string>"))
+    looked_up = F.array_distinct(F.concat(F.array(F.lit("")), *(x for t in TEXTS for x in (characters(t), _pairs(characters(t))))))
+    rule = F.struct("priority", "rule_id", "match_column", "keyword", "category_lv1", "category_lv2")
+    texts = rows.select(*TEXTS).distinct().select(*TEXTS, F.explode(looked_up).alias("under")).join(
+        _listed(rules), "under").where(_matches()).groupBy(*(F.col(t).alias(f"_{t}") for t in TEXTS)).agg(
+        F.array_sort(F.collect_list(rule)).alias("_rules"))
     same = F.col(TEXTS[0]).eqNullSafe(F.col(f"_{TEXTS[0]}")) & F.col(TEXTS[1]).eqNullSafe(F.col(f"_{TEXTS[1]}"))
     return rows.join(texts, same, "left").drop(*(f"_{t}" for t in TEXTS))
 

@@ -7,8 +7,10 @@ move. A failed gate leaves readers on the rows they had, also when the same vers
 
 Each publication adds a seven-row pointer table under ``published``; the last complete one
 counts, so all names move together and earlier publications can be returned to. Catalog views
-mirror it, so that ``spark.table("monthly_cashflow")`` reads the published rows. Stored tables
-are never dropped or changed.
+mirror it, so that ``spark.table("monthly_cashflow")`` reads the published rows. They move one by
+one; a call that was stopped in between is made good by the next. A name that an ordinary table
+holds is taken over only on request, and the table stays readable under the name with ``_old``.
+Stored tables are never dropped or changed.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ GATE_TABLE = "acceptance_gate"
 CANONICAL_TABLE = "canonical_ledger"
 QUARANTINE_TABLE = "rejected_ledger_rows"
 AGGREGATES_TABLE = "report_aggregates"
+# Added to the name of a table whose place a published report takes.
+OLD_SUFFIX = "_old"
 
 PUBLISHED_SCHEMA = T.StructType([
     T.StructField("report_name", T.StringType()), T.StructField("version", T.StringType()),
@@ -48,6 +52,14 @@ def run_batch(ledger: DataFrame, root: str, version: str, config: LedgerConfig =
 
     Returns this run's ten gate rows, stamped with the run's start time.
     """
+    gate = store_version(ledger, root, version, config, checked_at)
+    publish_report_versions(ledger.sparkSession, root, version, enforce=enforce, register_views=register_views)
+    return gate
+
+
+def store_version(ledger: DataFrame, root: str, version: str, config: LedgerConfig = DEFAULT_CONFIG,
+                  checked_at: dt.datetime | None = None) -> DataFrame:
+    """Write a version's stages, reports and gate without publishing it; returns the gate rows."""
     started = checked_at or dt.datetime.now().replace(microsecond=0)
     build = LedgerBuild(ledger, config)          # checks the 21 columns by name and type
     spark, label = build.spark, new_build(version)
@@ -65,9 +77,7 @@ def run_batch(ledger: DataFrame, root: str, version: str, config: LedgerConfig =
         for name, df in report_ops.reports_from_aggregates(aggregates, canonical).items()
     }
     checks = gate_ops.gate_checks(canonical, canonical, stored_reports, config.limits)
-    gate = write_table(gate_ops.acceptance_gate(checks, started), version_path(root, label, GATE_TABLE))
-    publish_report_versions(spark, root, version, enforce=enforce, register_views=register_views)
-    return gate
+    return write_table(gate_ops.acceptance_gate(checks, started), version_path(root, label, GATE_TABLE))
 
 
 def _publication(spark: SparkSession, root: str, name: str | None = None) -> tuple[str | None, dict]:
@@ -82,27 +92,50 @@ def _publication(spark: SparkSession, root: str, name: str | None = None) -> tup
     return name, {r["report_name"]: r for r in spark.read.schema(POINTER_SCHEMA).parquet(f"{parent}/{name}").collect()}
 
 
-def _publish(spark: SparkSession, root: str, version: str, build: str, followed: str | None, register_views: bool) -> None:
+def _publish(spark: SparkSession, root: str, version: str, build: str, followed: str | None) -> None:
     rows = [(name, version, build, followed) for name in schema.REPORT_NAMES]
     write_table(spark.createDataFrame(rows, POINTER_SCHEMA), f"{root.rstrip('/')}/published/{new_build('p')}")
-    for name in schema.REPORT_NAMES if register_views else ():
-        _register_view(spark, name, version_path(root, build, name))
 
 
-def _register_view(spark: SparkSession, name: str, path: str) -> None:
-    if spark.catalog.tableExists(name):
-        table = spark.catalog.getTable(name)
-        if (table.tableType or "").upper() != "VIEW" and not table.isTemporary:
-            # A stored table holds the name; it is left untouched rather than dropped.
-            return
-    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+def catalog_name(name: str, database: str | None = None) -> str:
+    return f"`{database}`.`{name}`" if database else f"`{name}`"
+
+
+def _held_by_table(spark: SparkSession, name: str) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    table = spark.catalog.getTable(name)
+    return (table.tableType or "").upper() != "VIEW" and not table.isTemporary
+
+
+def _show_in_catalog(spark: SparkSession, root: str, shown: dict, database: str | None, replace: bool) -> set[str]:
+    """Make the catalog's names show the current publication; returns those that a table keeps.
+
+    With ``replace`` a table that holds a name is renamed, never dropped. It keeps the name all the
+    same if an earlier table has the ``_old`` name already.
+    """
+    kept = set()
+    for name in shown:
+        full = catalog_name(name, database)
+        if _held_by_table(spark, full):
+            old = catalog_name(name + OLD_SUFFIX, database)
+            if not replace or spark.catalog.tableExists(old):
+                kept.add(name)
+                continue
+            spark.sql(f"ALTER TABLE {full} RENAME TO {old}")
+        # A call that stopped after the rename finds the name free and goes on here.
+        path = version_path(root, shown[name]["build"], name)
+        spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{path}`")
+    return kept
 
 
 def publish_report_versions(spark: SparkSession, root: str, version: str, enforce: bool = True,
-                            register_views: bool = True) -> DataFrame:
+                            register_views: bool = True, database: str | None = None, replace: bool = False) -> DataFrame:
     """Point the seven stable names at ``version`` unless its gate has a FAIL (and enforce).
 
-    Returns one row per stable name: the version it now shows and whether this call moved it.
+    Returns one row per stable name: the version it now shows, and whether it shows ``version`` by
+    this call. A name that an ordinary table of ``database`` (default: the current one) holds keeps
+    showing that table, as version NULL, unless ``replace`` is set.
     """
     build = latest_build(spark, root, version, GATE_TABLE)
     if build is None:
@@ -112,9 +145,11 @@ def publish_report_versions(spark: SparkSession, root: str, version: str, enforc
     publish = not (enforce and failed)
     current, shown = _publication(spark, root)
     if publish and any(r["build"] != build for r in shown.values()) or publish and not shown:
-        _publish(spark, root, version, build, current, register_views)
+        _publish(spark, root, version, build, current)
         _, shown = _publication(spark, root)
-    rows = [(name, shown[name]["version"] if name in shown else None, publish) for name in schema.REPORT_NAMES]
+    kept = _show_in_catalog(spark, root, shown, database, replace and publish) if register_views else set()
+    rows = [(name, shown[name]["version"] if name in shown and name not in kept else None, publish and name not in kept)
+            for name in schema.REPORT_NAMES]
     return spark.createDataFrame(rows, PUBLISHED_SCHEMA)
 
 
@@ -126,7 +161,26 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(version_path(root, shown[name]["build"], name))
 
 
-def roll_back_reports(spark: SparkSession, root: str, register_views: bool = True) -> DataFrame:
+def take_over_report_names(spark: SparkSession, root: str, version: str, database: str | None = None,
+                           replace: bool = True, enforce: bool = False) -> DataFrame:
+    """Cut over from old report tables: make the stable names that they hold show ``version``.
+
+    The old tables stay readable, unchanged, under their names with ``_old``. Without ``replace``
+    they keep their names. The call can be repeated, also after it was stopped halfway. Returns one
+    row per name: the version it shows (NULL while a table holds it), whether that is by this call,
+    the rows that a reader of the name gets and those under the ``_old`` name (NULL if there is none).
+    """
+    def rows_of(name: str) -> int | None:
+        full = catalog_name(name, database)
+        return spark.table(full).count() if spark.catalog.tableExists(full) else None
+
+    rows = [(r["report_name"], r["version"], r["published"], rows_of(r["report_name"]), rows_of(r["report_name"] + OLD_SUFFIX))
+            for r in publish_report_versions(spark, root, version, enforce, database=database, replace=replace).collect()]
+    return spark.createDataFrame(
+        rows, "report_name string, version string, published boolean, shown_rows long, old_rows long")
+
+
+def roll_back_reports(spark: SparkSession, root: str, register_views: bool = True, database: str | None = None) -> DataFrame:
     """Make all stable names show again what was published before the current version.
 
     Nothing is rebuilt, and the version left behind can be published again. Without an earlier
@@ -141,7 +195,10 @@ def roll_back_reports(spark: SparkSession, root: str, register_views: bool = Tru
     if followed:
         _, after = _publication(spark, root, followed)
         row = next(iter(after.values()))
-        _publish(spark, root, row["version"], row["build"], row["followed"], register_views)
+        _publish(spark, root, row["version"], row["build"], row["followed"])
+        _, after = _publication(spark, root)
+    if register_views:
+        _show_in_catalog(spark, root, after, database, False)
     rows = [(name, shown[name]["version"], after[name]["version"], before[name],
              read_published(spark, root, name).count()) for name in schema.REPORT_NAMES]
     return spark.createDataFrame(

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerkit import schema
 from ledgerkit.operators import analytics_sql
-from ledgerkit.operators import (analytics, anomaly, classify, dedup, forecast, gate, merchants, profile,
-                                 reports, review, rule_table, statement_reports, suggest, transfers, validate)
-from ledgerkit.plans import batch
+from ledgerkit.operators import (analytics, anomaly, classify, dedup, forecast, gate, household, merchants, profile,
+                                 refunds, reports, review, rule_keywords, rule_table, statement_reports, suggest,
+                                 transfers, validate)
+from ledgerkit.plans import batch, ledger_versions
 from ledgerkit.plans.build import LedgerBuild
 from ledgerkit.sources import statements
 from ledgerkit.sources.tables import read_table
@@ -308,6 +309,16 @@ def missing_source_months(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_table(spark, data_dir, "source_specs"))
 
 
+def household_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _build(spark, data_dir)
+    stored = _all_reports(b)
+    return household.household_month_summary(stored, b.canonical, read_table(spark, data_dir, "source_specs"))
+
+
+def refund_purchase_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refunds.refund_purchase_matches(_build(spark, data_dir).materialize_canonical())
+
+
 def card_settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.card_settlement_reconciliation(_build(spark, data_dir).canonical)
 
@@ -394,6 +405,11 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "category_rules"))
 
 
+def rule_keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_keywords.rule_keyword_candidates(_build(spark, data_dir).canonical, read_table(spark, data_dir, "category_rules"),
+                                                 read_table(spark, data_dir, "review_decisions"))
+
+
 # Raw statements.
 
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -470,6 +486,16 @@ def roll_back_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.roll_back_reports(spark, root, register_views=False)
 
 
+def ledger_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the canonical ledger of the loads up to the cutoff run and that of all loads, and compare them."""
+    root = f"{storage_root(spark)}/{new_build('ledgers')}"
+    ledger = read_table(spark, data_dir, "ledger_txns")
+    loaded_by_then = ledger.where(F.col("run_id").isNotNull() & (F.col("run_id") <= DEFAULT_CUTOFF_RUN))
+    for version, rows in (("old", loaded_by_then), ("new", ledger)):
+        ledger_versions.store_ledger(LedgerBuild(rows).canonical, f"{root}/{version}")
+    return ledger_versions.ledger_version_changes(spark, f"{root}/old", f"{root}/new")
+
+
 def cashflow_change_since_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.cashflow_change_since_run(read_table(spark, data_dir, "ledger_txns"), DEFAULT_CUTOFF_RUN)
 

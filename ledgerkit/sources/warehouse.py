@@ -60,14 +60,17 @@ def new_build(version: str) -> str:
     return f"{version}@{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def complete_folders(spark: SparkSession, parent: str, prefix: str = "", table: str = "") -> list[str]:
-    """Names of the folders in ``parent`` whose ``table`` (or own content) was written to its end, in order."""
+def folder_names(spark: SparkSession, parent: str) -> list[str]:
+    """Names of what lies in ``parent``, in order; none if it doesn't exist."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(parent)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path))
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def complete_folders(spark: SparkSession, parent: str, prefix: str = "", table: str = "") -> list[str]:
+    """Names of the folders in ``parent`` whose ``table`` (or own content) was written to its end, in order."""
+    names = folder_names(spark, parent)
     done = lambda name: path_exists(spark, "/".join(x for x in (parent, name, table, "_SUCCESS") if x))
     return [name for name in names if name.startswith(prefix) and done(name)]
 

@@ -1,283 +1,110 @@
 """Keeping the canonical ledger, the cashflow report and the review queue current from a
 stream of ledger loads.
 
-One Structured Streaming query reads appended ledger rows, types them (window and strict
-dates) and keys them by ``canonical_dedup_key``. A stateful operator
-(``applyInPandasWithState``) keeps each key's current survivor in Spark's state store and,
-when a copy that ranks higher arrives, emits the pair (old survivor, new survivor). Keys
-whose survivor does not change emit nothing, so the work per micro-batch is proportional to
-the batch, not to the table.
-
-``foreachBatch`` turns the changes into three outputs, each written to a folder named by the
-batch id (a replayed batch overwrites its own folder, so a restart neither loses nor repeats
-rows):
-
-* ``ledger/changes``: the new survivors; the stored ledger is the latest change per key,
-  read from the newest snapshot (written every ``compact_every`` batches) plus later batches.
-* ``cashflow``: per-month counters updated by exact decimal deltas (the old survivor's
-  contribution retracted, the new one's added), giving ``monthly_cashflow`` for the rows
-  read so far in any arrival order.
-* ``review/events``: whether each changed key is now in the review queue.
+A Structured Streaming query reads appended ledger rows. Each micro-batch is typed, keyed and
+upserted into a stored table with one row per ``canonical_dedup_key``: the copy that ranks highest
+in the batch is compared with the stored one, by the same ``max(struct)`` that the batch build
+uses. So the result doesn't depend on the order of arrival, and no Python runs on rows.
+
+The table is divided into ranges of hashed keys, and a batch rewrites only the ranges it touches
+(see ``sources.parts``). Beside its rows each range stores its part of the review queue and its
+sums per month, from which the monthly cashflow is added up. The three become visible together.
+A batch that is replayed after a restart finds its own result stored and changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerkit import schema
 from ledgerkit.config import DEFAULT_CONFIG, LedgerConfig
-from ledgerkit.operators import classify, dedup, typed
-from ledgerkit.operators.classify import real_spend
+from ledgerkit.operators import classify, dedup, reports, typed
+from ledgerkit.sources.parts import PART, parts, read_parts, show_parts, write_parts
 from ledgerkit.sources.tables import table_path
-from ledgerkit.sources.warehouse import is_directory, path_exists, storage_root, write_table
+from ledgerkit.sources.warehouse import is_directory, storage_root
 
 KEY = "canonical_dedup_key"
-ROW_COLUMNS = schema.TYPED_COLUMNS
-ROW_SCHEMA = schema.TYPED
-# Exact running sums: amounts carry at most a few decimals, so retractions cancel exactly.
-SUM_TYPE = "decimal(38,6)"
-
-
-PACKED_SCHEMA = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("side", T.StringType()),
-                             T.StructField("row_json", T.StringType())])
-STATE_SCHEMA = T.StructType([T.StructField("row_json", T.StringType())])
-
-
-def survivor_tracker(rank_columns: list[str], key: str, numeric_columns: tuple[str, ...] = ("amount_raw",)):
-    """Build the per-key state function shipped to executors.
-
-    Rows arrive packed as one JSON object each (packed and unpacked by the JVM), so the
-    Python side handles three columns instead of the whole row. The function is a closure
-    over plain values, so it pickles by value and executors need only pandas. Rows are
-    ranked as in ``operators.dedup``: NULL lowest in every column; ISO dates compare as text.
-    """
-    def part(value):
-        if value is None:
-            return (0,)
-        if isinstance(value, float) or value in ("NaN", "Infinity", "-Infinity") and isinstance(value, str):
-            number = float(value)
-            # Spark orders NaN above every other double.
-            return (1, 1, 0.0) if number != number else (1, 0, number)
-        if isinstance(value, bool) or not isinstance(value, (int, float)):
-            return (1, value)
-        return (1, 0, float(value))
-
-    numeric = set(numeric_columns)
-
-    def rank(row: dict) -> tuple:
-        return tuple(part(row.get(c)) if c in numeric else ((0,) if row.get(c) is None else (1, row[c]))
-                     for c in rank_columns)
-
-    def track(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = state.get[0] if state.exists else None
-        best = current
-        best_rank = rank(json.loads(current)) if current is not None else None
-        for pdf in batches:
-            for packed in pdf["row_json"].tolist():
-                r = rank(json.loads(packed))
-                if best is None or r > best_rank:
-                    best, best_rank = packed, r
-        if best is current:
-            return
-        state.update((best,))
-        sides, rows = ["new"], [best]
-        if current is not None:
-            sides.append("old")
-            rows.append(current)
-        yield pd.DataFrame({key: [key_values[0]] * len(rows), "side": sides, "row_json": rows})
-
-    return track
-
-
-def survivor_changes(loads: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Streaming (or batch) relation of survivor changes: one 'new' row per changed key and
-    the replaced 'old' row when there was one."""
-    keyed = dedup.add_dedup_key(typed.typed_ledger(loads, config.window_start))
-    packed = keyed.select(KEY, F.to_json(F.struct(*ROW_COLUMNS)).alias("row_json"))
-    changes = packed.groupBy(KEY).applyInPandasWithState(
-        survivor_tracker(list(dedup.RANK_COLUMNS), KEY), PACKED_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
-    row = F.from_json("row_json", ROW_SCHEMA)
-    return changes.select(KEY, "side", row.alias("_r")).select(KEY, "side", *[F.col(f"_r.{c}").alias(c)
-                                                                              for c in ROW_COLUMNS])
-
-
-def _paths(target: str) -> dict[str, str]:
-    root = target.rstrip("/")
-    return {"changes": f"{root}/ledger/changes", "cashflow": f"{root}/cashflow",
-            "review": f"{root}/review/events", "checkpoint": f"{root}/_checkpoint",
-            "changes_snapshot": f"{root}/ledger/snapshots", "review_snapshot": f"{root}/review/snapshots"}
-
+# Key ranges of a new stored ledger: aim at some hundred MB each. An existing one keeps its number.
+RANGES = 32
 
-def _cashflow_counters(canonical: DataFrame, sign: int) -> DataFrame:
-    amount = F.col("amount_abs").cast(SUM_TYPE)
-    income = F.col("transaction_kind") == "income"
-    spend = real_spend()
-    s = F.lit(sign)
-    return canonical.select(
-        "year_month",
-        (s * F.lit(1)).alias("rows"),
-        (s * F.when(income, F.coalesce(amount, F.lit(0).cast(SUM_TYPE))).otherwise(F.lit(0).cast(SUM_TYPE))).cast(SUM_TYPE).alias("income_sum"),
-        (s * F.when(income & F.col("amount_abs").isNull(), 1).otherwise(0)).alias("income_null_rows"),
-        (s * F.when(spend, F.coalesce(amount, F.lit(0).cast(SUM_TYPE))).otherwise(F.lit(0).cast(SUM_TYPE))).cast(SUM_TYPE).alias("spend_sum"),
-        (s * F.when(spend & F.col("amount_abs").isNull(), 1).otherwise(0)).alias("spend_null_rows"))
+LEDGER_ROWS = schema.struct((KEY, schema.S), *((f.name, f.dataType) for f in schema.TYPED.fields))
+QUEUE = schema.struct((KEY, schema.S), ("year_month", schema.S), ("review_reason", schema.S))
+CASHFLOW = schema.REPORTS["monthly_cashflow"]
 
 
-COUNTERS = ["rows", "income_sum", "income_null_rows", "spend_sum", "spend_null_rows"]
+def _range_count(spark: SparkSession, target: str, wanted: int) -> int:
+    """Parts are named ``<number>-<count>``, so a stored ledger tells its own number of ranges."""
+    return next((int(part.split("-")[1]) for _, part in parts(spark, target)), wanted)
 
 
-def _latest_batch_folder(spark: SparkSession, path: str, before: int) -> str | None:
-    """Folder of the greatest batch id below ``before`` that finished writing."""
-    if not path_exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    ids = [i for i in ids if i < before]
-    return f"{path}/batch_id={max(ids)}" if ids else None
-
-
-def _apply_batch(changes: DataFrame, batch_id: int, target: str, config: LedgerConfig,
-                 compact_every: int = 0) -> None:
-    spark = changes.sparkSession
-    paths = _paths(target)
-    changes = changes.persist()
+def upsert_loads(loads: DataFrame, batch_id: int, target: str, config: LedgerConfig = DEFAULT_CONFIG,
+                 ranges: int = RANGES) -> None:
+    """Bring the stored ledger, review queue and cashflow up to date with one batch of ledger rows."""
+    spark, label = loads.sparkSession, f"{batch_id:012d}"
+    if any(shown == label for shown in parts(spark, target).values()):
+        return
+    count = _range_count(spark, target, ranges)
+    key_range = F.concat_ws("-", F.pmod(F.xxhash64(KEY), F.lit(count)), F.lit(str(count))).alias(PART)
+    best = dedup.deduped_ledger(typed.typed_ledger(loads, config.window_start)).persist()
     try:
-        new_rows = changes.where(F.col("side") == "new").drop("side")
-        write_table(new_rows, f"{paths['changes']}/batch_id={batch_id}")
-
-        both = classify.reclassify(changes.select(*schema.DEDUPED_COLUMNS, "side"), config.rules)
-        deltas = (_cashflow_counters(both.where(F.col("side") == "new"), 1)
-                  .unionByName(_cashflow_counters(both.where(F.col("side") == "old"), -1)))
-        previous = _latest_batch_folder(spark, paths["cashflow"], batch_id)
-        if previous is not None:
-            deltas = deltas.unionByName(spark.read.parquet(previous).select("year_month", *COUNTERS))
-        folded = deltas.groupBy("year_month").agg(*[F.sum(c).alias(c) for c in COUNTERS])
-        write_table(folded, f"{paths['cashflow']}/batch_id={batch_id}")
-
-        queue = both.where(F.col("side") == "new").select(
-            KEY, "year_month", F.coalesce("review_reason", F.lit("unspecified")).alias("review_reason"),
-            F.coalesce("needs_review_flag", F.lit(False)).alias("flagged"))
-        write_table(queue, f"{paths['review']}/batch_id={batch_id}")
+        # At most ``count`` names reach the driver.
+        touched = {r[PART] for r in best.select(key_range).distinct().collect()}
+        if not touched:
+            return
+        stored = read_parts(spark, target, "ledger", LEDGER_ROWS, touched)
+        merged = write_parts(dedup.keep_latest(best.unionByName(stored)).select("*", key_range), target, label, "ledger")
     finally:
-        changes.unpersist()
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        compact(spark, target, batch_id)
+        best.unpersist()
+    canonical = classify.reclassify(merged, config.rules)
+    write_parts(reports.review_queue(canonical).select(
+        KEY, "year_month", F.coalesce("review_reason", F.lit("unspecified")).alias("review_reason"), PART), target, label, "review_queue")
+    write_parts(reports.monthly_cashflow(canonical, PART), target, label, "cashflow")
+    show_parts(spark, target, label, dict.fromkeys(("ledger", "review_queue", "cashflow"), touched))
 
 
 def run_ledger_stream(spark: SparkSession, source: str, target: str, config: LedgerConfig = DEFAULT_CONFIG,
                       max_files_per_trigger: int | None = 1000, file_pattern: str | None = None,
-                      compact_every: int = 20) -> None:
+                      ranges: int = RANGES) -> None:
     """Process every ledger load available under the folder ``source`` and stop.
 
     Restartable: the checkpoint under ``target`` records which files were processed. A backfill
     of many files is split into micro-batches of at most ``max_files_per_trigger`` files.
     ``file_pattern`` restricts the files read from the folder (a glob on file names).
-    Every ``compact_every`` batches the stored ledger and review state are snapshotted, so
-    reads never resolve more than that many batch folders beyond the latest snapshot.
     """
     reader = spark.readStream.schema(schema.LEDGER)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    loads = reader.parquet(source)
-    query = (survivor_changes(loads, config).writeStream
-             .outputMode("update")
-             .option("checkpointLocation", _paths(target)["checkpoint"])
-             .foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, target, config, compact_every))
+    query = (reader.parquet(source).writeStream
+             .option("checkpointLocation", f"{target}/_checkpoint")
+             .foreachBatch(lambda df, batch_id: upsert_loads(df, batch_id, target, config, ranges))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
-def _latest_per_key(spark: SparkSession, changes_path: str, snapshot_path: str, columns: list[str],
-                    upto: int | None = None, snapshot_before: int | None = None) -> DataFrame | None:
-    """Latest change per key: the newest snapshot (if any) plus the batches written after it.
-
-    Batch folders are partitions named ``batch_id=…``, so the reader prunes every folder the
-    snapshot already covers.
-    """
-    limit = (1 << 62) if upto is None else upto + 1
-    snapshot = _latest_batch_folder(spark, snapshot_path, limit if snapshot_before is None else snapshot_before)
-    covered = int(snapshot.rsplit("=", 1)[1]) if snapshot else -1
-    parts = []
-    if snapshot:
-        parts.append(spark.read.parquet(snapshot).select(KEY, F.lit(covered).cast("int").alias("batch_id"), *columns))
-    if path_exists(spark, changes_path):
-        newer = spark.read.parquet(changes_path).where((F.col("batch_id") > covered) & (F.col("batch_id") < limit))
-        parts.append(newer.select(KEY, F.col("batch_id").cast("int").alias("batch_id"), *columns))
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = rows.groupBy(KEY).agg(F.max(F.struct("batch_id", *columns)).alias("_c"))
-    return latest.select(KEY, *[F.col(f"_c.{c}").alias(c) for c in columns])
-
-
-REVIEW_COLUMNS = ["flagged", "year_month", "review_reason"]
-
-
-def compact(spark: SparkSession, target: str, batch_id: int) -> None:
-    """Write snapshots of the ledger and review state as of ``batch_id``.
-
-    Each snapshot is built from the previous one plus the batches after it, so compaction reads
-    only what the last snapshot does not cover. Older folders are kept; readers skip them.
-    """
-    paths = _paths(target)
-    for changes, snapshots, columns in ((paths["changes"], paths["changes_snapshot"], list(ROW_COLUMNS)),
-                                        (paths["review"], paths["review_snapshot"], REVIEW_COLUMNS)):
-        # Only older snapshots are read, so replaying a batch rewrites its own snapshot safely.
-        merged = _latest_per_key(spark, changes, snapshots, columns, upto=batch_id, snapshot_before=batch_id)
-        if merged is not None:
-            write_table(merged, f"{snapshots}/batch_id={batch_id}")
-
-
 def stored_ledger(spark: SparkSession, target: str, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The canonical ledger as stored by the stream: the latest survivor per key."""
-    paths = _paths(target)
-    deduped = _latest_per_key(spark, paths["changes"], paths["changes_snapshot"], list(ROW_COLUMNS))
-    return classify.canonical_ledger(deduped, config.rules)
+    """The canonical ledger as stored by the stream."""
+    return classify.canonical_ledger(read_parts(spark, target, "ledger", LEDGER_ROWS), config.rules)
 
 
 def stored_cashflow(spark: SparkSession, target: str) -> DataFrame:
     """``monthly_cashflow`` as maintained by the stream."""
-    folder = _latest_batch_folder(spark, _paths(target)["cashflow"], 1 << 62)
-    if folder is None:
-        empty = T.StructType([T.StructField(f.name, f.dataType) for f in schema.REPORTS["monthly_cashflow"].fields])
-        return spark.createDataFrame([], empty)
-    c = spark.read.parquet(folder).where(F.col("rows") > 0)
-    income = F.when(F.col("rows") == F.col("income_null_rows"), F.lit(None)).otherwise(F.col("income_sum")).cast("double")
-    spend = F.when(F.col("rows") == F.col("spend_null_rows"), F.lit(None)).otherwise(F.col("spend_sum")).cast("double")
-    return c.select("year_month", income.alias("income_amount"), spend.alias("real_spend_amount"),
-                    (income - spend).alias("net_cashflow"))
+    sums = read_parts(spark, target, "cashflow", CASHFLOW).groupBy("year_month").agg(
+        F.sum("income_amount").alias("income_amount"), F.sum("real_spend_amount").alias("real_spend_amount"))
+    return sums.withColumn("net_cashflow", F.col("income_amount") - F.col("real_spend_amount"))
 
 
 def stored_review_queue(spark: SparkSession, target: str) -> DataFrame:
-    """The review queue as maintained by the stream: keys whose current survivor is flagged."""
-    paths = _paths(target)
-    latest = _latest_per_key(spark, paths["review"], paths["review_snapshot"], REVIEW_COLUMNS)
-    return latest.where(F.col("flagged")).select(KEY, "year_month", "review_reason")
-
-
-def _stream_target(spark: SparkSession, data_dir: str) -> str:
-    from ledgerkit.plans.jobs import build_version
-    return f"{storage_root(spark)}/streams/{build_version(data_dir)}"
+    """The review queue as maintained by the stream."""
+    return read_parts(spark, target, "review_queue", QUEUE)
 
 
 def _run_for_dir(spark: SparkSession, data_dir: str) -> str:
-    target = _stream_target(spark, data_dir)
+    from ledgerkit.plans.jobs import build_version
+    target = f"{storage_root(spark)}/streams/{build_version(data_dir)}"
     table = table_path(data_dir, "ledger_txns")
     if is_directory(spark, table):
         run_ledger_stream(spark, table, target)

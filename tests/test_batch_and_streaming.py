@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from ledgerkit.config import GateLimits, LedgerConfig
 from ledgerkit.operators import reports
 from ledgerkit.plans import batch
 from ledgerkit.plans.build import LedgerBuild
+from ledgerkit.sources.parts import parts
 from ledgerkit.sources.tables import read_table
 from ledgerkit.sources.warehouse import read_version_table
 from ledgerkit.streaming import ledger_stream
@@ -119,8 +121,8 @@ def test_stream_matches_batch_for_any_arrival_order(spark, ledger, seed):
     scratch = tempfile.mkdtemp(prefix="run-stream-")
     flat = _split_into_files(spark, ledger, scratch, 4, seed)
     target = f"{scratch}/target"
-    # Snapshots every two batches exercise reads that combine a snapshot with newer batches.
-    ledger_stream.run_ledger_stream(spark, flat, target, max_files_per_trigger=1, compact_every=2 + seed % 2)
+    # With many key ranges a batch leaves some of them as they are.
+    ledger_stream.run_ledger_stream(spark, flat, target, max_files_per_trigger=1, ranges=seed * 7)
     build = LedgerBuild(ledger)
     canon = build.canonical
     stored = ledger_stream.stored_ledger(spark, target)
@@ -145,16 +147,24 @@ def test_stream_matches_batch_for_any_arrival_order(spark, ledger, seed):
     assert sorted_rows(ledger_stream.stored_ledger(spark, target)) == before
 
 
-def test_compaction_is_repeatable(spark, ledger):
-    scratch = tempfile.mkdtemp(prefix="run-stream-")
-    flat = _split_into_files(spark, ledger, scratch, 3, 5)
-    target = f"{scratch}/target"
-    ledger_stream.run_ledger_stream(spark, flat, target, max_files_per_trigger=1, compact_every=1)
+def test_upsert_rewrites_only_touched_ranges_and_is_repeatable(spark, ledger):
+    target = f"{tempfile.mkdtemp(prefix='run-stream-')}/target"
+    ledger_stream.upsert_loads(ledger, 0, target, ranges=20)
+    some = ledger.where("txn_id IS NOT NULL").limit(2).withColumn("run_id", F.lit("run_9")).withColumn("amount", F.lit(float("nan")))
+    ledger_stream.upsert_loads(some, 1, target)
+    labels = Counter(parts(spark, target).values())
+    assert labels["000000000001"] <= 6 < labels["000000000000"]
+    build = LedgerBuild(ledger.unionByName(some))
     before = sorted_rows(ledger_stream.stored_ledger(spark, target))
-    # Compacting the last batch again (as a replay would) leaves the same stored rows.
-    ledger_stream.compact(spark, target, 2)
-    assert sorted_rows(ledger_stream.stored_ledger(spark, target)) == before
-    assert len(before) == LedgerBuild(ledger).canonical.count()
+    assert before == sorted_rows(build.canonical)
+    cashflow = lambda df: {r.year_month: str([None if x is None else round(x, 3) for x in r[1:]]) for r in df.collect()}
+    assert cashflow(ledger_stream.stored_cashflow(spark, target)) == cashflow(build.reports["monthly_cashflow"])
+    # A replayed batch, or one without usable rows, changes nothing.
+    ledger_stream.upsert_loads(some, 1, target)
+    ledger_stream.upsert_loads(some.withColumn("txn_date", F.lit("?")), 2, target)
+    assert Counter(parts(spark, target).values()) == labels
+    plan = ledger_stream.stored_ledger(spark, target)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
 
 
 def test_stored_build_serves_reports_from_the_stored_ledger(spark, ledger):
