@@ -19,46 +19,71 @@ from pyspark.sql import functions as F
 
 from ledgerkit.llm.tables import read_corpus_table, slices
 
-ARTICLE, OTHER, BOILERPLATE = 1, 0, -1
+# What the elements around a block say: an article, nothing, a name such as "comments" in class, id
+# or role, or an element such as nav.
+ARTICLE, OTHER, NAMED, BOILERPLATE = 1, 0, -1, -2
 
 # Labelled blocks of made-up but typical pages, in page order:
 # (kind of the element that holds the block, words, words in links, whether it is main text).
 LABELLED_PAGES = [
     # A news page with a marked article.
-    [(BOILERPLATE, 1, 1, 0), (BOILERPLATE, 2, 2, 0), (BOILERPLATE, 1, 1, 0), (BOILERPLATE, 9, 0, 0),
+    [(BOILERPLATE, 1, 1, 0), (BOILERPLATE, 2, 2, 0), (BOILERPLATE, 1, 1, 0), (NAMED, 9, 0, 0),
      (ARTICLE, 8, 0, 1), (ARTICLE, 64, 2, 1), (ARTICLE, 120, 0, 1), (ARTICLE, 3, 0, 1), (ARTICLE, 1, 0, 1),
      (ARTICLE, 45, 45, 1), (ARTICLE, 80, 0, 1), (BOILERPLATE, 14, 0, 0), (BOILERPLATE, 60, 0, 0)],
+    # Articles with nothing around them, the shortest of one word.
+    [(ARTICLE, 5, 0, 1), (ARTICLE, 75, 1, 1), (ARTICLE, 40, 0, 1)],
+    [(ARTICLE, 1, 0, 1)], [(ARTICLE, 30, 0, 1)], [(ARTICLE, 2, 2, 1), (ARTICLE, 160, 0, 1), (ARTICLE, 2, 0, 1)],
     # A short notice and an article of one line.
-    [(BOILERPLATE, 35, 1, 0), (ARTICLE, 1, 0, 1), (ARTICLE, 2, 0, 1), (BOILERPLATE, 6, 0, 0)],
-    [(BOILERPLATE, 5, 5, 0), (ARTICLE, 2, 2, 1), (BOILERPLATE, 110, 3, 0), (BOILERPLATE, 2, 0, 0)],
+    [(NAMED, 35, 1, 0), (ARTICLE, 1, 0, 1), (ARTICLE, 2, 0, 1), (BOILERPLATE, 6, 0, 0)],
+    [(BOILERPLATE, 5, 5, 0), (ARTICLE, 2, 2, 1), (NAMED, 110, 3, 0), (NAMED, 2, 0, 0)],
     # An article with an advert and reader comments inside.
-    [(OTHER, 1, 1, 0), (ARTICLE, 10, 0, 1), (ARTICLE, 90, 4, 1), (BOILERPLATE, 20, 0, 0), (ARTICLE, 70, 0, 1),
-     (ARTICLE, 4, 0, 1), (BOILERPLATE, 40, 0, 0), (BOILERPLATE, 85, 0, 0), (BOILERPLATE, 12, 1, 0)],
+    [(OTHER, 1, 1, 0), (ARTICLE, 10, 0, 1), (ARTICLE, 90, 4, 1), (NAMED, 20, 0, 0), (ARTICLE, 70, 0, 1),
+     (ARTICLE, 4, 0, 1), (NAMED, 40, 0, 0), (NAMED, 85, 0, 0), (BOILERPLATE, 12, 1, 0)],
     # Long reader comments and a long cookie notice around a short article.
-    [(BOILERPLATE, 240, 0, 0), (BOILERPLATE, 130, 4, 0), (ARTICLE, 12, 0, 1), (ARTICLE, 31, 0, 1),
-     (BOILERPLATE, 150, 0, 0), (BOILERPLATE, 320, 1, 0), (BOILERPLATE, 18, 0, 0), (BOILERPLATE, 260, 0, 0)],
-    [(BOILERPLATE, 180, 0, 0), (OTHER, 9, 0, 1), (OTHER, 210, 2, 1), (OTHER, 60, 0, 1), (BOILERPLATE, 125, 0, 0),
-     (BOILERPLATE, 22, 0, 0), (BOILERPLATE, 400, 0, 0), (BOILERPLATE, 45, 0, 0)],
+    [(NAMED, 240, 0, 0), (NAMED, 130, 4, 0), (ARTICLE, 12, 0, 1), (ARTICLE, 31, 0, 1),
+     (NAMED, 150, 0, 0), (NAMED, 320, 1, 0), (BOILERPLATE, 18, 0, 0), (BOILERPLATE, 260, 0, 0)],
+    [(BOILERPLATE, 180, 0, 0), (OTHER, 9, 0, 1), (OTHER, 210, 2, 1), (OTHER, 60, 0, 1), (NAMED, 125, 0, 0),
+     (NAMED, 22, 0, 0), (NAMED, 400, 0, 0), (BOILERPLATE, 45, 0, 0)],
     # Blogs without any telling elements: a menu, a headline, paragraphs, link lists, a last line.
     [(OTHER, 1, 1, 0), (OTHER, 2, 2, 0), (OTHER, 1, 1, 0), (OTHER, 7, 0, 1), (OTHER, 55, 1, 1), (OTHER, 140, 6, 1),
      (OTHER, 6, 0, 1), (OTHER, 75, 0, 1), (OTHER, 8, 8, 0), (OTHER, 6, 6, 0), (OTHER, 5, 3, 0)],
     [(OTHER, 3, 3, 0), (OTHER, 2, 2, 0), (OTHER, 6, 0, 1), (OTHER, 40, 0, 1), (OTHER, 33, 2, 1), (OTHER, 18, 0, 1),
      (OTHER, 95, 3, 1), (OTHER, 30, 29, 0), (OTHER, 4, 4, 0), (OTHER, 4, 0, 0)],
     [(OTHER, 2, 2, 0), (OTHER, 25, 0, 1), (OTHER, 28, 1, 1), (OTHER, 3, 0, 0), (OTHER, 2, 2, 0), (OTHER, 3, 0, 0)],
+    # Short titles and subheadings, which the text after them tells from the last line.
+    [(OTHER, 2, 2, 0), (OTHER, 60, 0, 1), (OTHER, 2, 0, 1), (OTHER, 80, 0, 1), (OTHER, 3, 0, 1), (OTHER, 50, 0, 1), (OTHER, 3, 0, 0)],
+    [(OTHER, 1, 1, 0), (OTHER, 4, 0, 1), (OTHER, 90, 0, 1), (OTHER, 1, 0, 1), (OTHER, 40, 1, 1), (OTHER, 2, 0, 0)],
+    [(OTHER, 3, 3, 0), (OTHER, 1, 0, 1), (OTHER, 35, 0, 1), (OTHER, 2, 0, 1), (OTHER, 120, 2, 1), (OTHER, 1, 0, 0), (OTHER, 2, 2, 0)],
+    # The same with a very short last line, or ending with the text.
+    [(OTHER, 2, 2, 0), (OTHER, 70, 0, 1), (OTHER, 1, 0, 0)], [(OTHER, 45, 1, 1), (OTHER, 2, 0, 0)], [(OTHER, 22, 0, 1)],
+    [(OTHER, 3, 3, 0), (OTHER, 150, 2, 1), (OTHER, 2, 0, 0), (OTHER, 1, 1, 0)], [(OTHER, 1, 1, 0), (OTHER, 24, 0, 1), (OTHER, 110, 0, 1)],
 ]
 
 # Elements whose content is never shown as text.
-HIDDEN = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "textarea", "math"}
+HIDDEN = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "textarea",
+          "annotation", "annotation-xml"}
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr", "br"}
+# Elements of formulas.
+INLINE |= {"math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mfrac", "msqrt", "mroot", "msub", "msup",
+           "msubsup", "munder", "mover", "munderover", "mtable", "mtr", "mtd", "mspace", "mstyle", "mpadded"}
+# Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset",
+                  "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main",
+                  "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul", "li", "dd", "dt"}
+# Elements that end one of their own kind before them, and where the search for it stops.
+ENDS_SIBLING = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+                "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+                "option": ({"option"}, {"select"})}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
 ARTICLE_TAGS = {"article", "main"}
-# Words in class, id or role that mark what is around an article.
+# Words in class, id or role that mark what is around an article. In names such as "no-sidebar" or
+# "has-comments" they tell of the layout around it instead.
 BOILERPLATE_NAMES = re.compile(
-    r"(?i)(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal"
+    r"(?i)(?:^|[\s\"'])(?!(?:no|has|with|without|hide|show)[-_])(?:[^\s\"']*[^\s\"'a-z])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal"
     r"|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sidebar|social|sponsor\w*"
     r"|subscribe|toolbar|widget|complementary|contentinfo|search)(?![a-z])")
 
@@ -69,12 +94,16 @@ NAMES = re.compile(r"""(?i)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""
 
 
 def _kind(tag: str, attributes: str, outer: int) -> int:
-    """What an element holds, given what the element around it holds."""
+    """What an element holds, given what the element around it holds.
+
+    An article inside an element with a telling name is an article all the same, unless it has such
+    a name itself, as reader comments do.
+    """
     if outer == BOILERPLATE or tag in BOILERPLATE_TAGS or tag == "header" and outer != ARTICLE:
         return BOILERPLATE
     if "=" in attributes and tag not in ("html", "body") and any(
             BOILERPLATE_NAMES.search(x) for x in NAMES.findall(attributes)):
-        return BOILERPLATE
+        return NAMED
     return ARTICLE if tag in ARTICLE_TAGS else outer
 
 
@@ -97,6 +126,16 @@ def text_blocks(html: str) -> list[tuple[int, int, int, str]]:
             parts.append(text := unescape(text) if "&" in text else text)
             linked += len(text.split()) if counts["a"] else 0
 
+    def close(names: set[str], within: set[str] = frozenset()):
+        """End the innermost open element with one of the names, and all inside it."""
+        nonlocal kind
+        last = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] in names or open_tags[i][0] in within), None)
+        if last is not None and open_tags[last][0] in names:
+            while len(open_tags) > last:
+                name, kind = open_tags.pop()
+                counts[name] -= 1
+                counts["hidden"] -= name in HIDDEN
+
     while found := MARKUP.search(html, at):
         add(html[at:found.start()])
         at = found.end()
@@ -107,14 +146,14 @@ def text_blocks(html: str) -> list[tuple[int, int, int, str]]:
             flush()
         elif tag == "br":
             parts.append(" ")
+        if not found[1]:
+            if counts["p"] and tag in ENDS_PARAGRAPH:
+                close({"p"}, {"table", "td", "th", "button", "object"})
+            if tag in ENDS_SIBLING and any(counts[name] for name in ENDS_SIBLING[tag][0]):
+                close(*ENDS_SIBLING[tag])
         if found[1]:
-            while counts[tag]:
-                name, outer = open_tags.pop()
-                counts[name] -= 1
-                counts["hidden"] -= name in HIDDEN
-                kind = outer
-                if name == tag:
-                    break
+            if counts[tag]:
+                close({tag})
         elif tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)

@@ -1,28 +1,32 @@
 """Removal of repeated passages by content-defined chunks of lines.
 
 A text is cut into lines at line, sentence and clause ends, and what is still long between words.
-A rolling hash over the hashes of neighbouring lines picks pairs of lines as chunks, so a passage
-has the same chunks wherever it stands. A chunk that occurred before, anywhere in the corpus, lines its document up with the
-first copy's. There the lines themselves are compared, also beyond the chunk, and long equal
-stretches are removed. All steps are built-in functions and joins.
+A rolling hash over the hashes of neighbouring lines picks pairs of lines as boundaries, so a
+passage has the same ones wherever it stands. A boundary that occurred before, anywhere in the
+corpus, lines its document up with the first copy's. From there the bytes of the lines are compared
+in both directions, as far as the boundaries beside it: equal lines that go on further hold these
+too. Equal stretches of several lines are removed. All steps are built-in functions and joins.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.tables import read_corpus_table
-from ledgerkit.sources.warehouse import ensure_checkpoint_dir
+from ledgerkit.sources.warehouse import storage_root, write_table
 
 LINE_END = r"(?<=\n)|(?<=[.!?,;]\x20)"
 # Where long lines may be cut: after white space, or any letter of scripts without blanks.
 WORD_END = r"(?<=\s)|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 PIECE_WORDS = 8
-# Stretches that are removed have at least two lines and so many characters.
-LEAST_CHARS = 200
-# Lines compared before the first and after the last repeated chunk: few chunks are further apart.
-REACH = 12
+# So many equal lines in a row are a passage, whatever their length. Two or three short ones, such
+# as "Yes, of course.", also repeat by chance; they need so many characters.
+LEAST_LINES, LEAST_CHARS = 4, 200
+# A quarter of all hashes is below this.
+VERY_SMALL = -2**62
 
 
 def _let(value: Column, body) -> Column:
@@ -48,43 +52,46 @@ def lines_of(text: Column) -> Column:
 
 
 def chunks_of(text: Column) -> Column:
-    """The text's chunks: first line, line after the last, and hash.
+    """The text's boundaries: first line, hash, and the lines ``low`` to ``high`` up to the boundaries beside it.
 
-    A chunk is two lines whose rolling hash is smaller than those beside it, so it depends on
-    few lines around it. Blanks at the end of a line don't count.
+    A boundary is two lines whose rolling hash is smaller than those beside it, so it depends on
+    few lines around it. Very small hashes always count, since at the ends of a passage the lines
+    beside it differ. Blanks and line breaks after a line separate it and aren't part of it.
     """
     def smallest(rolled: Column) -> Column:
-        return F.filter(F.sequence(F.lit(0), F.size(rolled) - 1), lambda i: F.get(rolled, i).isNotNull() & F.coalesce(
-            F.get(rolled, i) < F.get(rolled, i - 1), F.lit(True)) & F.coalesce(
-            F.get(rolled, i) <= F.get(rolled, i + 1), F.lit(True)))
+        return F.filter(F.sequence(F.lit(0), F.size(rolled) - 1), lambda i: F.get(rolled, i).isNotNull() & (
+            (F.get(rolled, i) < VERY_SMALL) | F.coalesce(F.get(rolled, i) < F.get(rolled, i - 1), F.lit(True)) & F.coalesce(
+                F.get(rolled, i) <= F.get(rolled, i + 1), F.lit(True))))
 
-    hashes = F.transform(lines_of(text), lambda line: F.xxhash64(F.rtrim(line)))
+    hashes = F.transform(lines_of(text), lambda line: F.xxhash64(F.rtrim(line, F.lit(" \n"))))
     return _let(_let(hashes, lambda h: F.transform(h, lambda x, i: x.bitwiseXOR(F.shiftleft(F.get(h, i - 1), 1)))),
-                lambda rolled: F.transform(smallest(rolled), lambda i: F.struct(
-                    (i - 1).alias("start"), (i + 1).alias("end"), F.get(rolled, i).alias("hash"))))
+                lambda rolled: _let(smallest(rolled), lambda found: F.transform(found, lambda i, k: F.struct(
+                    (i - 1).alias("start"), F.get(rolled, i).alias("hash"), F.coalesce(F.get(found, k - 1) - 1, F.lit(0)).alias("low"),
+                    F.coalesce(F.get(found, k + 1) + 1, F.size(rolled)).alias("high")))))
 
 
-def find_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks whose hash occurred before: doc_id, start, end, and the first copy's first_doc and first_start.
+def find_repeated_chunks(docs: DataFrame, folder: str) -> DataFrame:
+    """Boundaries whose hash occurred before: doc_id, start, low, high, and the first copy's first_doc and first_start.
 
     First copies are those with the smallest doc_id, then place. Counts combine before their
-    shuffle, and the join can split a chunk that very many documents share.
+    shuffle, and the join can split a boundary that very many documents share. All boundaries are
+    stored in ``folder`` first, so the texts are cut once.
     """
-    chunks = docs.select("doc_id", F.explode(chunks_of(F.coalesce("text", F.lit("")))).alias("c")).select("doc_id", "c.*")
+    docs.select("doc_id", F.explode(chunks_of(F.coalesce("text", F.lit("")))).alias("c")).select("doc_id", "c.*").write.parquet(folder)
+    chunks = docs.sparkSession.read.parquet(folder)
     first = chunks.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
     return chunks.join(first.where("n > 1"), "hash").where("struct(doc_id, start) > first").select(
-        "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"))
+        "doc_id", "start", "low", "high", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"))
 
 
 def line_up(repeated: DataFrame) -> DataFrame:
     """The stretches to compare: doc_id and its line ``at``, with first_doc's lines from ``start`` to ``end``.
 
-    All chunks that stand equally far from their first copies in one document share a stretch.
+    All boundaries that stand equally far from their first copies in one document share a stretch.
     """
     shift = F.col("start") - F.col("first_start")
     return repeated.groupBy("doc_id", "first_doc", shift.alias("shift")).agg(
-        F.greatest(F.min("first_start") - REACH, F.lit(0), -F.col("shift")).alias("start"),
-        (F.max(F.col("end") - shift) + REACH).alias("end")).select(
+        F.greatest(F.min("low") - F.col("shift"), F.lit(0)).alias("start"), (F.max("high") - F.col("shift")).alias("end")).select(
         "doc_id", (F.col("start") + F.col("shift")).alias("at"), "first_doc", "start", "end")
 
 
@@ -95,7 +102,7 @@ def equal_stretches(lines: Column, at: Column, others: Column) -> Column:
     breaks = _let(equal, lambda e: F.filter(F.sequence(F.lit(0), F.size(e)), lambda i: ~F.coalesce(F.get(e, i), F.lit(False))))
     stretches = _let(breaks, lambda b: F.transform(b, lambda end, k: F.struct(
         (at + F.coalesce(F.get(b, k - 1) + 1, F.lit(0))).alias("start"), (at + end).alias("end"))))
-    return F.filter(stretches, lambda s: (s["end"] - s["start"] > 1) & (
+    return F.filter(stretches, lambda s: (s["end"] - s["start"] >= LEAST_LINES) | (s["end"] - s["start"] > 1) & (
         F.length(F.array_join(F.slice(lines, s["start"] + 1, s["end"] - s["start"]), "")) >= LEAST_CHARS))
 
 
@@ -103,11 +110,14 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """doc_id, the text without repeated passages, and the number of removed characters.
 
     Null texts stay null and empty ones empty. Within one document later copies go too. Single
-    lines and short stretches stay, however often they occur. Other columns are ignored.
+    lines, and two or three short ones, stay however often they occur. Of repeated rows the one with
+    the smallest doc_id stays whole. Very long texts are cut like others. Other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    stretches = line_up(find_repeated_chunks(docs)).checkpoint()
+    spark = docs.sparkSession
+    folder = f"{storage_root(spark)}/corpus/{uuid.uuid4().hex}"
+    # An id that can't be null spares a filter, so both joins below share one shuffle of the texts.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"), "text")
+    stretches = write_table(line_up(find_repeated_chunks(docs, f"{folder}/boundaries")), f"{folder}/stretches")
     # The first copies' lines, for the comparison.
     wanted = stretches.groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_set(F.struct("start", "end")).alias("wanted"))
     firsts = docs.join(wanted, "doc_id").select(F.col("doc_id").alias("first_doc"), F.explode(_let(

@@ -127,7 +127,7 @@ def test_most_passages_of_sixty_words_are_cut_whole_and_short_repeats_stay(docum
     got = by_id(line_chunks.remove_repeated_chunks(documents(*(around(i, passages[i % 40]) for i in range(80)))))
     assert all(got[i].n_removed == 0 for i in range(40))
     cut = [i for i in range(40, 80) if got[i].n_removed]
-    assert len(cut) >= 28
+    assert len(cut) >= 36
     assert all(got[i].text == around(i, "").replace("  ", " ") for i in cut)
 
 
@@ -207,6 +207,46 @@ def test_page_text(spark):
     assert got[2].text == got[3].text == "" and got[1].n_chars == len(got[1].text)
 
 
+LONG = " ".join(f"word{i}" for i in range(60))
+
+
+@pytest.mark.parametrize("html, text", [
+    # Pages that end with the article.
+    ("<article><p>Only one paragraph here.</p></article>", "Only one paragraph here."),
+    (f"<a href=x>Home</a><p>{LONG}", LONG),
+    # A long paragraph before a very short last line, and one under a short subheading.
+    (f"<div><a href=x>Home</a></div><p>{LONG}</p><h2>Part two</h2><p>{LONG}</p><p>The end</p>", f"{LONG} Part two {LONG}"),
+    # Names that tell of the layout, or that belong to an element around the article.
+    ("<div class='content no-sidebar'><article><p>Text</article></div><footer>x</footer>", "Text"),
+    ("<article class='post has-comments'><h1>Head</h1><p>Text</article><footer>x</footer>", "Head Text"),
+    ("<div class='sidebar'><main><p>Text</main></div>", "Text"),
+    ("<article><p>Text</article><div id=comments><article class=comment><p>Nice one, thanks for this</article></div>", "Text"),
+    # Paragraphs, items and cells end where the next one starts.
+    ("<article><p class=ad>Buy<p>Text<ul><li class=ad>Buy<li>One<li>Two</ul></article>", "Text One Two"),
+    ("<article><table><tr><td class=ad>Buy<td>One<tr><td>Two</table>Text</article>", "One Two Text"),
+    ("<article><ul><li>One<ul><li class=ad>Buy</ul>Two</ul></article>", "One Two"),
+    # Formulas are text, their source notation isn't.
+    ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> be</article>", "Let x=2 be"),
+])
+def test_page_text_cases(html, text, tree):
+    assert extraction.main_text(html, tree) == text
+
+
+@pytest.fixture(scope="module")
+def tree(spark):
+    return extraction.train_tree(spark)
+
+
+def test_short_repeated_lines_go_together(documents):
+    """Six short lines are a passage, wherever they stand."""
+    passages = ["".join(prose(4, 900 + 10 * k + i) + ".\n" for i in range(6)) for k in range(40)]
+    assert max(map(len, passages)) < line_chunks.LEAST_CHARS
+    texts = [f"{prose(12, i)}.\n{prose(9, 100 + i)}.\n{passages[i % 40]}{prose(12, 200 + i)}.\n" for i in range(80)]
+    got = by_id(line_chunks.remove_repeated_chunks(documents(*texts)))
+    assert all(got[i].text == texts[i] for i in range(40))
+    assert sum(got[i].text == texts[i].replace(passages[i % 40], "") for i in range(40, 80)) >= 36
+
+
 def test_mixing_meets_targets(spark, documents):
     texts = [prose(40, i) + (" nastyword" * 3 if i % 5 == 0 else "") for i in range(100)] + [None, ""]
     labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(60)], "doc_id long, quality int, toxic int")
