@@ -51,6 +51,20 @@ def overlay_decisions(canonical: DataFrame, decisions: DataFrame) -> DataFrame:
     return joined.select(*cols, F.col("decision_id"), F.col("reviewer"))
 
 
+def reviewed_months(before: DataFrame, decided: DataFrame, after: DataFrame) -> DataFrame:
+    """Each month's cashflow before and after the decisions, with decided rows and open reviews.
+
+    ``before`` and ``after`` are the cashflow reports of the ledger without and with the decisions,
+    and ``decided`` is the latter. Decisions move no row to another month, so the months are the same.
+    """
+    rows = decided.groupBy("year_month").agg(
+        F.count("decision_id").alias("decided_rows"), F.count_if(F.col("needs_review_flag") == F.lit(True)).alias("open_reviews"))
+    before = before.select("year_month", F.col("income_amount").alias("income_before"), F.col("real_spend_amount").alias("real_spend_before"))
+    return after.join(before, "year_month").join(rows, "year_month").select(
+        "year_month", "income_before", "income_amount", "real_spend_before", "real_spend_amount", "net_cashflow",
+        "decided_rows", "open_reviews")
+
+
 def apply_review_decisions(canonical: DataFrame, decisions: DataFrame) -> DataFrame:
     return overlay_decisions(canonical, decisions).select(
         KEY, "transaction_kind", "category_lv1", "category_lv2", "is_spend_target", "needs_review_flag",

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from ledgerkit import schema
 from ledgerkit.operators import analytics_sql
-from ledgerkit.operators import (analytics, anomaly, classify, dedup, forecast, gate, household, merchants, profile,
-                                 refunds, reports, review, rule_keywords, rule_table, statement_reports, suggest,
-                                 transfers, validate)
+from ledgerkit.operators import (analytics, anomaly, classify, dedup, forecast, gate, household, merchants, mislabelled,
+                                 overlaps, profile, refunds, reports, review, rule_keywords, rule_table,
+                                 statement_reports, suggest, transfers, validate)
 from ledgerkit.plans import batch, ledger_versions
 from ledgerkit.plans.build import LedgerBuild
 from ledgerkit.sources import statements
+from ledgerkit.sources.parts import PART, read_parts, show_parts, write_parts
 from ledgerkit.sources.tables import read_table
 from ledgerkit.sources.warehouse import (ensure_checkpoint_dir, latest_build, new_build, storage_root, version_path,
-                                          write_partitions, write_table)
+                                          write_table)
 
 
 def build_version(data_dir: str) -> str:
@@ -358,6 +359,18 @@ def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
                          "is_spend_target", "needs_review_flag", "decision_id", "reviewer")
 
 
+def reviewed_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger with the review decisions applied and its seven reports; compare each month's cashflow."""
+    canonical = _build(spark, data_dir).materialize_canonical()
+    root, build = storage_root(spark), new_build(build_version(data_dir) + "_reviewed")
+    decided = write_table(review.overlay_decisions(canonical, read_table(spark, data_dir, "review_decisions")),
+                          version_path(root, build, batch.CANONICAL_TABLE))
+    aggregates = write_table(reports.report_aggregates(decided), version_path(root, build, batch.AGGREGATES_TABLE))
+    stored = {name: write_table(df, version_path(root, build, name))
+              for name, df in reports.reports_from_aggregates(aggregates, decided).items()}
+    return review.reviewed_months(reports.monthly_cashflow(canonical), decided, stored["monthly_cashflow"])
+
+
 def review_queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.review_queue_backlog(_build(spark, data_dir).canonical,
                                        read_table(spark, data_dir, "review_decisions"))
@@ -405,6 +418,15 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "category_rules"))
 
 
+def category_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_keywords.category_rule_accuracy(_build(spark, data_dir).canonical, read_table(spark, data_dir, "category_rules"),
+                                                read_table(spark, data_dir, "review_decisions"))
+
+
+def mislabelled_outflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mislabelled.mislabelled_outflows(_build(spark, data_dir).materialize_canonical())
+
+
 def rule_keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_keywords.rule_keyword_candidates(_build(spark, data_dir).canonical, read_table(spark, data_dir, "category_rules"),
                                                  read_table(spark, data_dir, "review_decisions"))
@@ -415,19 +437,20 @@ def rule_keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Parse one kind of statement lines into the build's table of statement rows.
 
-    The table is shared by both kinds and partitioned by (statement_kind, run_id). It holds
-    every line of a run, rejected ones with their reason, so re-ingesting a run replaces all
-    that was stored of it, also when no line parses any more. Returns this kind's ledger rows
-    for the input's runs.
+    The table is stored by run. It holds every line of a run, rejected ones with their reason and raw
+    text, so re-ingesting a run replaces all that was stored of it, also when no line parses any more.
+    Results returned before stay readable. Returns the ledger rows of the input's runs.
     """
     lines = read_table(spark, data_dir, f"{kind}_statement_lines")
     parse = statements.bank_line_rows if kind == "bank" else statements.card_line_rows
-    rows = parse(lines, read_table(spark, data_dir, "source_specs")).withColumn("statement_kind", F.lit(kind))
-    path = version_path(storage_root(spark), build_version(data_dir), "statement_rows")
-    write_partitions(rows, path, ["statement_kind", "run_id"])
-    # The declared schema keeps run ids such as 0042 as text.
-    stored = spark.read.schema(rows.schema).parquet(path).where((F.col("statement_kind") == kind) & F.col("reason").isNull())
-    return stored.join(lines.select("run_id").distinct(), "run_id", "left_semi").select(*schema.LEDGER_COLUMNS)
+    # Run ids may hold characters that folder names can't.
+    run = F.hex(F.encode("run_id", "utf-8")).alias(PART)
+    rows = parse(lines, read_table(spark, data_dir, "source_specs"))
+    root, label = f"{storage_root(spark)}/statements/{build_version(data_dir)}", new_build("load")
+    runs = {r[PART] for r in lines.select(run).distinct().collect()}
+    write_parts(rows.select("*", run), root, label, kind)
+    show_parts(spark, root, label, {kind: runs})
+    return read_parts(spark, root, kind, rows.schema, runs).where("reason IS NULL").select(*schema.LEDGER_COLUMNS)
 
 
 def ingest_bank_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,6 +474,21 @@ def monthly_reports_from_statements(spark: SparkSession, data_dir: str) -> DataF
     return statement_reports.statement_months(canonical, stored["monthly_cashflow"])
 
 
+def merge_overlapping_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history per account or card from files that repeat each other, stored with a list of the overlaps."""
+    specs, kinds = read_table(spark, data_dir, "source_specs"), []
+    for kind, parse in (("bank", statements.bank_line_rows), ("card", statements.card_line_rows)):
+        lines = statement_reports.latest_loads(read_table(spark, data_dir, f"{kind}_statement_lines"))
+        kinds.append(parse(lines, specs).where("reason IS NULL").drop("reason", "raw_line").withColumn("statement_kind", F.lit(kind)))
+    root, build = storage_root(spark), new_build("merged_" + build_version(data_dir))
+    rows = write_table(kinds[0].unionByName(kinds[1]), version_path(root, build, "statement_rows"))
+    merged = write_table(overlaps.merged_transactions(rows), version_path(root, build, "merged_transactions"))
+    write_table(overlaps.once_each(rows, merged).select(*schema.LEDGER_COLUMNS), version_path(root, build, "statement_ledger"))
+    write_table(overlaps.overlapping_files(rows), version_path(root, build, "overlapping_files"))
+    return merged.select("statement_kind", "source_name", F.col("txn_date").cast("date").alias("txn_date"), "amount",
+                         "merchant_raw", "description_raw", "transactions", "lines", "files")
+
+
 def card_statement_vs_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return statement_reports.card_statement_vs_ledger(
         read_table(spark, data_dir, "card_statement_lines"), read_table(spark, data_dir, "source_specs"),

@@ -79,11 +79,17 @@ def payment_month(text: Column) -> Column:
     return F.when(month.between(1, 12), F.format_string("%s-%02d", year, month))
 
 
+def _place(lines: DataFrame) -> list:
+    """Where a line stands and, if it is rejected, why, and what it says."""
+    raw = F.to_json(F.struct(*(c for c in lines.columns if c not in LINE_KEY)), {"ignoreNullFields": "false"})
+    return ["file_name", "line_no", F.col("_reason").alias("reason"), F.when(F.col("_reason").isNotNull(), raw).alias("raw_line")]
+
+
 def bank_line_rows(lines: DataFrame, specs: DataFrame) -> DataFrame:
-    """Every distinct bank line as a ledger row, with its place and the reason if it is rejected."""
+    """Every distinct bank line as a ledger row, with its place and, if it is rejected, the reason and raw text."""
     joined = bank_line_status(lines).join(_specs(specs), F.col("account_label") == F.col("_spec_name"), "left")
     amount = F.col("_amount")
-    return joined.select("file_name", "line_no", F.col("_reason").alias("reason"), *_ledger_row(
+    return joined.select(*_place(lines), *_ledger_row(
         txn_id=F.concat_ws(":", "file_name", F.col("line_no").cast("string")),
         run_id=F.col("run_id"), source_name=F.col("account_label"),
         source_type=F.col("_spec_type"), owner_scope=F.col("_spec_owner"),
@@ -94,11 +100,11 @@ def bank_line_rows(lines: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def card_line_rows(lines: DataFrame, specs: DataFrame) -> DataFrame:
-    """Every distinct card line as a ledger row, with its place and the reason if it is rejected."""
+    """Every distinct card line as a ledger row, with its place and, if it is rejected, the reason and raw text."""
     joined = card_line_status(lines).join(_specs(specs), F.col("card_label") == F.col("_spec_name"), "left")
     amount = F.col("_amount")
     refund = amount < 0
-    return joined.select("file_name", "line_no", F.col("_reason").alias("reason"), *_ledger_row(
+    return joined.select(*_place(lines), *_ledger_row(
         txn_id=F.concat_ws(":", "file_name", F.col("line_no").cast("string")),
         run_id=F.col("run_id"), source_name=F.col("card_label"),
         source_type=F.col("_spec_type"), owner_scope=F.col("_spec_owner"),
@@ -113,12 +119,12 @@ def card_line_rows(lines: DataFrame, specs: DataFrame) -> DataFrame:
 
 def ingest_bank_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
     """Parsed bank lines as ledger rows (one per distinct line per load)."""
-    return bank_line_rows(lines, specs).where("reason IS NULL").drop("file_name", "line_no", "reason")
+    return bank_line_rows(lines, specs).where("reason IS NULL").select(*schema.LEDGER_COLUMNS)
 
 
 def ingest_card_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
     """Parsed card lines as ledger rows (one per distinct line per load)."""
-    return card_line_rows(lines, specs).where("reason IS NULL").drop("file_name", "line_no", "reason")
+    return card_line_rows(lines, specs).where("reason IS NULL").select(*schema.LEDGER_COLUMNS)
 
 
 def statement_parse_errors(bank_lines: DataFrame, card_lines: DataFrame) -> DataFrame:

@@ -94,16 +94,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (a rerun of a load replaces its rows).
-
-    The rebalance hint lets adaptive execution gather each partition value's rows into few
-    files while still splitting a value that is too large for one task.
-    """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
-
 def write_version_table(df: DataFrame, root: str, version: str, name: str) -> DataFrame:
     return write_table(df, version_path(root, version, name))
 
