@@ -1,22 +1,23 @@
 """Personal data in texts: broad candidate spans, scored by gradient-boosted trees.
 
 Strict patterns with checks (number ranges, check digits) give the certain spans. Broader
-generators propose further, overlapping candidates: numbers grouped in any way, and disguised
-mail addresses. Boosted trees score these by their format and context. They learn from the
-corpus itself: candidates that a strict pattern confirms against those whose check fails. A
-threshold, calibrated on candidates kept from training, selects the spans to redact.
+generators propose further, overlapping candidates: numbers grouped in any way, such as national
+phone numbers, and disguised mail addresses. Boosted trees score these by their format and
+context. They learn from a small labelled table, in which order numbers, dates and the like stand
+beside personal data. A threshold, calibrated on examples kept from training, selects the spans.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.spans import find_spans, joined
+from ledgerkit.llm.spans import CONTEXT, find_spans, joined
 from ledgerkit.llm.tables import read_corpus_table
-from ledgerkit.sources.warehouse import ensure_checkpoint_dir
 
 # A match starts where its run of characters starts, or where the last match ended. This finds
 # the same matches as the bare pattern, without trying each character of a long run.
@@ -28,10 +29,28 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 NUMBER = r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20()./-]{0,2}+[0-9]){6,}+"
 DISGUISED = (r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++\x20?(?:@|[(\[]at[)\]]|\x20at\x20)\x20?[a-z0-9-]++"
              r"\x20?(?:[(\[]dot[)\]]|\x20dot\x20)\x20?[a-z]{2,}+")
-KEYWORDS = r"(?i)(?:phone|tel|mobile|fax|call|card|visa|account|iban|ssn|passport|contact|mail|address|ip|id)\W*$"
-
-# Candidates that train the trees, and how precise the selected ones must be.
-TRAINING_ROWS = 20_000
+KEYWORDS = (r"(?i)(?<![a-z])(?:phone|tel|telephone|mobile|cell|fax|call|text|reach|card|visa|account|iban|ssn|passport|contact|mail|email"
+            r"|write to|address)(?:\x20(?:me|us|him|her|them|number|no|at|on|is|to))*\W*$")
+# What other long numbers are usually called.
+OTHER_NUMBERS = (r"(?i)(?<![a-z])(?:order|invoice|ticket|ref|reference|isbn|issn|doi|part|serial|version|build|item|sku|model|tracking|date"
+                 r"|on|from|since|until|total|about|page|pages|id|code|case|batch|figures?|population)(?:\x20(?:number|no|of))?\W*$")
+
+# Formats (# is a digit) and contexts of made-up examples, and whether they are personal data.
+_ASKED = ("call ", "phone: ", "tel. ", "mobile ", "reach me at ", "fax ", "contact us: ", "text ", "her cell is ")
+_PLAIN = ("", "words ", "it was ", "(", "the ", "with ")
+_NAMED = ("order ", "invoice no. ", "ticket ", "ref: ", "ISBN ", "part number ", "serial ", "tracking ", "id ", "case ", "batch ")
+_NATIONAL = ("###-###-####", "(###) ###-####", "### ### ####", "###.###.####", "0## ### ## ##", "0##-####-####", "0#### ######", "0##/#######")
+_OTHER = ("20##-0#-1# 1#:##", "20##-0#-1#", "978-#-##-######-#", "##########", "############", "# ### ### ###", "#.#.####.##", "1#/0#/20## 1#",
+          "#######", "########-###", "##-#######-##", "#### #### #### ####")
+NUMBER_EXAMPLES = [(_NATIONAL, _ASKED, 1.0), (_NATIONAL, _NAMED, 0.0), (_NATIONAL[:2], _PLAIN, 1.0), (_NATIONAL[2:], _PLAIN, 0.0),
+                   (_OTHER, _PLAIN, 0.0), (_OTHER, _NAMED, 0.0), (("###-##-####",), ("SSN ", "ssn: ", "her SSN is "), 1.0)]
+ADDRESS_EXAMPLES = [
+    (("{name} (at) {host} (dot) org", "{name}[at]{host}[dot]com", "{name} at {host} dot net", "{name}@{host} dot org", "{name} (at) {host} dot com"),
+     ("mail ", "write to ", "contact: ", "", "by "), 1.0),
+    (("{name} at {host} dot it", "{name} at {host} dot the"), ("we met ", "look "), 0.0)]
+NAMES = ("anna.b", "info", "j_doe", "sales", "mail.example", "example", "k-lee", "office")
+
+# How precise the selected spans must be on held-out examples.
 PRECISION = 0.95
 TREES, DEPTH = 8, 3
 
@@ -59,7 +78,9 @@ def _features(span: Column) -> dict[str, Column]:
         "length": F.length(value).cast("double"), "digits": count("[0-9]"), "groups": count("[0-9]+"),
         "dots": count(r"\."), "hyphens": count("-"), "blanks": count(r"\x20"), "slashes": count("/"),
         "brackets": count(r"[()\[\]]"), "letters": count("[A-Za-z]"), "plus": value.startswith("+").cast("double"),
-        "keyword": span["before"].rlike(KEYWORDS).cast("double"),
+        "keyword": span["before"].rlike(KEYWORDS).cast("double"), "other": span["before"].rlike(OTHER_NUMBERS).cast("double"),
+        "national": value.rlike(r"^(?:\(?[0-9]{3}\)?[\x20.-]|0[0-9]{1,4}[\x20/-])[0-9]{2,6}(?:[\x20.-][0-9]{2,4})*$").cast("double"),
+        "date": value.rlike(r"(?:19|20)[0-9]{2}[-/.][01]?[0-9][-/.]|[-/.](?:19|20)[0-9]{2}(?![0-9])").cast("double"),
         "spaced": (span["before"].rlike(r"[\s:=]$") | (span["before"] == "")).cast("double"),
     }
 
@@ -81,37 +102,41 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
-def train_selector(found: DataFrame):
-    """Fit the trees on a bounded sample of candidates; returns a function of a span, or None.
+def labelled_examples() -> list[tuple[str, str, float]]:
+    """Made-up candidates with what stands before them: (before, value, whether it is personal data).
+
+    Digits are drawn at random for each format, so the trees can't learn particular numbers.
+    """
+    choice = random.Random(7)
+    fill = lambda form: "".join(choice.choice("0123456789") if c == "#" else c for c in form)
+    numbers = [(f"{text}{before}", fill(form), label) for forms, befores, label in NUMBER_EXAMPLES
+               for form in forms for before in befores for text in ("", "and so on, ", "as said before\n")]
+    addresses = [(before, form.format(name=choice.choice(NAMES), host=choice.choice(NAMES)), label)
+                 for forms, befores, label in ADDRESS_EXAMPLES for form in forms for before in befores for _ in range(3)]
+    return numbers + addresses
+
+
+def train_selector(spark: SparkSession):
+    """Fit the trees on the labelled examples; returns a function of a span that tells whether to redact it.
 
-    Candidates are labelled by the strict patterns: confirmed (1) or of the same form but with
-    a failed check (0). Without both labels there is nothing to learn, and no candidate is added.
+    A third of the examples is held out. The threshold is the lowest score from which on these are
+    personal data often enough.
     """
-    spans = found.select("doc_id", F.explode("candidates").alias("s"), "certain")
-    checked = F.coalesce(F.exists("certain", lambda o: (o["start"] == F.col("s")["start"]) & (
-        o["end"] == F.col("s")["end"])), F.lit(False))
-    tested = F.col("s")["value"].rlike(rf"^(?:{CARD}|{PHONE}|[0-9]+(?:\.[0-9]+){{3}})$")
     names = list(_features(F.col("s")))
-    rows = (spans.where(checked | tested).orderBy(F.xxhash64("doc_id", "s.start")).limit(TRAINING_ROWS)
-            .select(checked.cast("double").alias("label"), F.pmod(F.hash("s.value"), F.lit(3)).alias("fold"),
-                    *(c.alias(n) for n, c in _features(F.col("s")).items()))
-            .repartition(2).checkpoint())
-    if rows.where("fold > 0").select("label").distinct().count() < 2:
-        return None
+    examples = spark.createDataFrame(labelled_examples(), "before string, value string, label double").select(
+        "label", F.pmod(F.hash("before", "value"), F.lit(3)).alias("fold"), F.struct("value", F.right("before", F.lit(CONTEXT)).alias("before")).alias("s"))
+    rows = examples.select("label", "fold", *(c.alias(n) for n, c in _features(F.col("s")).items())).coalesce(1)
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(
         VectorAssembler(inputCols=names, outputCol="features").transform(rows.where("fold > 0")))
-    score = lambda features: _score_expression(model, features)
-    # The lowest score from which on the held-out candidates are precise enough.
-    steps = (rows.where("fold = 0").groupBy(F.round(score([F.col(n) for n in names]), 6).alias("score"))
+    score = lambda features: F.round(_score_expression(model, features), 6)
+    steps = (rows.where("fold = 0").groupBy(score([F.col(n) for n in names]).alias("score"))
              .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect())
-    threshold, right, total = None, 0, 0
+    threshold, right, total = float("inf"), 0, 0
     for row in steps:
         right, total = right + row["right"], total + row["all"]
         if right >= PRECISION * total:
             threshold = row["score"]
-    if threshold is None:
-        return None
-    return lambda span: F.round(score(list(_features(span).values())), 6) >= threshold
+    return lambda span: score(list(_features(span).values())) >= threshold
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -119,19 +144,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Returns doc_id and one array of spans per kind: email, ip, card, phone, and the trees'
     additions ``number`` and ``address``, which overlap no certain span. A null text counts as
-    empty and has no spans. Other columns are ignored, repeated rows give repeated results.
+    empty and has no spans. The work for a text grows in proportion to its length and matches.
+    Other columns are ignored, repeated rows give repeated results.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text, selected = F.coalesce(F.col("text"), F.lit("")), train_selector(docs.sparkSession)
     found = docs.select("doc_id", *(c.alias(kind) for kind, c in strict_spans(text).items()),
-                        find_spans(text, NUMBER, "[0-9]").alias("number"),
+                        find_spans(text, NUMBER, r"[0-9](?:[^0-9]{0,2}[0-9]){6}").alias("number"),
                         find_spans(text, DISGUISED, r"(?i)[@(\[\x20](?:at|dot)?[)\]\x20]").alias("address"))
-    found = found.select("*", F.concat("email", "ip", "card", "phone").alias("certain"),
-                         F.concat("number", "address").alias("candidates")).checkpoint()
-    selected = train_selector(found)
-    keep = lambda s: selected(s) & ~_overlaps(s, F.col("certain")) if selected else F.lit(False)
-    return found.select("doc_id", "email", "ip", "card", "phone", F.filter("number", keep).alias("number"),
-                        F.filter("address", keep).alias("address"))
+
+    def added(kind: str) -> Column:
+        """Selected candidates apart from the certain spans, whose positions are compared only if there are any."""
+        certain = F.concat("email", "ip", "card", "phone")
+        return F.filter(F.filter(kind, selected), lambda s: ~_overlaps(s, certain))
+
+    return found.select("doc_id", "email", "ip", "card", "phone", added("number").alias("number"), added("address").alias("address"))
 
 
 def redact(text: Column, spans: Column, mask: str = "[redacted]") -> Column:
