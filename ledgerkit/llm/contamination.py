@@ -8,6 +8,8 @@ of hit words, or have their hit spans cut out.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections import defaultdict
 from functools import reduce
 from itertools import repeat
@@ -19,12 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from ledgerkit.llm.tables import read_corpus_table, slices
+from ledgerkit.sources.warehouse import storage_root, write_table
 
 WINDOW = 13
 # A document is contaminated when at least one word in this many is hit.
 HIT_SHARE = 20
-# Text of the items that one automaton may hold; more items make more automata.
-SHARD_BYTES = 16 << 20
+# Text of the items that one automaton may hold; it takes about a hundred times as much memory.
+# More items make more automata, which are used and released one after the other.
+SHARD_BYTES = 2 << 20
+# Of documents with more hit words than this share nothing is worth keeping.
+MOST_HIT = 0.5
 
 # Bytes of a word are digits, letters and everything beyond ASCII; A-Z become a-z.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -164,14 +170,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     one id count once; windows of an item without an id count as hits, but name no item.
 
     The automaton is broadcast. Items are dealt into as many automata as their measured text
-    needs, so that none exceeds ``SHARD_BYTES`` by much; each is matched in tasks of its own.
+    needs, so that none exceeds ``SHARD_BYTES`` by much. With several, each one's matches are stored
+    before the next is built.
     """
     spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("_bytes"))
-    parts = []
+    parts, folder = [], f"{storage_root(spark)}/corpus/{uuid.uuid4().hex}"
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(shards)) == shard).distinct().collect()
         automaton = spark.sparkContext.broadcast(
@@ -179,6 +186,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
         schema = docs.select("doc_id").schema.add("n_words", "long").add("hits", ArrayType(IntegerType())).add(
             "items", ArrayType(StringType()))
         parts.append(docs.mapInArrow(_matcher(automaton, ["doc_id"]), schema))
+        if shards > 1:
+            parts[-1] = write_table(parts[-1], f"{folder}/{shard}")
+            automaton.destroy()
     if shards == 1:
         return parts[0]
     together = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
@@ -199,6 +209,37 @@ def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
         is_contaminated(n_hit, F.col("n_words")).alias("contaminated"))
 
 
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+
+
+def _cut_words(text: bytes, hits: list[int]) -> bytes:
+    """The text without the words at these places and what separates them from the next ones."""
+    starts = [m.start() for m in _WORD.finditer(text)] + [len(text)]
+    kept, at = [], 0
+    for place in hits:
+        kept.append(text[at:starts[place]] if starts[place] > at else b"")
+        at = starts[place + 1]
+    return b"".join(kept) + text[at:]
+
+
+def cut_contaminated_spans(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id and text of all documents, without the words that windows of items cover.
+
+    Documents with a larger share of hit words than ``MOST_HIT`` lose their whole text. Null texts
+    stay null, and texts without hits stay as they are.
+    """
+    found = find_contamination(docs, items).where(F.size("hits") > 0)
+
+    def run(batches):
+        for batch in slices(batches, "text"):
+            texts = [t if not hits else b"" if len(hits) > MOST_HIT * words else _cut_words(t, hits) for t, hits, words in zip(
+                *(batch.column(c).to_pylist() for c in ("text", "hits", "n_words")))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(found, "doc_id", "left")
+    return rows.mapInArrow(run, docs.select("doc_id").schema.add("text", "binary")).select("doc_id", F.col("text").cast("string").alias("text"))
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents without those that items contaminate; other texts stay as they are."""
     bad = contamination_report(docs, items).where("contaminated").select("doc_id")

@@ -153,10 +153,17 @@ def language_shares(texts: list[bytes | None], weights: np.ndarray, transitions:
 
 
 def fit_language_model(docs: DataFrame):
-    """Learn from a bounded sample of documents with doc_id, text and lang: (languages, weights, transitions)."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang").withColumn(
-        "n", F.row_number().over(by_hash)).where(F.col("n") <= SAMPLE_PER_LANGUAGE).select("doc_id")
+    """Learn from a bounded sample of documents with doc_id, text and lang: (languages, weights, transitions).
+
+    The sample holds each language's smallest hashes of doc_id. Only hashes in the share that holds
+    twice as many are ranked, so a language's ranking stays small in any corpus.
+    """
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # One row per language.
+    share = labelled.groupBy("lang").agg((F.lit(2.0 * SAMPLE_PER_LANGUAGE) / F.count(F.lit(1))).alias("share"))
+    chosen = labelled.join(F.broadcast(share), "lang").where(F.col("hash") / F.lit(2.0 ** 64) + 0.5 <= F.col("share")).withColumn(
+        "n", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))).where(
+        F.col("n") <= SAMPLE_PER_LANGUAGE).select("doc_id")
     rows = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(
         "doc_id", "lang", F.col("text").cast("binary").alias("text")).collect()
     rows.sort(key=lambda r: r["doc_id"])

@@ -60,6 +60,24 @@ def test_contamination_equals_brute_force(spark, documents):
         assert got[i].contaminated == (len(hit) > 0 and 20 * len(hit) >= len(w))
 
 
+def test_items_in_several_automata_give_the_same(spark, documents, monkeypatch):
+    items = spark.createDataFrame([(i, prose(20, i)) for i in range(12)], "item_id long, text string")
+    docs = documents(*(f"{prose(30, 50 + i)} {prose(20, i)} {prose(20, (i + 5) % 12)}" for i in range(12)), None, "")
+    whole = sorted(contamination.find_contamination(docs, items).collect())
+    monkeypatch.setattr(contamination, "SHARD_BYTES", 400)
+    assert sorted(contamination.find_contamination(docs, items).collect()) == whole
+    assert sum(len(r["items"]) == 2 for r in whole) == 12
+
+
+def test_contaminated_spans_are_cut(spark, documents):
+    items = spark.createDataFrame([(1, prose(20, 1)), (2, "é! two")], "item_id long, text string")
+    texts = [f"{prose(30, 3)}. {prose(20, 1).upper()}! {prose(9, 4)}", prose(20, 1) + " end", "one É-two, é two... three four five", None, "", "clean text"]
+    got = by_id(contamination.cut_contaminated_spans(documents(*texts), items))
+    assert [got[i].text for i in range(6)] == [f"{prose(30, 3)}. {prose(9, 4)}", "", "one É-two, three four five", None, "", "clean text"]
+    assert contamination.cut_contaminated_spans(documents("x").limit(0), items).count() == 0
+    assert contamination.contamination_report(documents("x"), items.limit(0)).first()["n_hit"] == 0
+
+
 def test_repeated_bytes_equal_brute_force(documents):
     shared, tail = prose(60, 3), prose(40, 4)
     texts = [prose(50, 1) + shared, shared + tail, None, "", "é" * 150, "ab" * 200, tail[7:] + shared[:99], shared[:100],
