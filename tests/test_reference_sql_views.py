@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerkit.operators import analytics_sql as A
-from ledgerkit.operators import profile_sql, review_sql
+from ledgerkit.operators import household_sql, profile_sql, review_sql
 from ledgerkit.plans import jobs
 from ledgerkit.sources import statements_sql as S
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -57,6 +57,12 @@ CASES = {
     "classify_with_rule_table": review_sql.CLASSIFY_WITH_RULE_TABLE_SQL,
     "rule_hit_counts": review_sql.RULE_HIT_COUNTS_SQL,
     "ledger_profile": profile_sql.LEDGER_PROFILE_SQL,
+    "household_month_summary": household_sql.HOUSEHOLD_MONTH_SUMMARY_SQL,
+    "reviewed_monthly_reports": household_sql.REVIEWED_MONTHLY_REPORTS_SQL,
+    "category_rule_accuracy": household_sql.CATEGORY_RULE_ACCURACY_SQL,
+    "rule_keyword_candidates": household_sql.RULE_KEYWORD_CANDIDATES_SQL,
+    "mislabelled_outflows": household_sql.MISLABELLED_OUTFLOWS_SQL,
+    "merge_overlapping_statements": household_sql.MERGE_OVERLAPPING_STATEMENTS_SQL,
     "ingest_bank_statements": S.INGEST_BANK_STATEMENTS_SQL,
     "ingest_card_statements": S.INGEST_CARD_STATEMENTS_SQL,
     "statement_parse_errors": S.STATEMENT_PARSE_ERRORS_SQL,
