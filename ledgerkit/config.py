@@ -10,6 +10,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 WINDOW_START = "2025-09-01"
+# Comparisons of versions take the loads up to this run as the old one.
+CUTOFF_RUN = "run_20260331_2359"
 
 # Kinds that are never real spend.
 EXCLUDED_KINDS = (

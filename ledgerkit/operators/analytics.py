@@ -17,6 +17,7 @@ from ledgerkit.config import OTHER_CATEGORY, TOP_CATEGORIES, WINDOW_START
 from ledgerkit.functions.dates import iso_date, month_from_index, month_index
 from ledgerkit.functions.text import lower_eq, strip_ascii_spaces
 from ledgerkit.operators.classify import real_spend
+from ledgerkit.sources.warehouse import ensure_checkpoint_dir
 
 
 def _category_spend(by_category: DataFrame, nulls_as_zero: bool) -> DataFrame:
@@ -119,9 +120,10 @@ def daily_spend(canonical: DataFrame) -> DataFrame:
 
 def large_spend_outliers(canonical: DataFrame, z: float = 3.0) -> DataFrame:
     """Real spend rows above mean + z * population deviation of their category."""
+    ensure_checkpoint_dir(canonical.sparkSession)
     rows = (canonical.where(real_spend() & F.col("amount_abs").isNotNull())
             .select("canonical_dedup_key", "year_month", "amount_abs",
-                    F.coalesce("category_lv1", F.lit(OTHER_CATEGORY)).alias("category_lv1")))
+                    F.coalesce("category_lv1", F.lit(OTHER_CATEGORY)).alias("category_lv1"))).checkpoint()
     stats = rows.groupBy("category_lv1").agg(F.avg("amount_abs").alias("category_mean"),
                                              F.stddev_pop("amount_abs").alias("category_std"))
     joined = rows.join(stats, "category_lv1")
@@ -185,10 +187,12 @@ def near_duplicate_suspects(canonical: DataFrame) -> DataFrame:
 
     Equal source, amount, merchant and description (NULL equal to NULL) with dates at most
     one day apart. One side is expanded to the three candidate dates so the join is a pure
-    equi-join on five keys; each unordered pair is found once via ``key_a < key_b``.
+    equi-join on five keys; each unordered pair is found once via ``key_a < key_b``. The rows are
+    stored once for both sides.
     """
+    ensure_checkpoint_dir(canonical.sparkSession)
     rows = canonical.where(F.col("amount_abs").isNotNull()).select(
-        "canonical_dedup_key", "source_name", "amount_abs", "merchant_raw", "description_raw", "txn_date")
+        "canonical_dedup_key", "source_name", "amount_abs", "merchant_raw", "description_raw", "txn_date").checkpoint()
     a = rows.select(
         F.col("canonical_dedup_key").alias("key_a"), F.col("source_name").alias("src_a"),
         F.col("amount_abs").alias("amt_a"), F.col("merchant_raw").alias("mer_a"),

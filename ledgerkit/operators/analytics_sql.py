@@ -4,6 +4,7 @@ Each statement restates a query over the raw tables with the canonical chain of
 ``ledger_sql.CANONICAL_CTE``; the tests compare it with the DataFrame operators.
 """
 
+from ledgerkit.config import CUTOFF_RUN
 from ledgerkit.operators.ledger_sql import CANONICAL_CTE
 
 _SPEND = "transaction_kind = 'expense' AND is_spend_target"
@@ -350,8 +351,6 @@ FROM s a
 """
 
 # Cut-off run of the change report's job: loads up to the end of March 2026.
-CHANGE_CUTOFF_RUN = "run_20260331_2359"
-
 _CASHFLOW_OF_CANONICAL = f"""
 SELECT year_month,
        SUM(CASE WHEN transaction_kind = 'income' THEN amount_abs ELSE 0 END) AS income,
@@ -361,7 +360,7 @@ FROM canonical GROUP BY year_month
 
 _OLD_CANONICAL_CTE = CANONICAL_CTE.replace(
     "FROM ledger_txns",
-    f"FROM (SELECT * FROM ledger_txns WHERE run_id IS NOT NULL AND run_id <= '{CHANGE_CUTOFF_RUN}') AS ledger_txns")
+    f"FROM (SELECT * FROM ledger_txns WHERE run_id IS NOT NULL AND run_id <= '{CUTOFF_RUN}') AS ledger_txns")
 
 CASHFLOW_CHANGE_SINCE_RUN_SQL = f"""
 WITH old AS ({_OLD_CANONICAL_CTE} {_CASHFLOW_OF_CANONICAL}),

@@ -14,7 +14,7 @@ copies. The same associative ``max`` lets a stream merge loads in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit import schema
@@ -80,16 +80,17 @@ def duplicate_key_count(typed: DataFrame, deduped: DataFrame) -> DataFrame:
         F.count_if(is_after & repeated).alias("duplicate_key_count"))
 
 
-def run_lineage_summary(typed: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Per load run: rows it brought into the window, and how many survived dedup."""
-    brought = typed.groupBy("run_id").agg(F.count(F.lit(1)).alias("typed_rows"))
-    kept = deduped.groupBy("run_id").agg(F.count(F.lit(1)).alias("surviving_rows"))
-    joined = brought.join(kept, brought.run_id.eqNullSafe(kept.run_id), "left")
-    surviving = F.coalesce(kept.surviving_rows, F.lit(0)).cast("bigint")
-    return joined.select(
-        brought.run_id.alias("run_id"), brought.typed_rows,
-        surviving.alias("surviving_rows"),
-        (brought.typed_rows - surviving).alias("superseded_rows"))
+def run_lineage_summary(typed: DataFrame) -> DataFrame:
+    """Per load run: rows it brought into the window, and how many survived dedup.
+
+    Survivors come from a key's greatest run (NULL lowest), so counts per key and run are enough.
+    """
+    per_run = add_dedup_key(typed).groupBy(KEY, "run_id").agg(F.count(F.lit(1)).alias("n"))
+    last = F.max("run_id").over(Window.partitionBy(KEY))
+    marked = per_run.withColumn("survives", F.col("run_id").eqNullSafe(last))
+    surviving, brought = F.count_if("survives"), F.sum("n")
+    return marked.groupBy("run_id").agg(brought.alias("typed_rows"), surviving.alias("surviving_rows"),
+                                        (brought - surviving).alias("superseded_rows"))
 
 
 def shared_id_collisions(typed: DataFrame) -> DataFrame:

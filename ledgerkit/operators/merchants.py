@@ -47,7 +47,9 @@ def merchant_name_normalization(canonical: DataFrame) -> DataFrame:
     per_spelling = (canonical.where(real_spend() & F.col("merchant_raw").isNotNull())
                     .groupBy("merchant_raw")
                     .agg(F.sum("amount_abs").alias("_spend"), F.count(F.lit(1)).alias("_n")))
-    keyed = per_spelling.withColumn("merchant_key", merchant_key_udf()(F.col("merchant_raw"))).where(F.col("merchant_key") != "")
+    # Marked as nondeterministic, the function isn't run a second time for the filter.
+    key = merchant_key_udf().asNondeterministic()
+    keyed = per_spelling.withColumn("merchant_key", key("merchant_raw")).where(F.col("merchant_key") != "")
     return keyed.groupBy("merchant_key").agg(
         F.count(F.lit(1)).alias("variants"),
         F.coalesce(F.sum("_spend"), F.lit(0.0)).alias("spend_amount"),

@@ -250,13 +250,11 @@ def compare_report_versions(old: DataFrame, new: DataFrame, keys: list[str]) ->
     return out.where(F.col("change").isNotNull())
 
 
-def cashflow_change_since_run(ledger: DataFrame, run: str, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """How each month's cashflow moves when the loads after run ``run`` are added.
+def canonical_before_and_after(ledger: DataFrame, run: str, config: LedgerConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """The canonical ledger of the loads up to ``run`` (non-NULL, text order), and that of all loads.
 
-    Old is the cashflow of rows with a non-NULL ``run_id`` at most ``run`` (text order); new
-    is over all rows. Months that agree within relative 1e-9 (NULL equals NULL) are omitted.
-    Both survivors of every key come from one aggregation (the best copy overall and the best
-    copy loaded by then), so the ledger is shuffled once for both builds.
+    Both survivors of every key come from one aggregation (the best copy overall and the best copy
+    loaded by then), so the ledger is read and shuffled once for both builds.
     """
     keyed = dedup_ops.add_dedup_key(LedgerBuild(ledger, config).typed)
     cols = [c for c in keyed.columns if c != dedup_ops.KEY]
@@ -271,9 +269,17 @@ def cashflow_change_since_run(ledger: DataFrame, run: str, config: LedgerConfig
     def side(name: str) -> DataFrame:
         survivors = sides.where((F.col("s.side") == name) & F.col("s.row").isNotNull()).select(
             dedup_ops.KEY, *[F.col(f"s.row.{c}").alias(c) for c in cols])
-        return report_ops.monthly_cashflow(classify_ops.canonical_ledger(survivors, config.rules))
+        return classify_ops.canonical_ledger(survivors, config.rules)
+
+    return side("_old"), side("_new")
+
 
-    old, new = side("_old"), side("_new")
+def cashflow_change_since_run(ledger: DataFrame, run: str, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How each month's cashflow moves when the loads after run ``run`` are added.
+
+    Months that agree within relative 1e-9 (NULL equals NULL) are omitted.
+    """
+    old, new = map(report_ops.monthly_cashflow, canonical_before_and_after(ledger, run, config))
     o = old.select(F.col("year_month").alias("o_month"), F.col("income_amount").alias("old_income"),
                    F.col("real_spend_amount").alias("old_real_spend"), F.col("net_cashflow").alias("old_net"))
     n = new.select(F.col("year_month").alias("n_month"), F.col("income_amount").alias("new_income"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit import schema
-from ledgerkit.operators import analytics_sql
+from ledgerkit.config import CUTOFF_RUN
 from ledgerkit.operators import (analytics, anomaly, classify, dedup, forecast, gate, household, merchants, mislabelled,
                                  overlaps, profile, refunds, reports, review, rule_keywords, rule_table,
                                  statement_reports, suggest, transfers, validate)
@@ -166,8 +166,7 @@ def kind_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _build(spark, data_dir)
-    return dedup.run_lineage_summary(b.typed, b.deduped)
+    return dedup.run_lineage_summary(_build(spark, data_dir).typed)
 
 
 def shared_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,14 +510,11 @@ def bank_balance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Version comparisons.
 
-DEFAULT_CUTOFF_RUN = analytics_sql.CHANGE_CUTOFF_RUN
-
-
 def roll_back_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and publish the loads up to the cutoff run as ``v1`` and all loads as ``v2``, then go back to ``v1``."""
     root = f"{storage_root(spark)}/{new_build('rollback')}"
     ledger = read_table(spark, data_dir, "ledger_txns")
-    loaded_by_then = ledger.where(F.col("run_id").isNotNull() & (F.col("run_id") <= DEFAULT_CUTOFF_RUN))
+    loaded_by_then = ledger.where(F.col("run_id").isNotNull() & (F.col("run_id") <= CUTOFF_RUN))
     for version, rows in (("v1", loaded_by_then), ("v2", ledger)):
         batch.run_batch(rows, root, version, enforce=False, register_views=False)
     return batch.roll_back_reports(spark, root, register_views=False)
@@ -527,23 +523,20 @@ def roll_back_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the canonical ledger of the loads up to the cutoff run and that of all loads, and compare them."""
     root = f"{storage_root(spark)}/{new_build('ledgers')}"
-    ledger = read_table(spark, data_dir, "ledger_txns")
-    loaded_by_then = ledger.where(F.col("run_id").isNotNull() & (F.col("run_id") <= DEFAULT_CUTOFF_RUN))
-    for version, rows in (("old", loaded_by_then), ("new", ledger)):
-        ledger_versions.store_ledger(LedgerBuild(rows).canonical, f"{root}/{version}")
+    both = batch.canonical_before_and_after(read_table(spark, data_dir, "ledger_txns"), CUTOFF_RUN)
+    for version, canonical in zip(("old", "new"), both):
+        ledger_versions.store_ledger(canonical, f"{root}/{version}")
     return ledger_versions.ledger_version_changes(spark, f"{root}/old", f"{root}/new")
 
 
 def cashflow_change_since_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch.cashflow_change_since_run(read_table(spark, data_dir, "ledger_txns"), DEFAULT_CUTOFF_RUN)
+    return batch.cashflow_change_since_run(read_table(spark, data_dir, "ledger_txns"), CUTOFF_RUN)
 
 
 def compare_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category report built from loads up to the cutoff run against the full build."""
-    ledger = read_table(spark, data_dir, "ledger_txns")
-    old_ledger = ledger.where(f"run_id IS NOT NULL AND run_id <= '{DEFAULT_CUTOFF_RUN}'")
-    old = LedgerBuild(old_ledger).reports["monthly_spend_by_category"]
-    new = LedgerBuild(ledger).reports["monthly_spend_by_category"]
+    both = batch.canonical_before_and_after(read_table(spark, data_dir, "ledger_txns"), CUTOFF_RUN)
+    old, new = map(reports.monthly_spend_by_category, both)
     return batch.compare_report_versions(old, new, ["year_month", "category_lv1", "category_lv2"])
 
 
