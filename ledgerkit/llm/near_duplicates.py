@@ -58,8 +58,9 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return mixed(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-# Documents of a group that one task compares; a larger group is dealt into several blocks.
-CHUNK = 1024
+# Documents of a group, and their shingles, that one task compares with as many others; a larger
+# group is dealt into several blocks. So a task's memory doesn't depend on how long its texts are.
+CHUNK, CHUNK_SHINGLES = 1024, 1 << 20
 
 
 def describe(docs: DataFrame, words: int) -> DataFrame:
@@ -137,15 +138,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     make one shingle; a text without words, or null, is linked with nothing. Repeated texts
     join their first copy without being compared. Other columns are ignored.
 
-    A group beyond ``CHUNK`` documents is compared in blocks: neighbouring chunks first, then
+    A group beyond ``CHUNK`` documents or ``CHUNK_SHINGLES`` is compared in blocks: neighbouring chunks first, then
     whatever is still outside the group's largest part against all chunks.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     described = describe(docs, words).checkpoint()
     first = described.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands")).select("doc_id", "digest", "bands")
+        F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands"), F.min("n_shingles").alias("n_shingles"))
     groups = candidate_groups(first).withColumnsRenamed({"node": "doc_id", "component": "group"})
-    chunks = groups.groupBy("group").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    chunks = groups.join(first.select("doc_id", "n_shingles"), "doc_id").groupBy("group").agg(
+        F.ceil(F.greatest(F.count("*") / CHUNK, F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int").alias("chunks"))
     members = groups.join(chunks, "group").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int")).checkpoint()
     pairs = F.array_distinct(F.array("chunk", F.pmod(F.col("chunk") + 1, "chunks")))
     links = _confirmed(members.select("doc_id", "group", F.explode(pairs.cast("array<string>")).alias("block")),

@@ -2,7 +2,8 @@
 
 A string of ``LENGTH`` bytes is a window. In each window the smallest hashed k-gram is its
 anchor, so equal windows have equal anchors at equal places. The windows around one anchor
-overlap and form a fragment. Fragments that are equal as a whole are settled by their hashes.
+overlap and form a fragment. Fragments that are equal as a whole are settled by their anchors' and
+contents' hashes, 128 bits together.
 The others with a common anchor are sorted by the suffixes that start at the anchor: prefix
 hashes and binary search give the common extension of two suffixes, so a comparison in the
 mergesort takes logarithmic time. Neighbours' common extensions then tell which windows
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.hashing import mixed, prefix_hashes, range_hashes
+from ledgerkit.llm.hashing import BASE, mixed, prefix_hashes, range_hashes
 from ledgerkit.llm.tables import read_corpus_table, slices
 from ledgerkit.sources.warehouse import ensure_checkpoint_dir
 
@@ -68,9 +69,23 @@ _FRAGMENT = ["anchor", "content", "doc_id", "start", "windows", "place"]
 _FRAGMENT_TYPES = "anchor long, content long, doc_id long, start int, windows int, place int"
 
 
+def settle_copies(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """Mark fragments that an earlier one of the same batch equals, by place -1.
+
+    They need no further comparison, so they get anchors of their own: of a passage that very many
+    documents share, one fragment per batch goes to the task of its anchor.
+    """
+    anchor, content, doc, start, windows, place = columns
+    order = np.lexsort((start, doc, content, anchor))
+    copy = np.zeros(len(order), bool)
+    copy[order[1:]] = (anchor[order[1:]] == anchor[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
+    own = mixed(doc.astype(np.uint64) * BASE + start.astype(np.uint64)).view(np.int64)
+    return [np.where(copy, own, anchor), content, doc, start, windows, np.where(copy, -1, place)]
+
+
 def _find_fragments(batches):
     for batch in slices(batches, "_bytes"):
-        columns = fragments(batch.column("doc_id").to_numpy(), batch.column("_bytes").to_pylist())
+        columns = settle_copies(fragments(batch.column("doc_id").to_numpy(), batch.column("_bytes").to_pylist()))
         types = [pa.int64()] * 3 + [pa.int32()] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types)], names=_FRAGMENT)
 
@@ -216,7 +231,7 @@ def find_repeated_bytes(docs: DataFrame, packed: DataFrame) -> DataFrame:
     """
     found = docs.mapInArrow(_find_fragments, _FRAGMENT_TYPES)
     by_anchor = Window.partitionBy("anchor")
-    found = found.withColumn("copy", F.coalesce(F.lag("content").over(
+    found = found.withColumn("copy", (F.col("place") < 0) | F.coalesce(F.lag("content").over(
         by_anchor.orderBy("content", "doc_id", "start")) == F.col("content"), F.lit(False))).withColumn(
         "others", F.min("content").over(by_anchor) != F.max("content").over(by_anchor)).where("copy OR others").checkpoint()
     copies = found.where("copy").select("doc_id", F.col("start").cast("long").alias("low"),

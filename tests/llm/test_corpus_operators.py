@@ -95,8 +95,9 @@ def test_repeated_bytes_equal_brute_force(documents):
         assert got[i].n_spans == len(re.findall(b"\1+", bytes(gone)))
 
 
-def test_near_duplicates_equal_brute_force(documents, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "CHUNK", 4)
+@pytest.mark.parametrize("limit, value", [("CHUNK", 4), ("CHUNK_SHINGLES", 200)])
+def test_near_duplicates_equal_brute_force(documents, monkeypatch, limit, value):
+    monkeypatch.setattr(near_duplicates, limit, value)
     base = prose(60, 11).split()
     texts = [None, "", "one", "One", " \t", "two words"]
     for i in range(24):
