@@ -209,7 +209,8 @@ def extract_main_text(pages: DataFrame, tree=None) -> DataFrame:
 
     Blocks are joined in page order by one space; white space inside a block becomes one
     space. A page that is null, empty or has no article gives an empty text. Broken markup is
-    read as browsers do: an element ends with the one around it. Other columns are ignored.
+    read as browsers do: an element ends with the one around it. Repeated pages give repeated
+    results, and very long ones are read whole. Other columns are ignored.
     """
     tree = train_tree(pages.sparkSession) if tree is None else tree
 

@@ -177,7 +177,8 @@ def identify_languages(docs: DataFrame, model) -> DataFrame:
 
     Certainty is the mean of each word's highest probability, so it is also high for a clean text
     in several languages. A text that is null or has no letter is ``und`` with both 0, as is every text when the
-    model knows no language. Only the text is looked at; other columns are ignored.
+    model knows no language. Only the text is looked at; other columns are ignored. Repeated rows give
+    repeated results, and very long texts are read whole.
     """
     languages, shared = model[0], docs.sparkSession.sparkContext.broadcast(model[1:])
 

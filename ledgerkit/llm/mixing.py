@@ -129,7 +129,7 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
 
     ``labels`` has doc_id, quality and toxic for some documents; at most ``SAMPLE`` of them train
     the classifier. A rate of 0 leaves a document out, 2 uses it twice. A null or empty text has
-    no tokens and still gets the rate of its features. When the targets cannot be met, because no
+    no tokens and still gets the rate of its features. Repeated texts get equal rates. When the targets cannot be met, because no
     document has a wanted domain, the rates come as near as the steps allow.
     """
     ensure_checkpoint_dir(docs.sparkSession)

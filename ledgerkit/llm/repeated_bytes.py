@@ -271,7 +271,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     A byte goes if a string of ``LENGTH`` bytes around it also starts earlier: in a document
     with a smaller doc_id, or before it in the same one. Strings are judged on the input, and
-    never span documents. A null text counts as empty. Other columns are ignored.
+    never span documents. A null text counts as empty. Of repeated texts the one with the smallest
+    doc_id stays; the others lose all their bytes, unless they are shorter than a string. Other
+    columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("_bytes"))

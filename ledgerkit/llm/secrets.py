@@ -75,7 +75,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Kinds are assign, access, hex, and ``linked``: weak parts (identifier, value, endpoint) with
     their complement near them, outside the strong spans. A null text counts as empty and has no
-    spans; other columns are ignored. Documents are told apart by doc_id.
+    spans; other columns are ignored. Documents are told apart by doc_id. The work for a text grows in
+    proportion to its length and matches.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))

@@ -108,7 +108,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     """The k best vectors of each query by exact integer inner product, other than itself.
 
     Both tables are ``scaled_vectors``. Returns query_id, rank from 1, vec_id and score; ties
-    go to the smaller id. A query meets only vectors of its own dimension. With fewer than k
+    go to the smaller id. Repeated vectors are ranked one by one. A query meets only vectors of its own dimension. With fewer than k
     candidates it returns all; with none, or over empty tables, no rows. Packs of queries are
     joined to the blocks of the index, so no task holds all vectors or all queries.
     """
