@@ -1,7 +1,8 @@
 """Command line: run the batch, publish a version, or run any job and store its result.
 
     python -m ledgerkit refresh --data-dir /data/ledger --version 2026-05-31
-    python -m ledgerkit publish --version 2026-05-31 [--no-enforce]
+    python -m ledgerkit publish --version 2026-05-31 [--no-enforce] [--take-over]
+    python -m ledgerkit rollback
     python -m ledgerkit job monthly_cashflow --data-dir /data/ledger --output /data/out/cashflow
 
 The Spark session comes from the environment (``spark-submit`` settings or defaults); tables
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     publish = sub.add_parser("publish", help="point the stable report names at a stored version")
     publish.add_argument("--version", required=True)
     publish.add_argument("--no-enforce", action="store_true")
+    publish.add_argument("--take-over", action="store_true", help="set aside ordinary tables that hold the report names")
+    sub.add_parser("rollback", help="show the version published before the current one")
     job = sub.add_parser("job", help="run one job and store its result as Parquet")
     job.add_argument("name", choices=job_names())
     job.add_argument("--data-dir", required=True)
@@ -55,8 +58,12 @@ def main(argv: list[str] | None = None) -> int:
         gate.show(truncate=False)
         return 1 if gate.where("status = 'FAIL'").count() and not args.no_enforce else 0
     if args.command == "publish":
-        batch.publish_report_versions(spark, storage_root(spark), args.version,
-                                      enforce=not args.no_enforce).show(truncate=False)
+        rows = batch.publish_report_versions(spark, storage_root(spark), args.version, enforce=not args.no_enforce,
+                                             replace=args.take_over)
+        rows.show(truncate=False)
+        return 1 if rows.where("NOT published").count() else 0
+    if args.command == "rollback":
+        batch.roll_back_reports(spark, storage_root(spark)).show(truncate=False)
         return 0
     write_table(getattr(jobs, args.name)(spark, args.data_dir), args.output)
     return 0

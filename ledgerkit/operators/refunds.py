@@ -29,8 +29,8 @@ def refund_purchase_matches(canonical: DataFrame) -> DataFrame:
     with the greatest key. ``counted_as_income`` tells refunds that inflate income.
     """
     is_refund = lower_eq(F.col("direction"), "inflow")
-    known = F.col("source_name").isNotNull() & F.col("merchant_raw").isNotNull() & ~F.isnan(F.coalesce("amount_abs", F.lit(float("nan"))))
-    events = canonical.where(lower_eq(F.col("source_type"), "card") & known).where(
+    known = "source_name IS NOT NULL AND merchant_raw IS NOT NULL AND amount_abs IS NOT NULL AND NOT isnan(amount_abs)"
+    events = canonical.where(lower_eq(F.col("source_type"), "card")).where(known).where(
         is_refund | (real_spend() & lower_eq(F.col("direction"), "outflow"))).select(
         KEY, "txn_date", *GROUP, is_refund.alias("refund"),
         F.coalesce(F.col("transaction_kind") == "income", F.lit(False)).alias("counted_as_income"))
@@ -47,14 +47,16 @@ def refund_purchase_matches(canonical: DataFrame) -> DataFrame:
             .select(*day, "bought", (F.col("balance") - change - F.least("lowest", F.lit(0))).alias("open")))
 
     place = F.row_number().over(Window.partitionBy(*day, "refund").orderBy(KEY))
-    level = F.when(F.col("refund"), F.col("open") + F.col("bought") + 1 - F.col("place")).otherwise(F.col("open") + F.col("place"))
+    level = F.when(F.col("refund"), F.col("open") + F.col("bought") + 1 - F.col("place")).otherwise(
+        F.col("open") + F.col("place"))
     levelled = events.join(days, day).withColumn("place", place).withColumn("level", level)
     # A level holds one purchase and one refund a day at most.
     turn = F.row_number().over(Window.partitionBy(*GROUP, "level", "refund").orderBy("txn_date"))
     levelled = levelled.withColumn("turn", F.when(F.col("level") > 0, turn))
 
     pair = [*GROUP, "level", "turn"]
-    purchases = levelled.where(~F.col("refund")).select(*pair, F.col(KEY).alias("purchase_key"), F.col("txn_date").alias("purchase_date"))
+    purchases = levelled.where(~F.col("refund")).select(
+        *pair, F.col(KEY).alias("purchase_key"), F.col("txn_date").alias("purchase_date"))
     return levelled.where("refund").join(purchases, pair, "left").select(
         F.col(KEY).alias("refund_key"), F.col("txn_date").alias("refund_date"), *GROUP, "counted_as_income",
         "purchase_key", "purchase_date")

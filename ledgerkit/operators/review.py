@@ -59,7 +59,8 @@ def reviewed_months(before: DataFrame, decided: DataFrame, after: DataFrame) ->
     """
     rows = decided.groupBy("year_month").agg(
         F.count("decision_id").alias("decided_rows"), F.count_if(F.col("needs_review_flag") == F.lit(True)).alias("open_reviews"))
-    before = before.select("year_month", F.col("income_amount").alias("income_before"), F.col("real_spend_amount").alias("real_spend_before"))
+    before = before.select("year_month", F.col("income_amount").alias("income_before"),
+                           F.col("real_spend_amount").alias("real_spend_before"))
     return after.join(before, "year_month").join(rows, "year_month").select(
         "year_month", "income_before", "income_amount", "real_spend_before", "real_spend_amount", "net_cashflow",
         "decided_rows", "open_reviews")

@@ -28,14 +28,15 @@ def category_rule_accuracy(canonical: DataFrame, rules: DataFrame, decisions: Da
     """
     ruled = classify_with_rule_table(canonical, rules).where("rule_id IS NOT NULL").join(_decided_categories(decisions), KEY)
     agrees = F.col("decided") == F.col("rule_category_lv1")
-    counts = ruled.groupBy("rule_id", "decided", agrees.alias("agrees")).agg(F.count(F.lit(1)).alias("rows")).groupBy("rule_id").agg(
+    votes = ruled.groupBy("rule_id", "decided", agrees.alias("agrees")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = votes.groupBy("rule_id").agg(
         F.sum("rows").alias("decided_rows"), F.sum(F.when(F.col("agrees"), F.col("rows"))).alias("agreed_rows"),
         _most_frequent(~F.col("agrees")).alias("other"))
     number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
     return rules.where("enabled").select("rule_id", "keyword", F.col("category_lv1").alias("rule_category_lv1")).join(
         counts, "rule_id", "left").select(
-        "rule_id", "keyword", "rule_category_lv1", number("decided_rows").alias("decided_rows"), number("agreed_rows").alias("agreed_rows"),
-        (number("agreed_rows") / F.col("decided_rows")).alias("agreement"), F.col("other.decided").alias("overruled_to"))
+        "rule_id", "keyword", "rule_category_lv1", number("decided_rows").alias("decided_rows"),
+        number("agreed_rows").alias("agreed_rows"), (number("agreed_rows") / F.col("decided_rows")).alias("agreement"), F.col("other.decided").alias("overruled_to"))
 
 
 def rule_keyword_candidates(canonical: DataFrame, rules: DataFrame, decisions: DataFrame, min_rows: int = 3) -> DataFrame:
@@ -50,12 +51,13 @@ def rule_keyword_candidates(canonical: DataFrame, rules: DataFrame, decisions: D
     spend = with_matching_rules(canonical.where(real_spend()).select(KEY, "amount_abs", *TEXTS), rules)
     words = F.array_distinct(F.split(F.concat_ws(" ", *TEXTS), "[ 　]+"))
     index = spend.join(_decided_categories(decisions), KEY, "left").select(
-        F.explode(words).alias("keyword"), F.col("_rules").isNull().alias("open"), "amount_abs", "decided").where(F.col("keyword") != "")
+        F.explode(words).alias("keyword"), F.col("_rules").isNull().alias("open"), "amount_abs", "decided").where("keyword != ''")
     counts = index.groupBy("keyword", "decided").agg(
         F.count_if("open").alias("open_rows"), F.sum(F.when(F.col("open"), F.col("amount_abs"))).alias("open_spend"),
         F.count("decided").alias("rows"))
     return counts.groupBy("keyword").agg(
         F.sum("open_rows").alias("open_rows"), F.coalesce(F.sum("open_spend"), F.lit(0.0)).alias("open_spend"),
-        F.sum("rows").alias("decided_rows"), _most_frequent(F.col("decided").isNotNull()).alias("best")).where(F.col("open_rows") >= min_rows).select(
+        F.sum("rows").alias("decided_rows"), _most_frequent(F.col("decided").isNotNull()).alias("best")).where(
+        F.col("open_rows") >= min_rows).select(
         "keyword", "open_rows", "open_spend", "decided_rows", F.col("best.decided").alias("suggested_category_lv1"),
         (-F.col("best.order") / F.col("decided_rows")).alias("agreement"))

@@ -29,9 +29,9 @@ def _characters(text: Column) -> Column:
 
 def _pairs(characters: Column) -> Column:
     """Neighbouring characters; none for texts of fewer than two."""
-    return F.when(F.size(characters) > 1, F.zip_with(
-        F.slice(characters, F.lit(1), F.size(characters) - 1), F.slice(characters, F.lit(2), F.size(characters) - 1), lambda a, b: F.concat(a, b))
-    ).otherwise(F.array().cast("array<string>"))
+    last = F.size(characters) - 1
+    pairs = F.zip_with(F.slice(characters, F.lit(1), last), F.slice(characters, F.lit(2), last), lambda a, b: F.concat(a, b))
+    return F.when(last > 0, pairs).otherwise(F.array().cast("array<string>"))
 
 
 def _listed(rules: DataFrame) -> DataFrame:
@@ -39,14 +39,16 @@ def _listed(rules: DataFrame) -> DataFrame:
     enabled = rules.where("enabled").select("priority", "rule_id", "match_column", "keyword", "category_lv1", "category_lv2")
     pairs = F.array_distinct(_pairs(_characters(F.col("keyword"))))
     under = enabled.select("rule_id", F.explode(F.when(F.size(pairs) > 0, pairs).otherwise(F.array("keyword"))).alias("under"))
-    rarest = under.join(under.groupBy("under").count(), "under").groupBy("rule_id").agg(F.min_by("under", F.struct("count", "under")).alias("under"))
+    counts = under.groupBy("under").count()
+    rarest = under.join(counts, "under").groupBy("rule_id").agg(F.min_by("under", F.struct("count", "under")).alias("under"))
     return enabled.join(rarest, "rule_id")
 
 
 def with_matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``_rules``: the enabled rules that match each row, by priority and then rule id."""
     characters = lambda t: F.coalesce(_characters(F.col(t)), F.array().cast("array<string>"))
-    looked_up = F.array_distinct(F.concat(F.array(F.lit("")), *(x for t in TEXTS for x in (characters(t), _pairs(characters(t))))))
+    grams = [x for t in TEXTS for x in (characters(t), _pairs(characters(t)))]
+    looked_up = F.array_distinct(F.concat(F.array(F.lit("")), *grams))
     rule = F.struct("priority", "rule_id", "match_column", "keyword", "category_lv1", "category_lv2")
     texts = rows.select(*TEXTS).distinct().select(*TEXTS, F.explode(looked_up).alias("under")).join(
         _listed(rules), "under").where(_matches()).groupBy(*(F.col(t).alias(f"_{t}") for t in TEXTS)).agg(
