@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.hashing import BASE, mixed, prefix_hashes, range_hashes
+from ledgerkit.llm.hashing import mixed, prefix_hashes, range_hashes
 from ledgerkit.llm.tables import read_corpus_table, slices
 from ledgerkit.sources.warehouse import ensure_checkpoint_dir
 
@@ -72,15 +72,15 @@ _FRAGMENT_TYPES = "anchor long, content long, doc_id long, start int, windows in
 def settle_copies(columns: list[np.ndarray]) -> list[np.ndarray]:
     """Mark fragments that an earlier one of the same batch equals, by place -1.
 
-    They need no further comparison, so they get anchors of their own: of a passage that very many
-    documents share, one fragment per batch goes to the task of its anchor.
+    They need no further comparison, so their documents take the place of their anchors: of a passage
+    that very many documents share, one fragment per batch goes to the task of its anchor. They also
+    need no content hash, which saves space in the shuffle.
     """
     anchor, content, doc, start, windows, place = columns
     order = np.lexsort((start, doc, content, anchor))
     copy = np.zeros(len(order), bool)
     copy[order[1:]] = (anchor[order[1:]] == anchor[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
-    own = mixed(doc.astype(np.uint64) * BASE + start.astype(np.uint64)).view(np.int64)
-    return [np.where(copy, own, anchor), content, doc, start, windows, np.where(copy, -1, place)]
+    return [np.where(copy, doc, anchor), np.where(copy, 0, content), doc, start, windows, np.where(copy, -1, place)]
 
 
 def _find_fragments(batches):
