@@ -447,7 +447,7 @@ def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     rows = parse(lines, read_table(spark, data_dir, "source_specs"))
     root, label = f"{storage_root(spark)}/statements/{build_version(data_dir)}", new_build("load")
     runs = {r[PART] for r in lines.select(run).distinct().collect()}
-    write_parts(rows.select("*", run), root, label, kind)
+    write_parts(rows.select("*", run), root, label, kind, folders=False)
     show_parts(spark, root, label, {kind: runs})
     return read_parts(spark, root, kind, rows.schema, runs).where("reason IS NULL").select(*schema.LEDGER_COLUMNS)
 

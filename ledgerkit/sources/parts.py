@@ -8,7 +8,10 @@ never written again, so results that read earlier parts stay as they are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkit.sources.warehouse import complete_folders, folder_names, write_table
@@ -27,10 +30,17 @@ def parts(spark: SparkSession, root: str, before: str | None = None) -> dict[tup
     return {(r["stored_table"], r["part"]): r["label"] for r in rows}
 
 
-def write_parts(df: DataFrame, root: str, label: str, table: str) -> DataFrame:
-    """Write the parts that ``df`` holds (column ``part``) and return them read back; not yet visible."""
+def write_parts(df: DataFrame, root: str, label: str, table: str, folders: bool = True) -> DataFrame:
+    """Write the parts that ``df`` holds (column ``part``) and return them read back; not yet visible.
+
+    Each part gets a folder, so others' files aren't opened to read it. Without ``folders`` all share
+    files, which suits many small parts.
+    """
     path = f"{root}/rows/{label}/{table}"
-    df.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+    if folders:
+        df.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -41,17 +51,22 @@ def show_parts(spark: SparkSession, root: str, label: str, touched: dict[str, se
     from now on.
     """
     shown = {k: v for k, v in parts(spark, root, label).items() if k[1] not in touched.get(k[0], ())}
-    for table in touched:
-        for name in folder_names(spark, f"{root}/rows/{label}/{table}"):
-            if name.startswith(f"{PART}="):
-                shown[table, name.removeprefix(f"{PART}=")] = label
+    for table, changed in touched.items():
+        folders = [name.removeprefix(f"{PART}=") for name in folder_names(spark, f"{root}/rows/{label}/{table}")
+                   if name.startswith(f"{PART}=")]
+        shown |= {(table, part): label for part in folders or changed}
     rows = [(table, part, where) for (table, part), where in shown.items()]
     write_table(spark.createDataFrame(rows, LIST_SCHEMA).coalesce(1), f"{root}/parts/{label}")
 
 
 def read_parts(spark: SparkSession, root: str, table: str, schema: T.StructType, only: set[str] | None = None,
                before: str | None = None) -> DataFrame:
-    """The rows of a table, or of some of its parts; other parts' files are not opened."""
-    paths = [f"{root}/rows/{label}/{table}/{PART}={part}" for (name, part), label in parts(spark, root, before).items()
-             if name == table and (only is None or part in only)]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    """The rows of a table, or of some of its parts; other parts' folders are not opened."""
+    found: dict[str, list[str]] = {}
+    for (name, part), label in parts(spark, root, before).items():
+        if name == table and (only is None or part in only):
+            found.setdefault(label, []).append(part)
+    stored = T.StructType([*schema.fields, T.StructField(PART, T.StringType())])
+    frames = [spark.read.schema(stored).parquet(f"{root}/rows/{label}/{table}").where(F.col(PART).isin(*some)).select(*schema.names)
+              for label, some in found.items()]
+    return reduce(DataFrame.unionAll, frames) if frames else spark.createDataFrame([], schema)
