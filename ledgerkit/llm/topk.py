@@ -20,6 +20,9 @@ K = 5
 SCALE = 256
 # Vectors in a block of the index, and queries that search it together.
 BLOCK, PACK = 2048, 512
+# Blocks stand on so many shelves and a group holds so many packs. Each pack is copied once per shelf and
+# each block once per group, however many blocks and packs there are.
+SHELVES, GROUP = 64, 128
 # Width of an impact level, in scaled units.
 LEVEL = 24
 
@@ -109,8 +112,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
 
     Both tables are ``scaled_vectors``. Returns query_id, rank from 1, vec_id and score; ties
     go to the smaller id. Repeated vectors are ranked one by one. A query meets only vectors of its own dimension. With fewer than k
-    candidates it returns all; with none, or over empty tables, no rows. Packs of queries are
-    joined to the blocks of the index, so no task holds all vectors or all queries.
+    candidates it returns all; with none, or over empty tables, no rows. Groups of query packs are
+    joined to shelves of index blocks, so no task holds all vectors or more than a group of queries.
     """
     def run(batches):
         for batch in batches:
@@ -120,8 +123,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
                                                  names=["query_id", "vec_id", "score"])
 
     blocks, packs = (max(1, -(-df.count() // per_row)) for df, per_row in ((vectors, BLOCK), (queries, PACK)))
-    packs = _packed(queries, packs, "query").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = build_index(vectors, blocks).join(packs, ["dim", "block"]).mapInArrow(
+    shelves, groups = min(blocks, SHELVES), -(-packs // GROUP)
+    index = build_index(vectors, blocks).withColumns({
+        "shelf": F.col("block") % shelves, "group": F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))})
+    packed = _packed(queries, packs, "query").withColumns({
+        "group": F.col("query_part") % groups, "shelf": F.explode(F.sequence(F.lit(0), F.lit(shelves - 1)))})
+    # Spark sizes the packs before they are copied and would broadcast them, with all copies, through its driver.
+    found = index.join(packed.hint("merge"), ["dim", "shelf", "group"]).mapInArrow(
         run, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -39,6 +39,18 @@ def test_top_k_equals_brute_force(spark):
     assert topk.search(vectors.where("id < 0"), vectors).count() == 0
 
 
+def test_top_k_copies_no_queries_through_the_driver(spark, monkeypatch):
+    choice = random.Random(2)
+    vectors = topk.scaled_vectors(spark.createDataFrame(
+        [(i, [choice.gauss(0, 0.2) for _ in range(6)]) for i in range(300)], "vec_id long, e array<float>"), "vec_id", "e")
+    whole = sorted(topk.search(vectors, vectors.where("id % 20 = 0")).collect())
+    for name, size in {"BLOCK": 30, "PACK": 4, "SHELVES": 3, "GROUP": 2}.items():
+        monkeypatch.setattr(topk, name, size, raising=False)
+    parted = topk.search(vectors, vectors.where("id % 20 = 0"))
+    assert sorted(parted.collect()) == whole
+    assert "Broadcast" not in parted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_contamination_equals_brute_force(spark, documents):
     items = [(1, prose(30, 1)), (2, prose(5, 2)), (3, None), (4, "..."), (1, prose(30, 1)), (5, prose(20, 1) + " x")]
     texts = [prose(40, 9) + " " + prose(30, 1).upper() + "! " + prose(9, 8), prose(50, 7), None, "", prose(5, 2),
