@@ -5,11 +5,10 @@ Among the copies of a key the survivor is the greatest ``run_id`` (as text, NULL
 then the latest ``txn_date``, then the other input columns in table order, each descending
 with NULL lowest, which makes the choice total and independent of row order.
 
-The survivor is chosen with ``max(struct(order columns..., payload...))`` grouped by key.
-That is an ordinary aggregate: Spark computes it partially on each input partition before
-the shuffle, so a key loaded many times (or a hot key such as a short card line number
-shared by many sources) reaches the exchange as one row per partition, not as all its
-copies. The same associative ``max`` lets a stream merge loads in any order.
+The survivor is chosen with ``max(struct(order columns..., payload...))`` grouped by key. Spark
+sorts rows for such a maximum. So they are dealt by key first: a task then sorts its share of the
+keys, while a task that reads files would have to hold all that its part of a file unpacks to.
+The same associative ``max`` lets a stream merge loads in any order.
 """
 
 from __future__ import annotations
@@ -42,11 +41,15 @@ def survivor_struct_sql(columns: list[str]) -> str:
     return "struct(" + ", ".join(f"`{c}`" for c in RANK_COLUMNS + payload) + ")"
 
 
-def keep_latest(keyed: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per key: the copy that ranks highest (see module docstring)."""
-    cols = [c for c in keyed.columns if c != key]
-    best = keyed.groupBy(key).agg(F.expr(f"max({survivor_struct_sql(cols)})").alias("_best"))
-    return best.selectExpr(f"`{key}`", *[f"_best.`{c}` AS `{c}`" for c in cols])
+def keep_latest(keyed: DataFrame, key: str = KEY, dealt_by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per key: the copy that ranks highest (see module docstring).
+
+    ``dealt_by`` names columns that follow from the key. Rows equal in these stay together in one task.
+    """
+    cols = [c for c in keyed.columns if c != key and c not in dealt_by]
+    best = (keyed.repartition(*(dealt_by or (key,))).groupBy(*dealt_by, key)
+            .agg(F.expr(f"max({survivor_struct_sql(cols)})").alias("_best")))
+    return best.selectExpr(f"`{key}`", *[f"_best.`{c}` AS `{c}`" for c in cols], *dealt_by)
 
 
 def deduped_ledger(typed: DataFrame) -> DataFrame:

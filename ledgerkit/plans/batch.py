@@ -260,7 +260,8 @@ def canonical_before_and_after(ledger: DataFrame, run: str, config: LedgerConfig
     cols = [c for c in keyed.columns if c != dedup_ops.KEY]
     rank = F.expr(dedup_ops.survivor_struct_sql(cols))
     loaded_by_then = F.col("run_id").isNotNull() & (F.col("run_id") <= F.lit(run))
-    both = keyed.groupBy(dedup_ops.KEY).agg(F.max(rank).alias("_new"), F.max(F.when(loaded_by_then, rank)).alias("_old"))
+    both = keyed.repartition(dedup_ops.KEY).groupBy(dedup_ops.KEY).agg(
+        F.max(rank).alias("_new"), F.max(F.when(loaded_by_then, rank)).alias("_old"))
 
     # Both sides stay in one relation, so they share the aggregation's shuffle and scan.
     sides = both.select(dedup_ops.KEY, F.explode(F.array(*(

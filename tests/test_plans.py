@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerkit.config import CUTOFF_RUN
 from ledgerkit.operators import review
-from ledgerkit.plans import jobs
+from ledgerkit.plans import batch, jobs
 from ledgerkit.plans.build import LedgerBuild
 from tests.conftest import data_dir
 
@@ -30,6 +31,12 @@ def test_dedup_aggregates_partially_before_its_shuffle(build):
     assert plan.count("Exchange hashpartitioning(canonical_dedup_key") == 1
 
 
+def test_ledger_rows_are_dealt_by_key_before_they_are_sorted(build):
+    for ledger in (build.deduped, *batch.canonical_before_and_after(build.ledger, CUTOFF_RUN)):
+        after, before = plan_of(ledger).split("Exchange hashpartitioning(canonical_dedup_key")
+        assert "Sort" in after and "Sort" not in before
+
+
 def test_canonical_chain_runs_without_python(build):
     plan = plan_of(build.canonical)
     assert "Python" not in plan and "ArrowEval" not in plan
