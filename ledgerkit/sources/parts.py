@@ -30,20 +30,28 @@ def parts(spark: SparkSession, root: str, before: str | None = None) -> dict[tup
     return {(r["stored_table"], r["part"]): r["label"] for r in rows}
 
 
-def write_parts(df: DataFrame, root: str, label: str, table: str, folders: bool = True) -> DataFrame:
+def write_parts(df: DataFrame, root: str, label: str, table: str, folders: bool = True,
+                rebalance: bool = True) -> DataFrame:
     """Write the parts that ``df`` holds (column ``part``) and return them read back; not yet visible.
 
     Each part gets a folder, so others' files aren't opened to read it. Without ``folders`` all share
-    files, which suits many small parts.
+    files, which suits many small parts. Without ``rebalance`` tasks write the rows they have, which suits
+    rows that already lie together by part.
     """
     path = f"{root}/rows/{label}/{table}"
     if folders:
-        df.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+        (df.hint("rebalance", PART) if rebalance else df).write.mode("overwrite").partitionBy(PART).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_parts(spark: SparkSession, root: str, label: str, table: str) -> set[str]:
+    """Parts of a table that have a folder under ``label``."""
+    return {name.removeprefix(f"{PART}=") for name in folder_names(spark, f"{root}/rows/{label}/{table}")
+            if name.startswith(f"{PART}=")}
+
+
 def show_parts(spark: SparkSession, root: str, label: str, touched: dict[str, set[str]]) -> None:
     """Make the parts written under ``label`` visible, all at once.
 
@@ -52,8 +60,7 @@ def show_parts(spark: SparkSession, root: str, label: str, touched: dict[str, se
     """
     shown = {k: v for k, v in parts(spark, root, label).items() if k[1] not in touched.get(k[0], ())}
     for table, changed in touched.items():
-        folders = [name.removeprefix(f"{PART}=") for name in folder_names(spark, f"{root}/rows/{label}/{table}")
-                   if name.startswith(f"{PART}=")]
+        folders = written_parts(spark, root, label, table)
         shown |= {(table, part): label for part in folders or changed}
     rows = [(table, part, where) for (table, part), where in shown.items()]
     write_table(spark.createDataFrame(rows, LIST_SCHEMA).coalesce(1), f"{root}/parts/{label}")

@@ -2,9 +2,8 @@
 stream of ledger loads.
 
 A Structured Streaming query reads appended ledger rows. Each micro-batch is typed, keyed and
-upserted into a stored table with one row per ``canonical_dedup_key``: the copy that ranks highest
-in the batch is compared with the stored one, by the same ``max(struct)`` that the batch build
-uses. So the result doesn't depend on the order of arrival, and no Python runs on rows.
+upserted into a stored table with one row per ``canonical_dedup_key``: the copies in the batch are
+compared with the stored one, by the same ``max(struct)`` that the batch build uses. So the result doesn't depend on the order of arrival, and no Python runs on rows.
 
 The table is divided into ranges of hashed keys, and a batch rewrites only the ranges it touches
 (see ``sources.parts``). Beside its rows each range stores its part of the review queue and its
@@ -14,19 +13,21 @@ A batch that is replayed after a restart finds its own result stored and changes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit import schema
 from ledgerkit.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerkit.operators import classify, dedup, reports, typed
-from ledgerkit.sources.parts import PART, parts, read_parts, show_parts, write_parts
+from ledgerkit.sources.parts import PART, parts, read_parts, show_parts, write_parts, written_parts
 from ledgerkit.sources.tables import table_path
 from ledgerkit.sources.warehouse import is_directory, storage_root
 
 KEY = "canonical_dedup_key"
 # Key ranges of a new stored ledger: aim at some hundred MB each. An existing one keeps its number.
 RANGES = 32
+# Each range is merged in so many slices, by tasks of their own.
+SLICE, SLICES = "slice", 16
 
 LEDGER_ROWS = schema.struct((KEY, schema.S), *((f.name, f.dataType) for f in schema.TYPED.fields))
 QUEUE = schema.struct((KEY, schema.S), ("year_month", schema.S), ("review_reason", schema.S))
@@ -38,24 +39,35 @@ def _range_count(spark: SparkSession, target: str, wanted: int) -> int:
     return next((int(part.split("-")[1]) for _, part in parts(spark, target)), wanted)
 
 
+def _key_range(count: int) -> Column:
+    return F.concat_ws("-", F.pmod(F.xxhash64(KEY), F.lit(count)), F.lit(str(count)))
+
+
+def merge_ranges(new: DataFrame, stored: DataFrame, count: int) -> DataFrame:
+    """The best copy of each key among new and stored rows, with its range; rows move once and then lie by range."""
+    dealt = {PART: _key_range(count), SLICE: F.pmod(F.shiftright(F.xxhash64(KEY), 32), F.lit(SLICES))}
+    best = dedup.keep_latest(new.unionByName(stored).withColumns(dealt), dealt_by=(PART, SLICE))
+    return best.select(*schema.DEDUPED_COLUMNS, PART)
+
+
 def upsert_loads(loads: DataFrame, batch_id: int, target: str, config: LedgerConfig = DEFAULT_CONFIG,
                  ranges: int = RANGES) -> None:
     """Bring the stored ledger, review queue and cashflow up to date with one batch of ledger rows."""
     spark, label = loads.sparkSession, f"{batch_id:012d}"
-    if any(shown == label for shown in parts(spark, target).values()):
+    shown = parts(spark, target)
+    if label in shown.values():
         return
     count = _range_count(spark, target, ranges)
-    key_range = F.concat_ws("-", F.pmod(F.xxhash64(KEY), F.lit(count)), F.lit(str(count))).alias(PART)
-    best = dedup.deduped_ledger(typed.typed_ledger(loads, config.window_start)).persist()
-    try:
-        # At most ``count`` names reach the driver.
-        touched = {r[PART] for r in best.select(key_range).distinct().collect()}
-        if not touched:
-            return
-        stored = read_parts(spark, target, "ledger", LEDGER_ROWS, touched)
-        merged = write_parts(dedup.keep_latest(best.unionByName(stored)).select("*", key_range), target, label, "ledger")
-    finally:
-        best.unpersist()
+    new = dedup.add_dedup_key(typed.typed_ledger(loads, config.window_start))
+    # At most ``count`` names reach the driver. A first batch has no stored ranges to look for.
+    touched = {r[PART] for r in new.select(_key_range(count).alias(PART)).distinct().collect()} if shown else set()
+    if shown and not touched:
+        return
+    best = merge_ranges(new, read_parts(spark, target, "ledger", LEDGER_ROWS, touched), count)
+    merged = write_parts(best, target, label, "ledger", rebalance=False)
+    touched = touched or written_parts(spark, target, label, "ledger")
+    if not touched:
+        return
     canonical = classify.reclassify(merged, config.rules)
     write_parts(reports.review_queue(canonical).select(
         KEY, "year_month", F.coalesce("review_reason", F.lit("unspecified")).alias("review_reason"), PART), target, label, "review_queue")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from ledgerkit.config import CUTOFF_RUN
-from ledgerkit.operators import review
+from ledgerkit.operators import dedup, review
 from ledgerkit.plans import batch, jobs
 from ledgerkit.plans.build import LedgerBuild
+from ledgerkit.streaming import ledger_stream
 from tests.conftest import data_dir
 
 
@@ -37,6 +38,15 @@ def test_ledger_rows_are_dealt_by_key_before_they_are_sorted(build):
         assert "Sort" in after and "Sort" not in before
 
 
+def test_streamed_rows_move_once(spark, build):
+    new = dedup.add_dedup_key(build.typed)
+    stored = spark.createDataFrame([], ledger_stream.LEDGER_ROWS)
+    merged = ledger_stream.merge_ranges(new, stored, 4)
+    assert plan_of(merged).count("Exchange") == 1
+    assert merged.groupBy("canonical_dedup_key").count().where("count > 1").isEmpty()
+    assert merged.drop("part").exceptAll(build.deduped).isEmpty() and merged.count() == build.deduped.count()
+
+
 def test_canonical_chain_runs_without_python(build):
     plan = plan_of(build.canonical)
     assert "Python" not in plan and "ArrowEval" not in plan
