@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerkit import schema
 from ledgerkit.config import CUTOFF_RUN
 from ledgerkit.operators import dedup, review
 from ledgerkit.plans import batch, jobs
@@ -38,6 +39,51 @@ def test_ledger_rows_are_dealt_by_key_before_they_are_sorted(build):
         assert "Sort" in after and "Sort" not in before
 
 
+@pytest.fixture(scope="module")
+def small_tables(spark, tmp_path_factory):
+    """All tables of the ledger: two purchases with a rule for each, and nothing else. Made up for the test."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    purchase = {"run_id": "run_1", "txn_date": "2025-10-01", "amount": 500.0, "direction": "outflow",
+                "transaction_kind": "expense"}
+    shops = {"cafe": "food", "taxi": "travel"}
+    rows = {"ledger_txns": [tuple((purchase | {"txn_id": shop, "merchant_raw": shop}).get(c) for c in schema.LEDGER_COLUMNS)
+                            for shop in shops],
+            "category_rules": [(k, k, "merchant_raw", shop, category, None, True)
+                               for k, (shop, category) in enumerate(shops.items())]}
+    for name, columns in schema.TABLES.items():
+        spark.createDataFrame(rows.get(name, []), columns).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def depth(line: str) -> int:
+    return len(line) - len(line.lstrip(" :+-"))
+
+
+def steps_of_reading_tasks(plan: str, table: str) -> list[str]:
+    """What the tasks that read a table do up to the next exchange, for each scan of the table."""
+    lines, found = plan.splitlines(), []
+    for k, line in enumerate(lines):
+        if "FileScan" in line and f"{table}.parquet" in line:
+            steps, at = [], depth(line)
+            for above in reversed(lines[:k]):
+                if depth(above) < at:
+                    at = depth(above)
+                    steps.append(above.lstrip(" :+-"))
+                    if "Exchange" in steps[-1].split("(")[0]:
+                        break
+            found.append(" < ".join(steps))
+    return found
+
+
+@pytest.mark.parametrize("name", [
+    "apply_review_decisions",
+])
+def test_tasks_that_read_the_ledger_do_not_sort(spark, small_tables, monkeypatch, name):
+    monkeypatch.setattr(jobs, "write_table", lambda df, path: df)
+    found = steps_of_reading_tasks(plan_of(getattr(jobs, name)(spark, small_tables)), "ledger_txns")
+    assert found and not [steps for steps in found if "Sort" in steps]
+
+
 def test_streamed_rows_move_once(spark, build):
     new = dedup.add_dedup_key(build.typed)
     stored = spark.createDataFrame([], ledger_stream.LEDGER_ROWS)
