@@ -88,6 +88,7 @@ def steps_of_reading_tasks(plan: str, table: str) -> list[str]:
     "check_cashflow_formula",
     "check_completeness_presence",
     "check_excluded_spend",
+    "check_inflow_expense",
 ])
 def test_tasks_that_read_the_ledger_do_not_sort(spark, small_tables, monkeypatch, name):
     monkeypatch.setattr(jobs, "write_table", lambda df, path: df)
