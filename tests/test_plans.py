@@ -91,6 +91,7 @@ def steps_of_reading_tasks(plan: str, table: str) -> list[str]:
     "check_inflow_expense",
     "check_owner_coverage",
     "check_review_volume",
+    "check_scope_min_month",
 ])
 def test_tasks_that_read_the_ledger_do_not_sort(spark, small_tables, monkeypatch, name):
     monkeypatch.setattr(jobs, "write_table", lambda df, path: df)
