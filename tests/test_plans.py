@@ -93,6 +93,7 @@ def steps_of_reading_tasks(plan: str, table: str) -> list[str]:
     "check_review_volume",
     "check_scope_min_month",
     "check_spend_scale",
+    "check_unclassified_share",
 ])
 def test_tasks_that_read_the_ledger_do_not_sort(spark, small_tables, monkeypatch, name):
     monkeypatch.setattr(jobs, "write_table", lambda df, path: df)
